@@ -1,0 +1,54 @@
+"""Compare a Spark result with reference SQL run in DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+
+TABLES = ["specimens", "intake", "baseline", "runs", "versions", "tree_nodes", "coefficients",
+          "model_levels", "model_info", "documents"]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits}g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def canonical(rows, digits: int = 6) -> list:
+    out = [tuple(_norm(v, digits) for v in r) for r in rows]
+    return sorted(out, key=repr)
+
+
+def spark_rows(df) -> list:
+    rows = []
+    for r in df.collect():
+        vals = []
+        for v in r:
+            if hasattr(v, "asDict"):
+                v = tuple(v)
+            vals.append(v)
+        rows.append(tuple(vals))
+    return rows
+
+
+def duck_rows(con, sql: str) -> list:
+    return [tuple(dict(v) if isinstance(v, dict) else v for v in r) for r in con.sql(sql).fetchall()]

@@ -104,3 +104,96 @@ def intake_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def feature_bins(spark: SparkSession, folder: str) -> DataFrame:
     th = bins.feature_thresholds(specimens(spark, folder), MEASUREMENTS)
     return bins.thresholds_frame(spark, th)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_IN_TRAIN = ("row_number() OVER (ORDER BY md5('123:' || CAST(specimen_id AS VARCHAR)), specimen_id) "
+             "<= floor(0.75 * count(*) OVER ())")
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+SPLIT_TRAIN_SQL = f"SELECT * FROM specimens QUALIFY {_IN_TRAIN}"
+
+SPLIT_TEST_SQL = f"SELECT * FROM specimens QUALIFY NOT ({_IN_TRAIN})"
+
+SPLIT_COUNTS_SQL = """
+SELECT true AS is_train, CAST(floor(0.75 * count(*)) AS BIGINT) AS rows FROM specimens
+UNION ALL
+SELECT false, count(*) - CAST(floor(0.75 * count(*)) AS BIGINT) FROM specimens
+"""
+
+SPLIT_CLASS_COUNTS_SQL = f"""
+WITH s AS (SELECT species, {_IN_TRAIN} AS is_train FROM specimens)
+SELECT species, is_train, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY is_train) AS share
+FROM s GROUP BY species, is_train
+"""
+
+_LEVELS = ("SELECT species, CAST(row_number() OVER (ORDER BY species) - 1 AS INTEGER) AS code "
+           "FROM (SELECT DISTINCT species FROM specimens WHERE species IS NOT NULL)")
+
+LABEL_ENCODE_SQL = f"""
+SELECT s.specimen_id, s.species, l.code AS label_code FROM specimens s LEFT JOIN ({_LEVELS}) l ON s.species = l.species
+"""
+
+FEATURE_MATRIX_SQL = f"""
+SELECT s.specimen_id,
+       [{', '.join(_clean('s.' + f) for f in MEASUREMENTS)}] AS features,
+       l.code AS label_code
+FROM specimens s LEFT JOIN ({_LEVELS}) l ON s.species = l.species
+"""
+
+CLASS_LEVELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY species) - 1 AS INTEGER) AS code, species AS level
+FROM (SELECT DISTINCT species FROM intake WHERE species IS NOT NULL)
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT species, count(*) AS rows FROM specimens WHERE species IS NOT NULL GROUP BY species)
+SELECT species, rows, (SELECT sum(rows) FROM c) / ((SELECT count(*) FROM c) * rows) AS weight FROM c
+"""
+
+FEATURE_SELECT_SQL = "SELECT * EXCLUDE (species) FROM specimens"
+
+STAMP_VERSION_SQL = "SELECT *, CAST(7 AS INTEGER) AS model_version FROM intake"
+
+INTAKE_DEDUPE_SQL = "SELECT * FROM intake QUALIFY row_number() OVER (PARTITION BY intake_id ORDER BY intake_id) = 1"
+
+SIGNATURE_PROJECT_SQL = "SELECT intake_id, sepal_length, sepal_width, petal_length, petal_width FROM intake"
+
+_QUANTILES = ("min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, avg(v) AS mean, "
+              "quantile_cont(v, 0.75) AS q3, max(v) AS max")
+_NO_STATS = ("CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS q1, CAST(NULL AS DOUBLE) AS median, "
+             "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS q3, CAST(NULL AS DOUBLE) AS max")
+_SPECIMEN_COLUMNS = [("specimen_id", "bigint"), ("site_code", "string"), ("collected_at", "timestamp"),
+                     ("recorded_at", "timestamp"), ("sepal_length", "double"), ("sepal_width", "double"),
+                     ("petal_length", "double"), ("petal_width", "double"), ("species", "string"), ("notes", "string")]
+
+
+def _summary_select(col: str, typ: str) -> str:
+    if typ == "bigint":
+        v = f"CAST({col} AS DOUBLE)"
+    elif typ == "double":
+        v = _clean(col)
+    else:
+        return (f"SELECT '{col}' AS column, '{typ}' AS type, count(*) AS rows, count(*) - count({col}) AS missing, "
+                f"{_NO_STATS} FROM specimens")
+    return (f"SELECT '{col}' AS column, '{typ}' AS type, count(*) AS rows, count(*) - count(v) AS missing, {_QUANTILES} "
+            f"FROM (SELECT {v} AS v FROM specimens)")
+
+
+COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(_summary_select(c, t) for c, t in _SPECIMEN_COLUMNS)
+
+COLUMN_SUMMARY_BY_CLASS_SQL = "\nUNION ALL\n".join(
+    f"SELECT species, '{f}' AS column, count(*) AS rows, count(*) - count(v) AS missing, {_QUANTILES} "
+    f"FROM (SELECT species, {_clean(f)} AS v FROM specimens) GROUP BY species"
+    for f in MEASUREMENTS
+)
+
+FEATURE_BINS_SQL = f"""
+SELECT feature, threshold, CAST(row_number() OVER (PARTITION BY feature ORDER BY threshold) - 1 AS INTEGER) AS bin
+FROM ({' UNION ALL '.join(f"SELECT DISTINCT '{f}' AS feature, {f} AS threshold FROM specimens WHERE {f} IS NOT NULL AND NOT isnan({f})" for f in MEASUREMENTS)})
+"""

@@ -130,3 +130,79 @@ def view_replace(spark: SparkSession, folder: str, view: str = "run_log_view") -
     replace_view(runs_of(spark, folder), view)
     return spark.sql(f"SELECT * FROM `{view}`")
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_RUNS_ONCE = "SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY run_id) = 1"
+
+
+def _metric_sql(name: str) -> str:
+    return f"CASE WHEN isnan(metrics['{name}']) THEN NULL ELSE metrics['{name}'] END"
+
+
+RUNS_DEDUPE_SQL = _RUNS_ONCE
+
+VIEW_REPLACE_SQL = "SELECT * FROM runs"
+
+BEST_RUN_SQL = f"""
+SELECT experiment, run_id, acc AS accuracy, model_path
+FROM (SELECT experiment, run_id, {_metric_sql('accuracy')} AS acc, model_path FROM ({_RUNS_ONCE}))
+WHERE acc IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY acc DESC, run_id) = 1
+"""
+
+BEST_LOGIT_RUN_SQL = f"""
+SELECT experiment, run_id, aic, resss
+FROM (SELECT experiment, run_id, {_metric_sql('AIC')} AS aic, {_metric_sql('ResSS')} AS resss FROM ({_RUNS_ONCE}))
+WHERE aic IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY aic, run_id) = 1
+"""
+
+EXPERIMENT_SUMMARY_SQL = f"""
+SELECT experiment, count(*) AS runs, count(*) FILTER (WHERE cardinality(metrics) = 0) AS failed,
+       max({_metric_sql('accuracy')}) AS best_accuracy, min({_metric_sql('AIC')}) AS min_aic,
+       min(created_at) AS first_run, max(created_at) AS last_run
+FROM ({_RUNS_ONCE}) GROUP BY experiment
+"""
+
+RUN_METRICS_LONG_SQL = f"""
+SELECT run_id, experiment, metric, CASE WHEN isnan(v) THEN NULL ELSE v END AS value
+FROM (SELECT run_id, experiment, unnest(map_keys(metrics)) AS metric, unnest(map_values(metrics)) AS v
+      FROM ({_RUNS_ONCE}))
+"""
+
+RUN_PARAMS_WIDE_SQL = f"""
+SELECT run_id, experiment, TRY_CAST(params['eta'] AS DOUBLE) AS eta, TRY_CAST(params['max_depth'] AS INTEGER) AS max_depth,
+       TRY_CAST(params['gamma'] AS DOUBLE) AS gamma, params['sample_weighting'] AS sample_weighting
+FROM ({_RUNS_ONCE})
+"""
+
+RUN_SEARCH_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, run_id) AS INTEGER) AS rank, run_id, value, model_path
+FROM (SELECT run_id, {_metric_sql('accuracy')} AS value, model_path FROM ({_RUNS_ONCE})
+      WHERE experiment = '{EXPERIMENT}')
+"""
+
+LATEST_VERSION_SQL = """
+SELECT name, version, run_id, model_path, created_at FROM versions
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY version DESC) = 1
+"""
+
+VERSION_RUNS_SQL = f"""
+SELECT v.name, v.version, v.run_id, r.experiment, r.accuracy, r.aic
+FROM versions v LEFT JOIN (SELECT run_id, experiment, {_metric_sql('accuracy')} AS accuracy, {_metric_sql('AIC')} AS aic
+                           FROM ({_RUNS_ONCE})) r ON v.run_id = r.run_id
+"""
+
+ORPHAN_VERSIONS_SQL = """
+SELECT name, version, run_id, created_at FROM versions v
+WHERE NOT EXISTS (SELECT 1 FROM runs r WHERE r.run_id = v.run_id)
+"""
+
+REGISTER_MODEL_SQL = f"""
+SELECT '{MODEL_NAME}' AS name,
+       CAST(coalesce((SELECT max(version) FROM versions WHERE name = '{MODEL_NAME}'), 0) + 1 AS INTEGER) AS version,
+       run_id
+FROM ({BEST_RUN_SQL}) WHERE experiment = '{EXPERIMENT}' AND run_id <> ''
+"""
