@@ -35,8 +35,8 @@ def pack(trees: dict, class_positions: dict, features: list[str]) -> dict:
             depth = max(depth, int(nid).bit_length() - 1)
             if n.is_split:
                 feat.append(fidx[n.feature])
-                thr.append(float(n.threshold))
-                ml.append(bool(n.missing_left))
+                thr.append(float("nan") if n.threshold is None else float(n.threshold))
+                ml.append(bool(n.missing_left))  # a null flag sends missing values right
                 left.append(pos[2 * nid])
                 right.append(pos[2 * nid + 1])
                 val.append(0.0)

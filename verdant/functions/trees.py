@@ -32,26 +32,36 @@ class Node:
 
 
 def validate_tree(nodes: Mapping[int, Node], label: str = "tree") -> None:
-    """A split must have both children; a leaf must carry a value; node 1 must exist."""
+    """A split must have both children; a leaf must carry a value; node 1 must exist.
+
+    A split with a null threshold is kept: no value compares below it, so
+    only rows routed by missing_left go left there.
+    """
     if 1 not in nodes:
         raise ValueError(f"{label}: no root node")
     for i, n in nodes.items():
         if n.is_split:
-            if n.threshold is None or 2 * i not in nodes or 2 * i + 1 not in nodes:
-                raise ValueError(f"{label}: split node {i} lacks a child or threshold")
+            if 2 * i not in nodes or 2 * i + 1 not in nodes:
+                raise ValueError(f"{label}: split node {i} lacks a child")
         elif n.leaf_value is None:
             raise ValueError(f"{label}: leaf node {i} lacks a value")
 
 
+def _goes_left(n: Node, features: Mapping[str, Column]) -> Column:
+    x = features[n.feature]
+    t = F.lit(None).cast("double") if n.threshold is None else F.lit(float(n.threshold))
+    go_left = x < t
+    if n.missing_left:
+        go_left = go_left | x.isNull()
+    return go_left
+
+
 def tree_expr(nodes: Mapping[int, Node], features: Mapping[str, Column], node_id: int = 1) -> Column:
     """Leaf value reached by a row, as one nested expression."""
     n = nodes[node_id]
     if not n.is_split:
         return F.lit(float(n.leaf_value))
-    x = features[n.feature]
-    go_left = (x < F.lit(float(n.threshold)))
-    if n.missing_left:
-        go_left = go_left | x.isNull()
+    go_left = _goes_left(n, features)
     return F.when(go_left, tree_expr(nodes, features, 2 * node_id)).otherwise(
         tree_expr(nodes, features, 2 * node_id + 1)
     )
@@ -62,10 +72,7 @@ def leaf_id_expr(nodes: Mapping[int, Node], features: Mapping[str, Column], node
     n = nodes.get(node_id)
     if n is None or not n.is_split:
         return F.lit(node_id).cast("long")
-    x = features[n.feature]
-    go_left = (x < F.lit(float(n.threshold)))
-    if n.missing_left:
-        go_left = go_left | x.isNull()
+    go_left = _goes_left(n, features)
     return F.when(go_left, leaf_id_expr(nodes, features, 2 * node_id)).otherwise(
         leaf_id_expr(nodes, features, 2 * node_id + 1)
     )

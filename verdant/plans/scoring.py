@@ -250,8 +250,12 @@ def intake_batch_scoring(spark: SparkSession, folder: str, name: str = MODEL_NAM
 # -- stored models -------------------------------------------------------------------
 
 def model_save_job(spark: SparkSession, folder: str, run_id: str | None = None, path: str | None = None) -> DataFrame:
-    """Store a boosted model under a fresh path (twice, keeping one copy) and read its nodes back."""
-    model = _model(spark, folder, BOOSTED, run_id)
+    """Store a boosted model under a fresh path (twice, keeping one copy) and read its nodes back.
+
+    The node rows are stored as they are, so no structural check is applied here.
+    """
+    run_id = run_id or registered_run(spark, folder, BOOSTED)[0]
+    model = load_model(ModelTables.from_folder(spark, folder), run_id, validate=False)
     path = path or fresh_folder(spark, "model")
     model_save(spark, model, path)
     model_save(spark, model, path)
