@@ -1,9 +1,9 @@
-"""Each job against its reference SQL, on the smallest scale and on the odd tables
+"""Each job against its equivalent SQL, on the smallest scale and on the odd tables
 (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from tests.reference import canonical, duck, duck_rows, spark_rows
+from tests.duck_compare import canonical, duck, duck_rows, spark_rows
 from verdant.plans import monitoring, preparation, registry, scoring, tables
 
 PAIRS = {
@@ -64,7 +64,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_equivalent_sql(spark, folder, name):
     job, sql = PAIRS[name]
     got = canonical(spark_rows(job(spark, folder)))
     want = canonical(duck_rows(duck(folder), sql))

@@ -48,14 +48,21 @@ def log_loss(scored: DataFrame, levels: Sequence[str] = LEVELS, label: str = "la
 
 
 def accuracy_by_version(baseline: DataFrame, key: str = "specimen_id", version: str = "model_version") -> DataFrame:
-    """Per version: distinct rows, labelled rows, correct rows and accuracy."""
-    rows = dedupe(baseline.select(key, version, "prediction", "label"), [key, version])
+    """Per version: distinct rows, labelled rows, correct rows and accuracy.
+
+    Copies are identical, so each (key, version) group is first reduced to two
+    numeric flags; both steps are hash aggregations with map-side combining.
+    """
+    per_key = baseline.groupBy(key, version).agg(
+        F.max(F.col("label").isNotNull().cast("int")).alias("_l"),
+        F.max((F.col("prediction") == F.col("label")).cast("int")).alias("_c"),
+    )
     return (
-        rows.groupBy(version)
+        per_key.groupBy(version)
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count("label").alias("labelled"),
-            F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
+            F.sum("_l").cast("bigint").alias("labelled"),
+            F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("correct"),
         )
         .select(
             version, "rows", "labelled", "correct",
@@ -66,8 +73,12 @@ def accuracy_by_version(baseline: DataFrame, key: str = "specimen_id", version:
 
 def log_loss_by_version(baseline: DataFrame, levels: Sequence[str] = LEVELS, key: str = "specimen_id",
                         version: str = "model_version") -> DataFrame:
-    rows = dedupe(baseline.select(key, version, "label", *levels), [key, version])
-    return log_loss(rows, levels, by=[version])
+    """Per version: rows whose label names a class column, and their mean -ln(max(p_true, 1e-16))."""
+    p_true = true_class_probability(F.col("label"), [F.col(lv) for lv in levels], levels)
+    per_key = baseline.groupBy(key, version).agg(F.max(p_true).alias("_p"))
+    return per_key.filter(F.col("_p").isNotNull()).groupBy(version).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(neg_log(F.col("_p"))).alias("log_loss")
+    )
 
 
 def confusion_by_version(baseline: DataFrame, key: str = "specimen_id", version: str = "model_version") -> DataFrame:
@@ -108,18 +119,21 @@ def class_metrics_by_version(baseline: DataFrame, key: str = "specimen_id", vers
 def prediction_profile_by_version(baseline: DataFrame, levels: Sequence[str] = LEVELS, key: str = "specimen_id",
                                   version: str = "model_version") -> DataFrame:
     """Per version and level: distinct rows, share predicted as the level, mean probability."""
-    rows = dedupe(baseline.select(key, version, "prediction", *levels), [key, version])
+    flags = [F.max((F.col("prediction") == F.lit(lv)).cast("int")).alias(f"_c{i}") for i, lv in enumerate(levels)]
+    probs = [F.max(F.col(lv)).alias(f"_p{i}") for i, lv in enumerate(levels)]
+    per_key = baseline.groupBy(key, version).agg(*flags, *probs)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, lv in enumerate(levels):
-        aggs.append(F.count_if(F.col("prediction") == F.lit(lv)).alias(f"_c{i}"))
-        aggs.append(F.avg(lv).alias(f"_m{i}"))
-    wide = rows.groupBy(version).agg(*aggs)
+    for i in range(len(levels)):
+        aggs.append(F.sum(f"_c{i}").alias(f"_c{i}"))
+        aggs.append(F.avg(f"_p{i}").alias(f"_m{i}"))
+    wide = per_key.groupBy(version).agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(lv).alias("level"), F.col(f"_c{i}").alias("_c"), F.col(f"_m{i}").alias("mean_probability"))
         for i, lv in enumerate(levels)
     ])
     return wide.select(version, "rows", F.inline(entries)).select(
-        version, "level", "rows", (F.col("_c") / F.col("rows")).alias("predicted_share"), "mean_probability"
+        version, "level", "rows", (F.coalesce(F.col("_c"), F.lit(0)) / F.col("rows")).alias("predicted_share"),
+        "mean_probability",
     )
 
 

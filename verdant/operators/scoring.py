@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from verdant.functions import ensemble_arrow
 from verdant.functions.columns import argmax_level, nan_to_null, softmax
 from verdant.functions.trees import sum_exprs, tree_expr
+from verdant.session import spread
 from verdant.sources.model_store import StoredModel
 
 INTERCEPT = "(Intercept)"
@@ -124,4 +125,4 @@ def score_arrow(model: StoredModel, df: DataFrame, keep: list[str], with_predict
                 cols.append(pa.array(level_arr[np.argmax(probs, axis=1)] if b.num_rows else [], pa.string()))
             yield pa.RecordBatch.from_arrays(cols, names=schema.names)
 
-    return df.mapInArrow(walk, schema)
+    return spread(df).mapInArrow(walk, schema)

@@ -56,7 +56,7 @@ def baseline_prediction_profile(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.prediction_profile_by_version(baseline_of(spark, folder))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names): the
+# Equivalent SQL (DuckDB, tables registered as views under their names): the
 # same results stated declaratively, used by the tests.
 
 _DISTINCT_BASELINE = "SELECT DISTINCT * FROM baseline"

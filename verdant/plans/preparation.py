@@ -106,7 +106,7 @@ def feature_bins(spark: SparkSession, folder: str) -> DataFrame:
     return bins.thresholds_frame(spark, th)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL (DuckDB, tables registered as views under their names).
 
 _IN_TRAIN = ("row_number() OVER (ORDER BY md5('123:' || CAST(specimen_id AS VARCHAR)), specimen_id) "
              "<= floor(0.75 * count(*) OVER ())")

@@ -132,7 +132,7 @@ def view_replace(spark: SparkSession, folder: str, view: str = "run_log_view") -
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL (DuckDB, tables registered as views under their names).
 
 _RUNS_ONCE = "SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY run_id) = 1"
 

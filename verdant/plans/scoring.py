@@ -321,7 +321,7 @@ def document_language_logit(spark: SparkSession, folder: str, max_iter: int = 50
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL (DuckDB, tables registered as views under their names).
 
 FEATURE_IMPORTANCE_SQL = """
 WITH f AS (SELECT run_id, feature, sum(gain) AS g, sum(cover) AS c, count(*) AS n

@@ -42,7 +42,7 @@ def training_table_load(spark: SparkSession, folder: str, name: str | None = Non
     return T.training_table_load(spark, f"{folder.rstrip('/')}/specimens.parquet", name)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL (DuckDB, tables registered as views under their names).
 
 TABLE_SCAN_SQL = "SELECT * FROM specimens"
 

@@ -25,7 +25,7 @@ LABEL = "species"
 SEED = 123
 FRACTION = 0.75
 
-# The three boosting settings compared by the training notebook: (eta, max_depth, gamma).
+# The three boosting settings a sweep compares: (eta, max_depth, gamma).
 SWEEP_TRIALS = [(0.001, 5, 3.0), (0.01, 10, 3.0), (0.0001, 15, 3.0)]
 
 NODES_DDL = ("round int, class_code int, node_id bigint, feature string, threshold double, "

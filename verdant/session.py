@@ -40,3 +40,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = conf_dir or f"{workspace_root(spark)}/verdant-checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def spread(df):
+    """Spread a frame that arrives in fewer partitions than the cluster has cores.
+
+    Used before CPU-heavy batch stages (Arrow kernels, iterative fits). Large
+    inputs already come in many partitions and pass through untouched;
+    streaming frames are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
