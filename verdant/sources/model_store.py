@@ -169,7 +169,7 @@ def model_frames(spark: SparkSession, model: StoredModel) -> ModelTables:
         for (rnd, cls), tree in sorted(model.trees.items())
         for n in sorted(tree.values(), key=lambda n: n.node_id)
     ]
-    coefs = [(model.run_id, c, t, e) for (c, t), e in sorted(model.coefficients.items())]
+    coefs = [(model.run_id, int(c), t, float(e)) for (c, t), e in sorted(model.coefficients.items())]
     levels = [(model.run_id, c, str(v)) for c, v in zip(model.level_codes, model.levels)]
     created = model.created_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     info = [(model.run_id, model.kind, model.model_name, created, model.signature.input_json(),
