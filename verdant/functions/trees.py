@@ -9,6 +9,8 @@ code generation next to the scan, with no Python in the data path.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -47,35 +49,51 @@ def validate_tree(nodes: Mapping[int, Node], label: str = "tree") -> None:
             raise ValueError(f"{label}: leaf node {i} lacks a value")
 
 
-def _goes_left(n: Node, features: Mapping[str, Column]) -> Column:
+def sql_double(v: float | None) -> str:
+    """A double literal that parses back to exactly this value."""
+    if v is None:
+        return "CAST(NULL AS DOUBLE)"
+    if not math.isfinite(v):
+        return f"CAST('{v}' AS DOUBLE)"
+    return f"{float(v)!r}D"
+
+
+def _goes_left_sql(n: Node, features: Mapping[str, str]) -> str:
     x = features[n.feature]
-    t = F.lit(None).cast("double") if n.threshold is None else F.lit(float(n.threshold))
-    go_left = x < t
+    cond = f"({x} < {sql_double(n.threshold)})"
     if n.missing_left:
-        go_left = go_left | x.isNull()
-    return go_left
+        cond = f"({cond} OR {x} IS NULL)"
+    return cond
 
 
-def tree_expr(nodes: Mapping[int, Node], features: Mapping[str, Column], node_id: int = 1) -> Column:
-    """Leaf value reached by a row, as one nested expression."""
-    n = nodes[node_id]
-    if not n.is_split:
-        return F.lit(float(n.leaf_value))
-    go_left = _goes_left(n, features)
-    return F.when(go_left, tree_expr(nodes, features, 2 * node_id)).otherwise(
-        tree_expr(nodes, features, 2 * node_id + 1)
-    )
+def _tree_sql(nodes: Mapping[int, Node], features: Mapping[str, str], node_id: int, leaf_ids: bool) -> str:
+    n = nodes.get(node_id)
+    if n is None or not n.is_split:
+        if leaf_ids:
+            return f"{node_id}L"
+        return sql_double(n.leaf_value)
+    return (f"CASE WHEN {_goes_left_sql(n, features)} THEN {_tree_sql(nodes, features, 2 * node_id, leaf_ids)} "
+            f"ELSE {_tree_sql(nodes, features, 2 * node_id + 1, leaf_ids)} END")
+
 
+def tree_expr(nodes: Mapping[int, Node], features: Mapping[str, str]) -> Column:
+    """Leaf value reached by a row, as one nested expression.
 
-def leaf_id_expr(nodes: Mapping[int, Node], features: Mapping[str, Column], node_id: int = 1) -> Column:
+    ``features`` maps a feature name to SQL text for its value with NaN
+    already turned into null. The tree is rendered as SQL text and parsed
+    once, which keeps building a large ensemble cheap on the driver.
+    """
+    return F.expr(_tree_sql(nodes, features, 1, leaf_ids=False))
+
+
+def leaf_id_expr(nodes: Mapping[int, Node], features: Mapping[str, str]) -> Column:
     """Id of the node a row ends in (a leaf, or an unsplit frontier node)."""
-    n = nodes.get(node_id)
-    if n is None or not n.is_split:
-        return F.lit(node_id).cast("long")
-    go_left = _goes_left(n, features)
-    return F.when(go_left, leaf_id_expr(nodes, features, 2 * node_id)).otherwise(
-        leaf_id_expr(nodes, features, 2 * node_id + 1)
-    )
+    return F.expr(_tree_sql(nodes, features, 1, leaf_ids=True))
+
+
+def feature_sql(name: str) -> str:
+    """SQL text for a feature column as a double, NaN as null."""
+    return f"nanvl(CAST(`{name}` AS DOUBLE), CAST(NULL AS DOUBLE))"
 
 
 def sum_exprs(exprs: list[Column]) -> Column:

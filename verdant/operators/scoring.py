@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.functions import ensemble_arrow
-from verdant.functions.columns import argmax_level, nan_to_null, softmax
-from verdant.functions.trees import sum_exprs, tree_expr
+from verdant.functions.columns import argmax_level, softmax
+from verdant.functions.trees import feature_sql, sum_exprs, tree_expr
 from verdant.session import spread
 from verdant.sources.model_store import StoredModel
 
@@ -29,8 +29,8 @@ cloudpickle.register_pickle_by_value(ensemble_arrow)
 EXPRESSION_TREE_LIMIT = 16
 
 
-def _features(model: StoredModel) -> dict[str, Column]:
-    return {f: nan_to_null(F.col(f"`{f}`").cast("double")) for f in model.features}
+def _features(model: StoredModel) -> dict[str, str]:
+    return {f: feature_sql(f) for f in model.features}
 
 
 def boost_margins(model: StoredModel) -> list[Column]:
