@@ -140,7 +140,7 @@ def boosted_training_run(spark: SparkSession, folder: str, experiment: str = EXP
     results = []
     for eta, depth, gamma in trials:
         params = BoostParams(eta=eta, max_depth=depth, gamma=gamma, subsample=0.75, rounds=max_rounds, seed=SEED)
-        state = f"{workspace}/state/eta={eta}-depth={depth}-gamma={gamma}"
+        state = f"{workspace}/state/eta_{eta}_depth_{depth}_gamma_{gamma}"
         start = _load_state(spark, state, params)
         model = boosted_model(df, params, patience=10, on_round=lambda m, r, s=state: _save_state(spark, m, r, s),
                               start=start)
@@ -167,16 +167,16 @@ def boosted_training_run(spark: SparkSession, folder: str, experiment: str = EXP
 def _save_state(spark: SparkSession, model: BoostModel, rnd: int, state: str) -> None:
     """Append one completed round (its trees and losses) under the state folder."""
     rows = [r for r in model.node_rows() if r[0] == rnd]
-    spark.createDataFrame(rows, NODES_DDL).write.mode("overwrite").parquet(f"{state}/nodes/round={rnd:06d}")
+    spark.createDataFrame(rows, NODES_DDL).write.mode("overwrite").parquet(f"{state}/nodes/r{rnd:06d}")
     hist = [h for h in model.history if h[0] == rnd]
     spark.createDataFrame(hist or [(rnd, None, None)], "round int, train double, test double").write.mode(
-        "overwrite").parquet(f"{state}/losses/round={rnd:06d}")
+        "overwrite").parquet(f"{state}/losses/r{rnd:06d}")
 
 
 def _load_state(spark: SparkSession, state: str, params: BoostParams) -> BoostModel | None:
     if not target_exists(spark, f"{state}/losses"):
         return None
-    losses = spark.read.parquet(f"{state}/losses").select("round", "train", "test").collect()
+    losses = spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/losses").collect()
     done = sorted(r["round"] for r in losses)
     complete = 0
     while complete < len(done) and done[complete] == complete:
@@ -184,7 +184,8 @@ def _load_state(spark: SparkSession, state: str, params: BoostParams) -> BoostMo
     if complete == 0:
         return None
     trees: dict = {}
-    for r in spark.read.parquet(f"{state}/nodes").filter(F.col("round") < complete).collect():
+    nodes = spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/nodes")
+    for r in nodes.filter(F.col("round") < complete).collect():
         trees.setdefault((r["round"], r["class_code"]), {})[r["node_id"]] = Node(
             r["node_id"], r["feature"], r["threshold"], r["missing_left"], r["leaf_value"], r["gain"], r["cover"])
     model = BoostModel(list(MEASUREMENTS), [], params, trees,
