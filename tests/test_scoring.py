@@ -99,3 +99,21 @@ def test_argmax_first_wins_ties(spark):
 
     got = [r.p for r in df.select(argmax_level([F.col("a"), F.col("b"), F.col("c")], ["a", "b", "c"]).alias("p")).collect()]
     assert got == ["a", "c", None]
+
+
+def test_null_cells_follow_sql_rules(spark, monkeypatch):
+    # Made-up node rows with null cells, as a damaged node table may hold.
+    tree_a = {1: Node(1, None, 2.0, True, None), 2: Node(2, None, None, None, 1.0), 3: Node(3, None, None, None, 5.0)}
+    tree_b = {1: Node(1, "f0", None, None, None), 2: Node(2, None, None, None, 7.0), 3: Node(3, None, None, None, None)}
+    sig = Signature((("f0", "double"), ("f1", "double")))
+    model = StoredModel("run", "boosted_trees", "m", None, sig, ["no", "yes"], [0, 1],
+                        trees={(0, 0): tree_a, (0, 1): tree_b})
+    df = spark.createDataFrame([(1, 1.0, 1.0), (2, None, 1.0)], "id bigint, f0 double, f1 double")
+    # Unknown feature with missing_left: every row goes left (1.0). Null threshold and flag: right,
+    # to a leaf without value (adds 0).
+    e = np.exp([1.0, 0.0])
+    want = e / e.sum()
+    for limit in (10_000, 0):
+        monkeypatch.setattr(scoring, "EXPRESSION_TREE_LIMIT", limit)
+        for r in scoring.score(model, df, ["id"]).collect():
+            assert np.allclose([r.no, r.yes], want, atol=1e-12)

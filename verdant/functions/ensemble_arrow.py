@@ -33,8 +33,9 @@ def pack(trees: dict, class_positions: dict, features: list[str]) -> dict:
             n = nodes[nid]
             me = pos[nid]
             depth = max(depth, int(nid).bit_length() - 1)
-            if n.is_split:
-                feat.append(fidx[n.feature])
+            if 2 * nid in pos and 2 * nid + 1 in pos:
+                # An unknown feature reads the all-missing column at index len(features).
+                feat.append(fidx.get(n.feature, len(features)))
                 thr.append(float("nan") if n.threshold is None else float(n.threshold))
                 ml.append(bool(n.missing_left))  # a null flag sends missing values right
                 left.append(pos[2 * nid])
@@ -46,7 +47,7 @@ def pack(trees: dict, class_positions: dict, features: list[str]) -> dict:
                 ml.append(False)
                 left.append(me)
                 right.append(me)
-                val.append(float(n.leaf_value))
+                val.append(0.0 if n.leaf_value is None else float(n.leaf_value))
         roots.append(pos[1])
         tcls.append(class_positions[code])
     return {
@@ -61,6 +62,7 @@ def pack(trees: dict, class_positions: dict, features: list[str]) -> dict:
 def margins(pe: dict, x: np.ndarray) -> np.ndarray:
     """(rows x classes) sums of the leaf values reached; NaN features are missing."""
     n = x.shape[0]
+    x = np.column_stack([x, np.full(n, np.nan)])  # the all-missing column for unknown features
     k_classes = pe["n_classes"]
     roots = pe["roots"]
     out = np.zeros((n, k_classes), np.float64)

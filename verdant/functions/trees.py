@@ -5,6 +5,11 @@ Rows with ``x < threshold`` go left; a null (or NaN, which callers turn into
 null first) feature goes left exactly when ``missing_left``. Scoring compiles
 each tree into nested ``CASE WHEN`` expressions, so it runs inside whole-stage
 code generation next to the scan, with no Python in the data path.
+
+Stored node rows may have null cells. Scoring then follows SQL semantics: a
+node with both children stored is a split, an unknown split feature counts as
+a missing value, a null threshold or missing_left is "not true", and a null
+leaf value adds nothing. ``validate_tree`` is the strict check for loading.
 """
 
 from __future__ import annotations
@@ -58,20 +63,33 @@ def sql_double(v: float | None) -> str:
     return f"{float(v)!r}D"
 
 
+def has_children(nodes: Mapping[int, Node], node_id: int) -> bool:
+    """Scoring treats a node as a split exactly when both of its children are stored."""
+    return 2 * node_id in nodes and 2 * node_id + 1 in nodes
+
+
 def _goes_left_sql(n: Node, features: Mapping[str, str]) -> str:
+    # A null missing_left sends missing values right; an unknown feature counts as missing.
+    missing_left = bool(n.missing_left)
+    if n.feature is None:
+        return "true" if missing_left else "false"
     x = features[n.feature]
     cond = f"({x} < {sql_double(n.threshold)})"
-    if n.missing_left:
+    if missing_left:
         cond = f"({cond} OR {x} IS NULL)"
     return cond
 
 
 def _tree_sql(nodes: Mapping[int, Node], features: Mapping[str, str], node_id: int, leaf_ids: bool) -> str:
-    n = nodes.get(node_id)
-    if n is None or not n.is_split:
-        if leaf_ids:
+    if leaf_ids:
+        n = nodes.get(node_id)
+        if n is None or not n.is_split:
             return f"{node_id}L"
-        return sql_double(n.leaf_value)
+    elif not has_children(nodes, node_id):
+        n = nodes.get(node_id)
+        # A missing leaf value adds nothing to the margin, as a SQL sum would.
+        return sql_double(n.leaf_value if n is not None and n.leaf_value is not None else 0.0)
+    n = nodes[node_id]
     return (f"CASE WHEN {_goes_left_sql(n, features)} THEN {_tree_sql(nodes, features, 2 * node_id, leaf_ids)} "
             f"ELSE {_tree_sql(nodes, features, 2 * node_id + 1, leaf_ids)} END")
 

@@ -29,8 +29,9 @@ LEVELS = ["alpina", "glauca", "lutea", "maritima"]
 
 
 def _model(spark: SparkSession, folder: str, kind: str, run_id: str | None = None) -> StoredModel:
+    """A stored model for scoring; null cells in its node rows follow the rules of ``functions.trees``."""
     run_id = run_id or registered_run(spark, folder, kind)[0]
-    return load_model(ModelTables.from_folder(spark, folder), run_id)
+    return load_model(ModelTables.from_folder(spark, folder), run_id, validate=False)
 
 
 def _specimens(spark, folder):
@@ -195,7 +196,7 @@ def best_model_registration(spark: SparkSession, folder: str, experiment: str =
         .first()["b"]
     )
     if best is None or not enabled(monitoring):
-        model = load_model(ModelTables.from_folder(spark, folder), best["run_id"]) if best else None
+        model = load_model(ModelTables.from_folder(spark, folder), best["run_id"], validate=False) if best else None
         if model is None:
             return spark.createDataFrame([], "specimen_id bigint, alpina double, glauca double, lutea double, "
                                              "maritima double, prediction string, label string, model_version int")
@@ -204,7 +205,7 @@ def best_model_registration(spark: SparkSession, folder: str, experiment: str =
     versions_target = registry_copy(spark, folder, workspace)
     reg = register_model(spark, spark.read.parquet(versions_target), best["run_id"], name,
                          model_path=best["model_path"], versions_target=versions_target).first()
-    model = load_model(ModelTables.from_folder(spark, folder), best["run_id"])
+    model = load_model(ModelTables.from_folder(spark, folder), best["run_id"], validate=False)
     target = f"{workspace}/baseline"
     baseline_append(model, _test_rows(_specimens(spark, folder)), reg["version"], target, monitoring)
     return table_scan(spark, target)
@@ -237,7 +238,7 @@ def intake_batch_scoring(spark: SparkSession, folder: str, name: str = MODEL_NAM
                          target: str | None = None) -> DataFrame:
     """Score new intake rows and append those not yet scored with this version."""
     run_id, version = scorable_version(spark, folder, name, version)
-    model = load_model(ModelTables.from_folder(spark, folder), run_id)
+    model = load_model(ModelTables.from_folder(spark, folder), run_id, validate=False)
     target = target or f"{fresh_folder(spark, 'intake-scored')}/scored"
     new = score_intake(model, read_table(spark, folder, "intake"), version)
     if target_exists(spark, target):
