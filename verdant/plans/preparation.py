@@ -4,7 +4,6 @@ split, profile, levels, encoding, feature packing, signatures, de-duplication.""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verdant.operators import bins, prepare, profile, split
 from verdant.plans.registry import registered_run
