@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 ACCURACY = 10000
 MAX_INSIDE = 500_000
 MAX_PASSES = 6
+# Group statistics reach the driver and the rank brackets are broadcast; both
+# grow with the number of groups, which is bounded here.
+MAX_GROUPS = 100_000
 
 
 def exact_quantiles(stacked: DataFrame, groups: Sequence[str], value: str = "v",
@@ -42,8 +45,11 @@ def exact_quantiles(stacked: DataFrame, groups: Sequence[str], value: str = "v",
             F.count(v).alias("m"), F.min(v).alias("min"), F.avg(v).alias("mean"), F.max(v).alias("max"),
             F.percentile_approx(v, F.array(*[F.lit(p) for p in probes]), ACCURACY).alias("pa"),
         )
+        .limit(MAX_GROUPS + 1)
         .collect()
     )
+    if len(stats_rows) > MAX_GROUPS:
+        raise ValueError(f"exact quantiles are limited to {MAX_GROUPS} groups; use the approximate profile")
     # Requests: one per (group, needed rank).
     requests = []  # [gkey, rank, lo, hi, below]
     per_group = {}
