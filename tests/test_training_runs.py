@@ -26,3 +26,14 @@ def test_training_run_stores_logs_and_resumes(spark, data_dir, tmp_path):
     state = spark.read.option("recursiveFileLookup", "true").parquet(f"{resumed}/state/eta_0.5_depth_2_gamma_0.0/nodes").collect()
     first = spark.read.option("recursiveFileLookup", "true").parquet(f"{fresh}/state/eta_0.5_depth_2_gamma_0.0/nodes").collect()
     assert sorted(map(tuple, state)) == sorted(map(tuple, first))
+
+
+def test_sweep_ranks_by_accuracy_then_trial_order(spark, data_dir):
+    from verdant.sources.tables import read_table
+
+    df = read_table(spark, f"{data_dir}/sf0.001", "specimens")
+    res = training.boost_sweep(spark, df, trials=[(0.5, 2, 0.0), (0.2, 1, 0.0), (0.5, 2, 0.0)], max_rounds=3, patience=2)
+    assert sorted(r["rank"] for r in res) == [1, 2, 3]
+    assert res[0]["accuracy"] == res[2]["accuracy"] and res[0]["rank"] < res[2]["rank"]
+    for r in res:
+        assert 0 <= r["best_round"] <= 2 and r["test_log_loss"] is not None

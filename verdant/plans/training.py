@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.trees import Node
 from verdant.operators import prepare, split
+from verdant.operators.bins import feature_thresholds
 from verdant.operators.boost import BoostModel, BoostParams, boost_fit, boost_rows
 from verdant.operators.logit import fit_logit
 from verdant.operators.runs import register_model, run_rows
@@ -44,12 +46,28 @@ def split_frames(df: DataFrame, key: str = KEY, label: str = LABEL):
     return levels, cut, rows
 
 
-def boosted_model(df: DataFrame, params: BoostParams, patience: int | None = None, on_round=None,
-                  start: BoostModel | None = None) -> BoostModel:
+@dataclass
+class Prepared:
+    """What every fit on one table shares: levels, the split, labelled rows and candidate thresholds."""
+
+    levels: list
+    rows: DataFrame
+    thresholds: dict
+
+
+def prepare_fit(df: DataFrame) -> Prepared:
+    """Compute the levels, the seeded split and the feature thresholds once for a table."""
     levels, cut, rows = split_frames(df)
-    if patience is None:
-        rows = rows.filter(~F.col("_test"))
-    return boost_fit(rows, KEY, MEASUREMENTS, levels, params, patience=patience, on_round=on_round, start=start)
+    thresholds = feature_thresholds(rows.filter(~F.col("_test")), MEASUREMENTS)
+    return Prepared(levels, rows, thresholds)
+
+
+def boosted_model(df: DataFrame | Prepared, params: BoostParams, patience: int | None = None, on_round=None,
+                  start: BoostModel | None = None) -> BoostModel:
+    prep = df if isinstance(df, Prepared) else prepare_fit(df)
+    rows = prep.rows if patience is not None else prep.rows.filter(~F.col("_test"))
+    return boost_fit(rows, KEY, MEASUREMENTS, prep.levels, params, patience=patience, on_round=on_round,
+                     start=start, thresholds=prep.thresholds)
 
 
 def nodes_frame(spark: SparkSession, model: BoostModel, rounds: int | None = None) -> DataFrame:
@@ -79,11 +97,10 @@ def _kept(model: BoostModel) -> BoostModel:
     return model.truncated((model.best_round or 0) + 1)
 
 
-def _test_accuracy(spark: SparkSession, df: DataFrame, model: BoostModel) -> float | None:
+def _test_accuracy(spark: SparkSession, prep: Prepared, model: BoostModel) -> float | None:
     """100 x share of labelled test rows whose most probable class is the label."""
-    levels, cut, rows = split_frames(df)
     stored = as_stored(model, "trial")
-    scored = score(stored, rows.filter(F.col("_test")), [KEY, LABEL])
+    scored = score(stored, prep.rows.filter(F.col("_test")), [KEY, LABEL])
     r = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col(LABEL)).alias("c")).first()
     return None if not r["n"] else 100.0 * r["c"] / r["n"]
 
@@ -105,16 +122,20 @@ def as_stored(model: BoostModel, run_id: str, name: str = MODEL_NAME) -> StoredM
 
 def boost_sweep(spark: SparkSession, df: DataFrame, trials=SWEEP_TRIALS, max_rounds: int = 10000,
                 patience: int = 10, subsample: float = 0.75) -> list[dict]:
-    """Fit and score each setting on the same split; returns one result per trial."""
+    """Fit and score each setting on the same split; returns one result per trial.
+
+    The split, levels and thresholds are computed once and shared by every setting.
+    """
+    prep = prepare_fit(df)
     out = []
     for eta, depth, gamma in trials:
         params = BoostParams(eta=eta, max_depth=depth, gamma=gamma, subsample=subsample, rounds=max_rounds, seed=SEED)
-        model = boosted_model(df, params, patience=patience)
+        model = boosted_model(prep, params, patience=patience)
         kept = _kept(model)
         best = model.best_round if model.best_round is not None else 0
         loss = next((te for r, tr, te in model.history if r == best), None)
         out.append({"eta": eta, "max_depth": depth, "gamma": gamma, "best_round": best, "test_log_loss": loss,
-                    "accuracy": _test_accuracy(spark, df, kept), "model": kept})
+                    "accuracy": _test_accuracy(spark, prep, kept), "model": kept})
     order = sorted(range(len(out)), key=lambda i: (-(out[i]["accuracy"] or -1.0), i))
     for rank, i in enumerate(order, 1):
         out[i]["rank"] = rank
@@ -137,12 +158,13 @@ def boosted_training_run(spark: SparkSession, folder: str, experiment: str = EXP
     df = _specimens(spark, folder)
     assert_unique_key(df, KEY)
     workspace = workspace or fresh_folder(spark, "boosted-training")
+    prep = prepare_fit(df)
     results = []
     for eta, depth, gamma in trials:
         params = BoostParams(eta=eta, max_depth=depth, gamma=gamma, subsample=0.75, rounds=max_rounds, seed=SEED)
         state = f"{workspace}/state/eta_{eta}_depth_{depth}_gamma_{gamma}"
         start = _load_state(spark, state, params)
-        model = boosted_model(df, params, patience=10, on_round=lambda m, r, s=state: _save_state(spark, m, r, s),
+        model = boosted_model(prep, params, patience=10, on_round=lambda m, r, s=state: _save_state(spark, m, r, s),
                               start=start)
         kept = _kept(model)
         run_id = uuid.uuid4().hex
@@ -150,7 +172,7 @@ def boosted_training_run(spark: SparkSession, folder: str, experiment: str = EXP
         path = f"{workspace}/models/{run_id}"
         model_save(spark, stored, path)
         append_model(spark, stored, f"{workspace}/model_tables")
-        acc = _test_accuracy(spark, df, kept)
+        acc = _test_accuracy(spark, prep, kept)
         results.append((eta, depth, gamma, run_id, model.best_round or 0, acc, path))
     best = min(results, key=lambda r: (-(r[5] if r[5] is not None else -1.0), r[3]))
     runs = run_rows(spark, [
