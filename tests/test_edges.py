@@ -42,3 +42,40 @@ def test_single_class_and_decode(spark):
     assert levels == ["only"]
     decoded = prepare.label_decode(prepare.label_encode(df, "y"), "label_code", levels).collect()
     assert [r.level for r in decoded] == ["only", "only"]
+
+
+def test_training_table_load_writes_nothing_on_bad_input(spark, tmp_path):
+    from verdant.sources.tables import SPECIMENS_SCHEMA, target_exists, training_table_load
+
+    good = [(1, "S-1", None, None, 5.1, 3.5, 1.4, 0.2, "alpina", None), (2, "S-2", None, None, None, None, None, None, None, "x")]
+    dup = spark.createDataFrame(good + [good[0]], SPECIMENS_SCHEMA)
+    dup.write.parquet(str(tmp_path / "dup"))
+    with pytest.raises(ValueError):
+        training_table_load(spark, str(tmp_path / "dup"), str(tmp_path / "out_dup"))
+    assert not target_exists(spark, str(tmp_path / "out_dup"))
+
+    wrong = spark.createDataFrame([(str(r[0]),) + r[1:] for r in good],
+                                  "specimen_id string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                                                     for f in SPECIMENS_SCHEMA.fields[1:]))
+    wrong.write.parquet(str(tmp_path / "wrong"))
+    with pytest.raises(ValueError):
+        training_table_load(spark, str(tmp_path / "wrong"), str(tmp_path / "out_wrong"))
+    assert not target_exists(spark, str(tmp_path / "out_wrong"))
+
+    spark.createDataFrame(good, SPECIMENS_SCHEMA).write.parquet(str(tmp_path / "good"))
+    out = training_table_load(spark, str(tmp_path / "good"), str(tmp_path / "out_good"))
+    assert out.count() == 2
+    out = training_table_load(spark, str(tmp_path / "good"), str(tmp_path / "out_good"))
+    assert out.count() == 2
+
+
+def test_append_rejects_a_different_shape(spark, tmp_path):
+    from verdant.sources.tables import table_append
+
+    target = str(tmp_path / "t")
+    a = spark.createDataFrame([(1, "x")], "id bigint, v string")
+    table_append(a, target)
+    with pytest.raises(ValueError):
+        table_append(spark.createDataFrame([(1, 2.0)], "id bigint, v double"), target)
+    table_append(a, target)
+    assert spark.read.parquet(target).count() == 2
