@@ -52,3 +52,14 @@ def test_logit_training_run_logs_and_registers(spark, small, tmp_path):
     assert abs(runs[0].metrics["AIC"] - out[0].aic) < 1e-9
     versions = spark.read.parquet(f"{ws}/versions")
     assert versions.filter(F.col("run_id") == runs[0].run_id).count() == 1
+
+
+def test_training_runs_fail_on_repeated_key(spark, small, tmp_path):
+    folder = str(tmp_path / "dup")
+    spec = read_table(spark, small, "specimens")
+    spec.unionByName(spec.limit(1)).write.parquet(f"{folder}/specimens.parquet")
+    with pytest.raises(ValueError):
+        training.logit_training_run(spark, folder, workspace=str(tmp_path / "ws"))
+    with pytest.raises(ValueError):
+        training.boosted_training_run(spark, folder, workspace=str(tmp_path / "ws2"), trials=[(0.5, 1, 0.0)],
+                                      max_rounds=1)

@@ -20,7 +20,7 @@ from verdant.operators.scoring import score
 from verdant.plans.registry import EXPERIMENT, MODEL_NAME, registry_copy
 from verdant.session import fresh_folder
 from verdant.sources.model_store import BOOSTED, LOGIT, StoredModel, append_model, model_save
-from verdant.sources.tables import MEASUREMENTS, assert_unique_key, read_table, table_append, target_exists
+from verdant.sources.tables import MEASUREMENTS, read_table, table_append, target_exists
 
 KEY = "specimen_id"
 LABEL = "species"
@@ -156,9 +156,8 @@ def boosted_training_run(spark: SparkSession, folder: str, experiment: str = EXP
     and mark the most accurate. Per-round losses and trees are kept under the workspace, so
     a rerun with the same workspace resumes each fit from its last completed round."""
     df = _specimens(spark, folder)
-    assert_unique_key(df, KEY)
     workspace = workspace or fresh_folder(spark, "boosted-training")
-    prep = prepare_fit(df)
+    prep = prepare_fit(df)  # the split fails on a null or repeated specimen_id
     results = []
     for eta, depth, gamma in trials:
         params = BoostParams(eta=eta, max_depth=depth, gamma=gamma, subsample=0.75, rounds=max_rounds, seed=SEED)
@@ -247,8 +246,7 @@ def logit_training_run(spark: SparkSession, folder: str, experiment: str = EXPER
                        workspace: str | None = None) -> DataFrame:
     """Fit the unweighted logit, store it, log a run with AIC and ResSS and register it."""
     df = _specimens(spark, folder)
-    assert_unique_key(df, KEY)
-    levels, train = logit_fit_rows(df)
+    levels, train = logit_fit_rows(df)  # the split fails on a null or repeated specimen_id
     fit = fit_logit(train, LABEL, MEASUREMENTS, levels, base=1)
     workspace = workspace or fresh_folder(spark, "logit-training")
     run_id = uuid.uuid4().hex
