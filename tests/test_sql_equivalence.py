@@ -44,6 +44,7 @@ PAIRS = {
     "feature_importance": (scoring.feature_importance, scoring.FEATURE_IMPORTANCE_SQL),
     "ensemble_summary": (scoring.ensemble_summary, scoring.ENSEMBLE_SUMMARY_SQL),
     "model_save": (scoring.model_save_job, scoring.MODEL_SAVE_SQL),
+    "model_load": (scoring.model_load_job, scoring.MODEL_LOAD_SQL),
     "run_search": (registry.run_search, registry.RUN_SEARCH_SQL),
     "best_run": (registry.best_run, registry.BEST_RUN_SQL),
     "best_logit_run": (registry.best_logit_run, registry.BEST_LOGIT_RUN_SQL),
@@ -66,6 +67,11 @@ def folder(request, data_dir):
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_job_matches_equivalent_sql(spark, folder, name):
     job, sql = PAIRS[name]
+    if name == "model_load" and folder.endswith("odd"):
+        # The odd node table holds a leaf without a value, so restoring that model must fail.
+        with pytest.raises(ValueError):
+            job(spark, folder).collect()
+        return
     got = canonical(spark_rows(job(spark, folder)))
     want = canonical(duck_rows(duck(folder), sql))
     assert got == want

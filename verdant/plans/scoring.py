@@ -429,3 +429,12 @@ MODEL_SAVE_SQL = f"""
 SELECT round, class_code, node_id, feature, threshold, missing_left, leaf_value, gain, cover
 FROM tree_nodes WHERE run_id = {_BOOSTED_RUN}
 """
+
+MODEL_LOAD_SQL = f"""
+WITH run AS ({_BOOSTED_RUN.strip()[1:-1]})
+SELECT l.code, l.level, m.kind, json_extract_string(m.input_schema, '$[*].name') AS features,
+       (SELECT count(*) FROM (SELECT DISTINCT round, class_code FROM tree_nodes
+                              WHERE run_id = (SELECT run_id FROM run))) AS n_trees,
+       (SELECT count(*) FROM coefficients WHERE run_id = (SELECT run_id FROM run)) AS n_terms
+FROM model_levels l JOIN model_info m ON l.run_id = m.run_id WHERE l.run_id = (SELECT run_id FROM run)
+"""
