@@ -45,6 +45,12 @@ PAIRS = {
     "ensemble_summary": (scoring.ensemble_summary, scoring.ENSEMBLE_SUMMARY_SQL),
     "model_save": (scoring.model_save_job, scoring.MODEL_SAVE_SQL),
     "model_load": (scoring.model_load_job, scoring.MODEL_LOAD_SQL),
+    "boost_predict": (scoring.boost_predict, scoring.BOOST_PREDICT_SQL),
+    "boost_score_table": (scoring.boost_score_table, scoring.BOOST_SCORE_TABLE_SQL),
+    "boost_test_metrics": (scoring.boost_test_metrics, scoring.BOOST_TEST_METRICS_SQL),
+    "baseline_table": (scoring.baseline_table, scoring.BASELINE_TABLE_SQL),
+    "best_model_registration": (scoring.best_model_registration, scoring.BEST_MODEL_REGISTRATION_SQL),
+    "intake_batch_scoring": (scoring.intake_batch_scoring, scoring.INTAKE_BATCH_SCORING_SQL),
     "run_search": (registry.run_search, registry.RUN_SEARCH_SQL),
     "best_run": (registry.best_run, registry.BEST_RUN_SQL),
     "best_logit_run": (registry.best_logit_run, registry.BEST_LOGIT_RUN_SQL),

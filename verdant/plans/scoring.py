@@ -438,3 +438,99 @@ SELECT l.code, l.level, m.kind, json_extract_string(m.input_schema, '$[*].name')
        (SELECT count(*) FROM coefficients WHERE run_id = (SELECT run_id FROM run)) AS n_terms
 FROM model_levels l JOIN model_info m ON l.run_id = m.run_id WHERE l.run_id = (SELECT run_id FROM run)
 """
+
+
+def _boosted_scores_sql(run: str, rows: str, key: str) -> str:
+    """CTEs ending in ``pp(k, alpina, glauca, lutea, maritima, prediction)``: a row-by-row walk of
+    every tree of the run over ``rows`` (a table or subquery with ``key`` and the four features).
+
+    A node with both children stored is a split; an unknown feature counts as missing, a null
+    threshold or missing_left as "not true", and a leaf without a value adds nothing.
+    """
+    x = "CASE nd.feature " + " ".join(f"WHEN '{f}' THEN r.{f}" for f in MEASUREMENTS) + " END"
+    clean = ", ".join(f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END AS {f}" for f in MEASUREMENTS)
+    return f"""
+raw AS (SELECT * FROM tree_nodes WHERE run_id = {run}),
+nodes AS (SELECT n.*, EXISTS (SELECT 1 FROM raw c WHERE c.round = n.round AND c.class_code = n.class_code
+                                                    AND c.node_id = 2 * n.node_id)
+                     AND EXISTS (SELECT 1 FROM raw c WHERE c.round = n.round AND c.class_code = n.class_code
+                                                        AND c.node_id = 2 * n.node_id + 1) AS is_split
+          FROM raw n),
+trees AS (SELECT DISTINCT round, class_code FROM nodes),
+r AS (SELECT {key} AS k, {clean} FROM {rows}),
+walk(k, round, class_code, node_id) AS (
+  SELECT r.k, t.round, t.class_code, CAST(1 AS BIGINT) FROM r, trees t
+  UNION ALL
+  SELECT w.k, w.round, w.class_code,
+         CASE WHEN {x} < nd.threshold OR ({x} IS NULL AND coalesce(nd.missing_left, false))
+              THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
+  FROM walk w JOIN nodes nd ON nd.round = w.round AND nd.class_code = w.class_code AND nd.node_id = w.node_id
+  JOIN r ON r.k = w.k WHERE nd.is_split),
+m AS (SELECT w.k, nd.class_code, sum(coalesce(nd.leaf_value, 0.0)) AS margin FROM walk w
+      JOIN nodes nd ON nd.round = w.round AND nd.class_code = w.class_code AND nd.node_id = w.node_id
+      WHERE NOT nd.is_split GROUP BY w.k, nd.class_code),
+mm AS (SELECT k, {', '.join(f"max(margin) FILTER (WHERE class_code = {i}) AS m{i}" for i in range(4))}
+       FROM m GROUP BY k),
+e AS (SELECT k, {', '.join(f"exp(m{i} - greatest(m0, m1, m2, m3)) AS x{i}" for i in range(4))} FROM mm),
+p AS (SELECT k, {', '.join(f"x{i} / (x0 + x1 + x2 + x3) AS {lv}" for i, lv in enumerate(LEVELS))} FROM e),
+pp AS (SELECT *, CASE WHEN alpina >= glauca AND alpina >= lutea AND alpina >= maritima THEN 'alpina'
+                      WHEN glauca >= lutea AND glauca >= maritima THEN 'glauca'
+                      WHEN lutea >= maritima THEN 'lutea' ELSE 'maritima' END AS prediction FROM p)"""
+
+
+_TEST_SPECIMENS = """(SELECT * FROM specimens
+  QUALIFY row_number() OVER (ORDER BY md5('123:' || CAST(specimen_id AS VARCHAR)), specimen_id)
+          > floor(0.75 * count(*) OVER ()))"""
+
+_BOOSTED_VERSION = f"""(SELECT v.version FROM versions v JOIN model_info m ON v.run_id = m.run_id
+ WHERE v.name = '{MODEL_NAME}' AND m.kind = 'boosted_trees' ORDER BY v.version DESC LIMIT 1)"""
+
+BOOST_PREDICT_SQL = f"""
+WITH RECURSIVE {_boosted_scores_sql(_BOOSTED_RUN, 'specimens', 'specimen_id').strip()}
+SELECT k AS specimen_id, alpina, glauca, lutea, maritima FROM pp
+"""
+
+BOOST_SCORE_TABLE_SQL = f"""
+WITH RECURSIVE {_boosted_scores_sql(_BOOSTED_RUN, 'specimens', 'specimen_id').strip()}
+SELECT k AS specimen_id, alpina, glauca, lutea, maritima, prediction FROM pp
+"""
+
+BOOST_TEST_METRICS_SQL = f"""
+WITH RECURSIVE {_boosted_scores_sql(_BOOSTED_RUN, _TEST_SPECIMENS, 'specimen_id').strip()}
+SELECT count(*) AS rows, 100.0 * avg(CASE WHEN pp.prediction = s.species THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(-ln(greatest(CASE s.species WHEN 'alpina' THEN alpina WHEN 'glauca' THEN glauca
+                                       WHEN 'lutea' THEN lutea WHEN 'maritima' THEN maritima END, 1e-16))) AS log_loss
+FROM pp JOIN specimens s ON s.specimen_id = pp.k WHERE s.species IS NOT NULL
+"""
+
+BASELINE_TABLE_SQL = f"""
+WITH RECURSIVE {_boosted_scores_sql(_BOOSTED_RUN, _TEST_SPECIMENS, 'specimen_id').strip()}
+SELECT pp.k AS specimen_id, alpina, glauca, lutea, maritima, prediction, s.species AS label,
+       CAST({_BOOSTED_VERSION} AS INTEGER) AS model_version
+FROM pp JOIN specimens s ON s.specimen_id = pp.k
+"""
+
+_INTAKE_ONCE = "(SELECT * FROM intake QUALIFY row_number() OVER (PARTITION BY intake_id ORDER BY intake_id) = 1)"
+
+_CLEAN_LABEL = r"NULLIF(lower(regexp_replace(i.species, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '')"
+
+INTAKE_BATCH_SCORING_SQL = f"""
+WITH RECURSIVE {_boosted_scores_sql(_BOOSTED_RUN, _INTAKE_ONCE, 'intake_id').strip()}
+SELECT pp.k AS intake_id, i.received_at, alpina, glauca, lutea, maritima, prediction, {_CLEAN_LABEL} AS label,
+       CAST({_BOOSTED_VERSION} AS INTEGER) AS model_version
+FROM pp JOIN {_INTAKE_ONCE} i ON i.intake_id = pp.k
+"""
+
+# The experiment's most accurate run that has a stored boosted model, and its new version.
+_REGISTERED_BEST = f"""(SELECT r.run_id FROM runs r JOIN model_info m ON r.run_id = m.run_id
+ WHERE r.experiment = '{EXPERIMENT}' AND m.kind = 'boosted_trees'
+   AND r.metrics['accuracy'] IS NOT NULL AND NOT isnan(r.metrics['accuracy'])
+ ORDER BY r.metrics['accuracy'] DESC, r.run_id LIMIT 1)"""
+
+BEST_MODEL_REGISTRATION_SQL = f"""
+WITH RECURSIVE {_boosted_scores_sql(_REGISTERED_BEST, _TEST_SPECIMENS, 'specimen_id').strip()}
+SELECT pp.k AS specimen_id, alpina, glauca, lutea, maritima, prediction, s.species AS label,
+       CAST((SELECT coalesce(max(version), 0) + 1 FROM versions WHERE name = '{MODEL_NAME}') AS INTEGER)
+         AS model_version
+FROM pp JOIN specimens s ON s.specimen_id = pp.k
+"""
