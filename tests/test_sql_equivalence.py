@@ -49,6 +49,7 @@ PAIRS = {
     "boost_score_table": (scoring.boost_score_table, scoring.BOOST_SCORE_TABLE_SQL),
     "boost_test_metrics": (scoring.boost_test_metrics, scoring.BOOST_TEST_METRICS_SQL),
     "baseline_table": (scoring.baseline_table, scoring.BASELINE_TABLE_SQL),
+    "logit_baseline_append": (scoring.logit_baseline_append, scoring.LOGIT_BASELINE_APPEND_SQL),
     "best_model_registration": (scoring.best_model_registration, scoring.BEST_MODEL_REGISTRATION_SQL),
     "intake_batch_scoring": (scoring.intake_batch_scoring, scoring.INTAKE_BATCH_SCORING_SQL),
     "run_search": (registry.run_search, registry.RUN_SEARCH_SQL),

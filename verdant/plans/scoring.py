@@ -534,3 +534,13 @@ SELECT pp.k AS specimen_id, alpina, glauca, lutea, maritima, prediction, s.speci
          AS model_version
 FROM pp JOIN specimens s ON s.specimen_id = pp.k
 """
+
+_LOGIT_VERSION = f"""(SELECT v.version FROM versions v JOIN model_info m ON v.run_id = m.run_id
+ WHERE v.name = '{MODEL_NAME}' AND m.kind = 'multinomial_logit' ORDER BY v.version DESC LIMIT 1)"""
+
+LOGIT_BASELINE_APPEND_SQL = f"""
+WITH {_ETAS.strip()}, {_PROBS.strip()}
+SELECT o.specimen_id, alpina, glauca, lutea, maritima, prediction, o.species AS label,
+       CAST({_LOGIT_VERSION} AS INTEGER) AS model_version
+FROM o JOIN {_TEST_SPECIMENS} t ON o.specimen_id = t.specimen_id
+"""
