@@ -16,6 +16,7 @@ _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -25,6 +26,7 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def is_missing(c: str | Column) -> Column:
+    """True where a value is null or NaN."""
     return col(c).isNull() | F.isnan(col(c))
 
 
@@ -65,6 +67,7 @@ def true_class_probability(label: Column, probs: Sequence[Column], levels: Seque
 
 
 def neg_log(p: Column) -> Column:
+    """-ln(max(p, 1e-16)): a row's log-loss term."""
     return -F.ln(F.greatest(p, F.lit(LOG_LOSS_FLOOR)))
 
 

@@ -84,6 +84,7 @@ def margins(pe: dict, x: np.ndarray) -> np.ndarray:
 
 
 def softmax_rows(m: np.ndarray) -> np.ndarray:
+    """Row-wise soft-max of a (rows x classes) margin matrix, the largest margin subtracted first."""
     z = m - m.max(axis=1, keepdims=True)
     e = np.exp(z)
     return e / e.sum(axis=1, keepdims=True)

@@ -82,6 +82,7 @@ def log_loss_by_version(baseline: DataFrame, levels: Sequence[str] = LEVELS, key
 
 
 def confusion_by_version(baseline: DataFrame, key: str = "specimen_id", version: str = "model_version") -> DataFrame:
+    """Per version, true class and predicted class: distinct labelled rows."""
     rows = dedupe(baseline.select(key, version, "label", "prediction"), [key, version])
     return rows.filter(F.col("label").isNotNull()).groupBy(version, "label", "prediction").agg(
         F.count(F.lit(1)).alias("rows")

@@ -148,6 +148,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
 
 
 def read_signature(spark: SparkSession, model_info: DataFrame, run_id: str) -> Signature:
+    """The stored input and output signature of a run; fails if the run has no stored model."""
     rows = model_info.filter(F.col("run_id") == run_id).select("input_schema", "output_schema").limit(2).collect()
     if not rows:
         raise ValueError(f"run {run_id} has no stored model")

@@ -26,6 +26,7 @@ def metric(name: str):
 
 
 def param(name: str):
+    """A run's hyperparameter text, null when absent."""
     return F.try_element_at(F.col("params"), F.lit(name))
 
 
@@ -128,6 +129,7 @@ def orphan_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def next_version(versions: DataFrame, name: str) -> int:
+    """One more than the largest version of a model name (1 for a new name); a single scalar."""
     top = versions.filter(F.col("name") == F.lit(name)).agg(F.max("version")).first()[0]
     return 1 if top is None else int(top) + 1
 

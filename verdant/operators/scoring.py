@@ -91,6 +91,7 @@ def score(model: StoredModel, df: DataFrame, keep: list[str], with_prediction: b
 
 
 def log_odds(model: StoredModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """Kept columns and the log-odds of each non-baseline level, named by the level."""
     names = [str(v) for v in model.levels[:-1]]
     return df.select(*[F.col(f"`{k}`") for k in keep], *[c.alias(n) for c, n in zip(logit_links(model), names)])
 

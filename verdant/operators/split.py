@@ -112,6 +112,7 @@ def split_test(df: DataFrame, key: str, fraction: float = 0.75, seed: int = 123,
 
 
 def with_split_flag(df: DataFrame, cut: SplitCut, name: str = "is_train") -> DataFrame:
+    """Add a boolean column that is true on the training side of the cut."""
     return df.withColumn(name, cut.is_train())
 
 

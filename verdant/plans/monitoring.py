@@ -13,6 +13,7 @@ from verdant.sources.tables import read_table
 
 
 def baseline_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored baseline table of a folder."""
     return read_table(spark, folder, "baseline")
 
 
@@ -27,18 +28,22 @@ def log_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accuracy_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of each model version, a repeated scoring run counted once."""
     return metrics.accuracy_by_version(baseline_of(spark, folder))
 
 
 def log_loss_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out log loss of each model version, a repeated scoring run counted once."""
     return metrics.log_loss_by_version(baseline_of(spark, folder))
 
 
 def confusion_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each true class was predicted as each class, per model version."""
     return metrics.confusion_by_version(baseline_of(spark, folder))
 
 
 def class_metrics_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of each class, per model version."""
     return metrics.class_metrics_by_version(baseline_of(spark, folder))
 
 
@@ -53,6 +58,7 @@ def baseline_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def baseline_prediction_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each class is predicted and its mean probability, per model version."""
     return metrics.prediction_profile_by_version(baseline_of(spark, folder))
 
 

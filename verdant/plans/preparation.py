@@ -17,38 +17,47 @@ FRACTION = 0.75
 
 
 def specimens(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled training table of a folder."""
     return read_table(spark, folder, "specimens")
 
 
 def intake(spark: SparkSession, folder: str) -> DataFrame:
+    """The new-measurement table of a folder."""
     return read_table(spark, folder, "intake")
 
 
 def split_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded training rows: exactly floor(0.75 n), all columns."""
     return split.split_train(specimens(spark, folder), KEY, FRACTION, SEED)
 
 
 def split_test(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact complement of the training rows."""
     return split.split_test(specimens(spark, folder), KEY, FRACTION, SEED)
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the training and test sides."""
     return split.split_counts(specimens(spark, folder), KEY, FRACTION, SEED)
 
 
 def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each class fell into the training and test sides of the unstratified split."""
     return split.split_class_counts(specimens(spark, folder), KEY, LABEL, FRACTION, SEED)
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, missing values and exact quartiles of every column, in table order."""
     return profile.column_summary(specimens(spark, folder))
 
 
 def column_summary_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature profile of each class (null labels form their own group)."""
     return profile.column_summary_by_class(specimens(spark, folder), LABEL, MEASUREMENTS)
 
 
 def column_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature profile with one-pass approximate quartiles, for very large tables."""
     return profile.column_summary_approx(specimens(spark, folder), MEASUREMENTS)
 
 
@@ -58,10 +67,12 @@ def class_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverse-class-size weights n / (K n_c) for the weighted logit."""
     return prepare.class_weights(specimens(spark, folder), LABEL)
 
 
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each specimen's class as its 0-based position among the sorted levels."""
     df = specimens(spark, folder)
     return prepare.label_encode(df, LABEL, base=0).select(KEY, LABEL, "label_code")
 
@@ -77,10 +88,12 @@ def label_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The four measurements as one array (NaN as null) beside the encoded label."""
     return prepare.feature_matrix(specimens(spark, folder), MEASUREMENTS, KEY, LABEL)
 
 
 def feature_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column but the label, in table order."""
     return prepare.feature_select(specimens(spark, folder), LABEL, KEY)
 
 
@@ -92,6 +105,7 @@ def signature_project(spark: SparkSession, folder: str, run_id: str | None = Non
 
 
 def stamp_version(spark: SparkSession, folder: str, version: int = 7) -> DataFrame:
+    """Every intake row with a constant model_version appended."""
     return prepare.stamp_version(intake(spark, folder), version)
 
 
@@ -101,6 +115,7 @@ def intake_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate split thresholds of each measurement, computed once for reuse."""
     th = bins.feature_thresholds(specimens(spark, folder), MEASUREMENTS)
     return bins.thresholds_frame(spark, th)
 

@@ -16,10 +16,12 @@ MODEL_NAME = "specimen-classifier"
 
 
 def runs_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log of a folder."""
     return read_table(spark, folder, "runs")
 
 
 def versions_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The model registry of a folder."""
     return read_table(spark, folder, "versions")
 
 
@@ -39,42 +41,52 @@ def registered_run(spark: SparkSession, folder: str, kind: str = BOOSTED, name:
 
 
 def runs_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log with logging-retry copies removed."""
     return R.runs_dedupe(runs_of(spark, folder))
 
 
 def run_search(spark: SparkSession, folder: str, experiment: str = EXPERIMENT, metric: str = "accuracy") -> DataFrame:
+    """An experiment's runs ranked by a metric, largest first, missing values last."""
     return R.run_search(runs_of(spark, folder), experiment, metric, ascending=False)
 
 
 def best_run(spark: SparkSession, folder: str, maximize: bool = True) -> DataFrame:
+    """Per experiment, the most (or least) accurate run with its model location."""
     return R.best_run(runs_of(spark, folder), "accuracy", maximize)
 
 
 def best_logit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per experiment, the logit run with the smallest AIC."""
     return R.best_logit_run(runs_of(spark, folder))
 
 
 def experiment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per experiment: runs, failed runs, best accuracy, smallest AIC and time range."""
     return R.experiment_summary(runs_of(spark, folder))
 
 
 def run_metrics_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run and metric, for comparing runs across experiments."""
     return R.run_metrics_long(runs_of(spark, folder))
 
 
 def run_params_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's hyperparameters as typed columns."""
     return R.run_params_wide(runs_of(spark, folder))
 
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered model's newest version."""
     return R.latest_version(versions_of(spark, folder))
 
 
 def version_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registered version beside the experiment and metrics of its run."""
     return R.version_runs(versions_of(spark, folder), runs_of(spark, folder))
 
 
 def orphan_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered versions whose run is missing from the run log."""
     return R.orphan_versions(versions_of(spark, folder), runs_of(spark, folder))
 
 

@@ -43,6 +43,7 @@ def _test_rows(df: DataFrame) -> DataFrame:
 
 
 def enabled(monitoring: str | None) -> bool:
+    """Whether a monitoring mode switches baseline appends on (case-insensitive 'enabled')."""
     return (monitoring or "").strip().lower() == "enabled"
 
 
@@ -54,6 +55,7 @@ def boost_predict(spark: SparkSession, folder: str, run_id: str | None = None) -
 
 
 def boost_score_table(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Class probabilities and the predicted class of every specimen under a stored boosted model."""
     return score(_model(spark, folder, BOOSTED, run_id), _specimens(spark, folder), [KEY])
 
 
@@ -63,6 +65,7 @@ def logit_predict(spark: SparkSession, folder: str, run_id: str | None = None) -
 
 
 def logit_score_table(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Class probabilities and the predicted class of every specimen under a stored logit."""
     return score(_model(spark, folder, LOGIT, run_id), _specimens(spark, folder), [KEY])
 
 
@@ -85,6 +88,7 @@ def _logit_rows(spark, folder, run_id):
 
 
 def logit_aic(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Log-likelihood and AIC of a stored logit over the complete labelled specimens."""
     m, rows = _logit_rows(spark, folder, run_id)
     r = logit.logit_metrics(rows, m.coefficients, m.level_codes, m.features)
     k, p = len(m.levels), len(m.features)
@@ -93,6 +97,7 @@ def logit_aic(spark: SparkSession, folder: str, run_id: str | None = None) -> Da
 
 
 def logit_resss(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Working residual sum of squares, sum of 1/p_true - 1, of a stored logit."""
     m, rows = _logit_rows(spark, folder, run_id)
     r = logit.logit_metrics(rows, m.coefficients, m.level_codes, m.features)
     return spark.createDataFrame([(r["n"], r["rss"])], "rows bigint, resss double")
@@ -170,6 +175,7 @@ def baseline_table(spark: SparkSession, folder: str, run_id: str | None = None,
 
 def logit_baseline_append(spark: SparkSession, folder: str, run_id: str | None = None, version: int | None = None,
                           monitoring: str = "enabled", target: str | None = None) -> DataFrame:
+    """Score the test split with a stored logit and append it to a baseline table."""
     reg_run, reg_version = registered_run(spark, folder, LOGIT)
     run_id = run_id or reg_run
     version = version if version is not None else reg_version
@@ -276,10 +282,12 @@ def model_load_job(spark: SparkSession, folder: str, run_id: str | None = None)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature's share of split gain, cover and count in every stored ensemble."""
     return ensembles.feature_importance(read_table(spark, folder, "tree_nodes"))
 
 
 def ensemble_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trees, splits, leaves, depth and leaf sum of every stored ensemble per class."""
     return ensembles.ensemble_summary(read_table(spark, folder, "tree_nodes"))
 
 

@@ -64,6 +64,7 @@ def prepare_fit(df: DataFrame) -> Prepared:
 
 def boosted_model(df: DataFrame | Prepared, params: BoostParams, patience: int | None = None, on_round=None,
                   start: BoostModel | None = None) -> BoostModel:
+    """Fit boosted trees on a table (or prepared rows); test rows only feed early stopping."""
     prep = df if isinstance(df, Prepared) else prepare_fit(df)
     rows = prep.rows if patience is not None else prep.rows.filter(~F.col("_test"))
     return boost_fit(rows, KEY, MEASUREMENTS, prep.levels, params, patience=patience, on_round=on_round,
@@ -71,6 +72,7 @@ def boosted_model(df: DataFrame | Prepared, params: BoostParams, patience: int |
 
 
 def nodes_frame(spark: SparkSession, model: BoostModel, rounds: int | None = None) -> DataFrame:
+    """A fitted ensemble's node rows as a DataFrame."""
     return spark.createDataFrame(model.node_rows(rounds), NODES_DDL)
 
 
@@ -82,6 +84,7 @@ def boost_fit_job(spark: SparkSession, folder: str, rounds: int = 5) -> DataFram
 
 
 def early_stop_history(spark: SparkSession, model: BoostModel) -> DataFrame:
+    """Per-round train and test log loss, the best round marked."""
     rows = [(r, tr, te, r == model.best_round) for r, tr, te in model.history]
     return spark.createDataFrame(rows, "round int, train_log_loss double, test_log_loss double, best boolean")
 
@@ -106,6 +109,7 @@ def _test_accuracy(spark: SparkSession, prep: Prepared, model: BoostModel) -> fl
 
 
 def as_stored(model: BoostModel, run_id: str, name: str = MODEL_NAME) -> StoredModel:
+    """A fitted ensemble as a stored model with its signature and hyperparameters."""
     sig = prepare.Signature(tuple((f, "double") for f in model.features),
                             tuple((str(v), "double") for v in model.levels))
     p = model.params
@@ -143,6 +147,7 @@ def boost_sweep(spark: SparkSession, df: DataFrame, trials=SWEEP_TRIALS, max_rou
 
 
 def boost_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three listed boosting settings fitted and ranked by held-out accuracy."""
     res = boost_sweep(spark, _specimens(spark, folder))
     rows = [(r["eta"], r["max_depth"], r["gamma"], r["best_round"], r["test_log_loss"], r["accuracy"], r["rank"])
             for r in res]
@@ -217,6 +222,7 @@ def _load_state(spark: SparkSession, state: str, params: BoostParams) -> BoostMo
 # -- logits -----------------------------------------------------------------------
 
 def logit_fit_rows(df: DataFrame):
+    """The sorted class levels and the seeded training rows of a table."""
     levels = prepare.class_levels(df, LABEL)
     cut = split.find_cut(df, KEY, FRACTION, SEED)
     return levels, df.filter(cut.is_train())
@@ -232,11 +238,13 @@ def _coef_frame(spark: SparkSession, fit, extra: dict | None = None) -> DataFram
 
 
 def logit_fit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the unweighted multinomial logit fitted on the training split."""
     levels, train = logit_fit_rows(_specimens(spark, folder))
     return _coef_frame(spark, fit_logit(train, LABEL, MEASUREMENTS, levels, base=1))
 
 
 def logit_fit_weighted_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the class-weighted multinomial logit fitted on the training split."""
     levels, train = logit_fit_rows(_specimens(spark, folder))
     fit = fit_logit(train, LABEL, MEASUREMENTS, levels, base=1, weighting="inverse_number_of_samples")
     return _coef_frame(spark, fit)

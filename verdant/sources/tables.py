@@ -80,6 +80,7 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
 
 def is_path(target: str) -> bool:
+    """A target with a slash is a folder path; otherwise a catalog table name."""
     return "/" in target
 
 
@@ -97,6 +98,7 @@ def table_scan(spark: SparkSession, source: str, schema: T.StructType | None = N
 
 
 def target_exists(spark: SparkSession, target: str) -> bool:
+    """Whether a catalog table or a folder already exists."""
     if not is_path(target):
         return spark.catalog.tableExists(target)
     jvm = spark.sparkContext._jvm

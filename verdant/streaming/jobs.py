@@ -112,6 +112,7 @@ def baseline_accuracy_stream(spark: SparkSession, source: tuple[str, str], targe
 
 
 def stream_baseline_accuracy(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Stream the folder's baseline table into per-version accuracy."""
     workspace = workspace or fresh_folder(spark, "baseline-stream")
     return baseline_accuracy_stream(spark, (folder, "baseline.parquet"), f"{workspace}/accuracy",
                                     f"{workspace}/checkpoint")
