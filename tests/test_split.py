@@ -46,3 +46,22 @@ def test_bad_keys_fail(spark, rows):
     df = spark.createDataFrame(rows, "id bigint")
     with pytest.raises(ValueError):
         split.split_train(df, "id")
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=6, deadline=None)
+@given(n=st.integers(min_value=0, max_value=300), fraction=st.sampled_from([0.0, 0.1, 0.5, 0.75, 1.0]),
+       seed=st.integers(min_value=0, max_value=10_000), parts=st.integers(min_value=1, max_value=7))
+def test_split_properties(spark, n, fraction, seed, parts):
+    ids = [i * 7919 % 100_003 for i in range(1, n + 1)]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint").repartition(parts)
+    train = sorted(r.id for r in split.split_train(df, "id", fraction, seed).collect())
+    test = sorted(r.id for r in split.split_test(df, "id", fraction, seed).collect())
+    import math
+
+    want = sorted(sorted(ids, key=lambda i: (hashlib.md5(f"{seed}:{i}".encode()).hexdigest(), i))[:math.floor(fraction * n)])
+    assert train == want
+    assert sorted(train + test) == sorted(ids)
