@@ -1,0 +1 @@
+"""Column expressions and per-batch kernels shared by the operators."""

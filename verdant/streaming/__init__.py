@@ -1,0 +1 @@
+"""Structured Streaming jobs for intake scoring and baseline monitoring."""
