@@ -56,9 +56,13 @@ class Prepared:
 
 
 def prepare_fit(df: DataFrame) -> Prepared:
-    """Compute the levels, the seeded split and the feature thresholds once for a table."""
+    """Compute the levels, the seeded split and the feature thresholds once for a table.
+
+    Thresholds are the feature bins of the whole table (as ``feature_bins`` reports
+    them), so every boosting pass over the table shares one set of candidate splits.
+    """
     levels, cut, rows = split_frames(df)
-    thresholds = feature_thresholds(rows.filter(~F.col("_test")), MEASUREMENTS)
+    thresholds = feature_thresholds(df, MEASUREMENTS)
     return Prepared(levels, rows, thresholds)
 
 
