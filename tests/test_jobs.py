@@ -63,3 +63,19 @@ def test_training_runs_fail_on_repeated_key(spark, small, tmp_path):
     with pytest.raises(ValueError):
         training.boosted_training_run(spark, folder, workspace=str(tmp_path / "ws2"), trials=[(0.5, 1, 0.0)],
                                       max_rounds=1)
+
+
+def test_run_log_records_each_stored_boosted_model(spark, small, tmp_path):
+    target = str(tmp_path / "runs")
+    out = {r.run_id: r for r in registry.run_log(spark, small, runs_target=target).collect()}
+    info = read_table(spark, small, "model_info").filter(F.col("kind") == "boosted_trees").collect()
+    assert set(out) == {r.run_id for r in info}
+    logged = {r.run_id: r for r in read_table(spark, small, "runs").collect()}
+    for r in info:
+        row = out[r.run_id]
+        assert row.experiment == "/shared/evaluation"
+        assert row.params == {k: r.params[k] for k in ("eta", "max_depth", "gamma")}
+        acc = (logged[r.run_id].metrics or {}).get("accuracy") if r.run_id in logged else None
+        assert row.metrics == ({} if acc is None or acc != acc else {"accuracy": acc})
+        assert row.created_at == r.created_at
+    assert spark.read.parquet(target).count() == len(info)
