@@ -40,3 +40,26 @@ def test_intake_stream_equals_batch_scoring(spark, data_dir, tmp_path):
     assert first.count() == again.count() == batch.count()
     assert first.exceptAll(batch).count() == 0
     assert first.groupBy("intake_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_intake_repeats_in_later_files_are_scored_once(spark, data_dir, tmp_path):
+    from verdant.plans import scoring
+
+    folder = f"{data_dir}/sf0.001"
+    intake = read_table(spark, folder, "intake")
+    ids = sorted(r.intake_id for r in intake.select("intake_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    work = str(tmp_path / "work")
+    early = intake.filter(F.col("intake_id") <= cut)
+    early.coalesce(1).write.parquet(f"{landing}/a")
+    os.rename(_files(f"{landing}/a")[0], f"{landing}/intake-a.parquet")
+    jobs.score_intake_stream(spark, folder, (landing, "intake-*.parquet"), f"{work}/scored", f"{work}/ckpt")
+    # The second delivery repeats every early row and adds the rest.
+    intake.coalesce(1).write.parquet(f"{landing}/b")
+    os.rename(_files(f"{landing}/b")[0], f"{landing}/intake-b.parquet")
+    got = jobs.score_intake_stream(spark, folder, (landing, "intake-*.parquet"), f"{work}/scored", f"{work}/ckpt")
+    assert got.count() == len(ids)
+    batch = scoring.intake_batch_scoring(spark, folder, target=str(tmp_path / "batch"))
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
