@@ -48,3 +48,22 @@ def test_approx_within_rank_bound(spark):
     for q, got in zip([0.25, 0.5, 0.75], [r.q1, r.median, r.q3]):
         pos = np.searchsorted(s, got)
         assert abs(pos - (len(s) - 1) * q) <= max(1, 0.001 * len(s)) + 1
+
+
+def test_approx_profile_within_bound_on_specimens(spark, data_dir):
+    import math
+
+    from verdant.plans import preparation
+    from verdant.sources.tables import MEASUREMENTS, read_table
+
+    folder = f"{data_dir}/sf0.01"
+    got = {r.column: r for r in preparation.column_summary_approx(spark, folder).collect()}
+    df = read_table(spark, folder, "specimens")
+    for f in MEASUREMENTS:
+        vals = sorted(v for (v,) in df.select(f).collect() if v is not None and not math.isnan(v))
+        m = len(vals)
+        assert got[f].rows == df.count() and got[f].missing == df.count() - m
+        for q, approx in zip([0.25, 0.5, 0.75], [got[f].q1, got[f].median, got[f].q3]):
+            target = (m - 1) * q  # 0-based position
+            lo, hi = math.floor(target - max(1, 0.001 * m)), math.ceil(target + max(1, 0.001 * m))
+            assert approx in vals[max(0, lo): min(m, hi + 1)]
