@@ -67,3 +67,28 @@ def test_approx_profile_within_bound_on_specimens(spark, data_dir):
             target = (m - 1) * q  # 0-based position
             lo, hi = math.floor(target - max(1, 0.001 * m)), math.ceil(target + max(1, 0.001 * m))
             assert approx in vals[max(0, lo): min(m, hi + 1)]
+
+
+def test_feature_bins_exact_and_quantile_edges(spark):
+    import numpy as np
+
+    from verdant.operators.bins import MAX_EXACT, feature_thresholds
+
+    rng = np.random.default_rng(11)
+    wide = rng.normal(size=20000)
+    narrow = rng.integers(0, 40, 20000) / 10.0
+    rows = [(float(a), float(b)) for a, b in zip(wide, narrow)] + [(float("nan"), None)]
+    df = spark.createDataFrame(rows, "wide double, narrow double")
+    th = feature_thresholds(df, ["wide", "narrow"])
+    assert th["narrow"] == sorted(set(narrow.tolist()))
+    edges = th["wide"]
+    assert len(edges) <= MAX_EXACT - 1 and edges == sorted(set(edges))
+    s = np.sort(wide)
+    m = len(s)
+    for e in edges:
+        assert e in set(wide.tolist())
+    # each edge sits near one of the j m / 256 positions
+    for e in edges:
+        pos = np.searchsorted(s, e)
+        nearest = min(abs(pos - j * m / 256) for j in range(1, 256))
+        assert nearest <= 0.001 * m + 1
