@@ -79,3 +79,14 @@ def test_append_rejects_a_different_shape(spark, tmp_path):
         table_append(spark.createDataFrame([(1, 2.0)], "id bigint, v double"), target)
     table_append(a, target)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_clean_label_strips_case_and_no_break_spaces(spark):
+    from pyspark.sql import functions as F
+
+    from verdant.functions.columns import clean_label
+
+    rows = [("Lutea",), ("GLAUCA",), (" alpina",), (" maritima ",), ("   ",), (None,), (" ",)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r.c for r in df.select(clean_label(F.col("s")).alias("c")).collect()]
+    assert got == ["lutea", "glauca", "alpina", "maritima", None, None, None]
