@@ -1,6 +1,5 @@
 import numpy as np
 
-from verdant.functions import quantiles
 from verdant.operators import profile
 
 
@@ -19,11 +18,10 @@ def test_nan_null_and_text(spark):
     assert out["t"].missing == 1 and out["t"].q1 is None
 
 
-def test_exact_quantiles_match_numpy_with_narrowing(spark, monkeypatch):
-    # A tiny window forces the sketch narrowing passes; heavy ties included.
-    monkeypatch.setattr(quantiles, "MAX_INSIDE", 5)
+def test_exact_quantiles_match_numpy(spark):
+    # Dense values, heavy ties and far outliers, so that ranges are narrowed several times.
     rng = np.random.default_rng(3)
-    vals = np.concatenate([rng.normal(size=3000), np.full(2000, 0.25), rng.integers(0, 5, 1000)])
+    vals = np.concatenate([rng.normal(size=3000), np.full(2000, 0.25), rng.integers(0, 5, 1000), [-1e300, 1e300]])
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     r = profile.column_summary(df).collect()[0]
     q = np.quantile(vals, [0.25, 0.5, 0.75])
@@ -92,3 +90,9 @@ def test_feature_bins_exact_and_quantile_edges(spark):
         pos = np.searchsorted(s, e)
         nearest = min(abs(pos - j * m / 256) for j in range(1, 256))
         assert nearest <= 0.001 * m + 1
+
+
+def test_quartiles_of_two_heavily_tied_values(spark):
+    df = spark.range(600_000).selectExpr("cast(id % 2 as double) AS x")
+    r = profile.column_summary(df).collect()[0]
+    assert (r.q1, r.median, r.q3) == (0.0, 0.5, 1.0)

@@ -1,12 +1,11 @@
 """Exact type-7 quantiles without sorting a column in one task.
 
 Quantile q of m sorted values is the value at position 1 + (m - 1) q,
-interpolated between the neighbouring ranks. Ranks are resolved in bounded
-passes: a mergeable ``percentile_approx`` sketch brackets each needed rank
-by a value range, exact counts confirm the bracket, and only the few values
-inside the confirmed brackets reach the driver. A bracket that is still too
-wide (heavy ties or a sketch miss) is narrowed by another sketch over the
-rows inside it.
+interpolated between the neighbouring ranks. Each pass cuts the value range
+that holds a wanted rank into cells, counts the rows of each cell and goes on
+with the smallest and largest value of the cell that holds the rank. A cell of
+equal values settles it, so ties of any size cost nothing. Measurements with a
+few decimals take one or two passes.
 """
 
 from __future__ import annotations
@@ -14,15 +13,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10000
-MAX_INSIDE = 500_000
-MAX_PASSES = 6
-# Group statistics reach the driver and the rank brackets are broadcast; both
-# grow with the number of groups, which is bounded here.
-MAX_GROUPS = 100_000
+CELLS = 4096
+
+
+def _cell(v: Column, lo: Column, hi: Column) -> Column:
+    """The cell of a value: 0 for the lowest, CELLS - 1 for the highest, in between by its place in the range."""
+    place = F.nanvl((v / 2 - lo / 2) / (hi / 2 - lo / 2), F.lit(0.5))
+    inner = F.least(F.lit(CELLS - 2), 1 + F.floor(place * (CELLS - 2)))
+    return F.when(v == lo, 0).when(v == hi, CELLS - 1).otherwise(inner)
 
 
 def exact_quantiles(stacked: DataFrame, groups: Sequence[str], value: str = "v",
@@ -30,156 +31,44 @@ def exact_quantiles(stacked: DataFrame, groups: Sequence[str], value: str = "v",
     """Per group: m, min, mean, max and the exact quantiles ``q0, q1, ...``.
 
     ``stacked`` holds the group columns (at least one) and one double value
-    column with missing values as null. The result has one row per group.
+    column with missing values as null. The result has one row per group; of
+    each pass, one row per group and wanted rank reaches the driver.
     """
     if not groups:
         raise ValueError("exact_quantiles needs at least one group column")
-    spark = stacked.sparkSession
-    groups = list(groups)
-    v = F.col(value)
-    eps = 3.0 / ACCURACY
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-eps, 0.0, eps)})
-    stats_rows = (
-        stacked.groupBy(*groups)
-        .agg(
-            F.count(v).alias("m"), F.min(v).alias("min"), F.avg(v).alias("mean"), F.max(v).alias("max"),
-            F.percentile_approx(v, F.array(*[F.lit(p) for p in probes]), ACCURACY).alias("pa"),
-        )
-        .limit(MAX_GROUPS + 1)
-        .collect()
-    )
-    if len(stats_rows) > MAX_GROUPS:
-        raise ValueError(f"exact quantiles are limited to {MAX_GROUPS} groups; use the approximate profile")
-    # Requests: one per (group, needed rank).
-    requests = []  # [gkey, rank, lo, hi, below]
-    per_group = {}
-    for row in stats_rows:
-        gkey = tuple(row[g] for g in groups)
-        m = row["m"]
-        per_group[gkey] = row
-        if m == 0:
-            continue
-        pa = dict(zip(probes, row["pa"]))
-        for q in qs:
-            pos = 1 + (m - 1) * q
-            for r in sorted({math.floor(pos), math.ceil(pos)}):
-                lo = pa[min(1.0, max(0.0, q - eps))]
-                hi = pa[min(1.0, max(0.0, q + eps))]
-                requests.append([gkey, r, lo, hi, None])
-    resolved: dict[tuple, float] = {}
-    pending = list(range(len(requests)))
-    for _ in range(MAX_PASSES):
-        if not pending:
-            break
-        counts = _count_brackets(spark, stacked, groups, value, requests, pending)
-        next_pending = []
-        to_collect = []
-        for i in pending:
-            gkey, r, lo, hi, _ = requests[i]
-            below, inside = counts[i]
-            if below < r <= below + inside:
-                requests[i][4] = below
-                if inside <= MAX_INSIDE or lo == hi:
-                    if lo == hi:
-                        resolved[(gkey, r)] = lo
-                    else:
-                        to_collect.append(i)
-                    continue
-            else:
-                # Sketch missed: fall back to the group's full range.
-                row = per_group[gkey]
-                requests[i][2], requests[i][3] = row["min"], row["max"]
-                requests[i][4] = None
-            next_pending.append(i)
-        if sum(counts[i][1] for i in to_collect) > MAX_INSIDE * 4:
-            next_pending.extend(to_collect)
-            to_collect = []
-        if to_collect:
-            for i, vals in _collect_brackets(spark, stacked, groups, value, requests, to_collect).items():
-                gkey, r, _, _, below = requests[i]
-                resolved[(gkey, r)] = vals[r - below - 1]
-        _narrow(stacked, groups, value, requests, [i for i in next_pending if requests[i][4] is not None])
-        pending = next_pending
-    if pending:
-        raise RuntimeError("exact quantile ranks could not be bracketed")
+    spark, groups, v = stacked.sparkSession, list(groups), F.col(value)
+    per_group = {
+        tuple(row[g] for g in groups): row
+        for row in stacked.groupBy(*groups).agg(
+            F.count(v).alias("m"), F.min(v).alias("min"), F.avg(v).alias("mean"), F.max(v).alias("max")).collect()
+    }
+    position = {(g, q): 1 + (row["m"] - 1) * q for g, row in per_group.items() if row["m"] for q in qs}
+    # (group, rank) -> (lowest value, highest value, rank within these)
+    state = {(g, r): (per_group[g]["min"], per_group[g]["max"], r)
+             for (g, _), at in position.items() for r in (math.floor(at), math.ceil(at))}
+    types = ", ".join(f"`{g}` {stacked.schema[g].dataType.simpleString()}" for g in groups)
+    while wide := {k: s for k, s in state.items() if s[0] != s[1]}:
+        ranges = {r: i for i, r in enumerate({(g, lo, hi) for (g, _), (lo, hi, _) in wide.items()})}
+        bounds = spark.createDataFrame([(*g, i, lo, hi) for (g, lo, hi), i in ranges.items()], f"{types}, _range int, _lo double, _hi double")
+        same = F.lit(True)
+        for g in groups:
+            same &= stacked[g].eqNullSafe(bounds[g])
+        within = stacked.join(bounds, same & stacked[value].between(bounds["_lo"], bounds["_hi"]))
+        cells = within.groupBy("_range", _cell(v, F.col("_lo"), F.col("_hi")).alias("_cell")).agg(
+            F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+        cells = cells.withColumn("upto", F.sum("n").over(Window.partitionBy("_range").orderBy("_cell")))
+        asked = {(ranges[(g, lo, hi)], rank) for (g, _), (lo, hi, rank) in wide.items()}
+        asked = spark.createDataFrame(sorted(asked), "_range int, _rank long")
+        found = {(r["_range"], r["_rank"]): (r["lo"], r["hi"], r["_rank"] - r["upto"] + r["n"])
+                 for r in cells.join(asked, "_range").filter("_rank <= upto and _rank > upto - n").collect()}
+        state |= {(g, r): found[ranges[(g, lo, hi)], rank] for (g, r), (lo, hi, rank) in wide.items()}
     out = []
-    for gkey, row in per_group.items():
-        m = row["m"]
-        vals = []
-        for q in qs:
-            if m == 0:
-                vals.append(None)
-                continue
-            pos = 1 + (m - 1) * q
-            a, b = resolved[(gkey, math.floor(pos))], resolved[(gkey, math.ceil(pos))]
-            vals.append(float(a + (pos - math.floor(pos)) * (b - a)))
-        out.append(tuple(gkey) + (m, row["min"], row["mean"], row["max"], *vals))
-    schema_fields = [stacked.schema[g].simpleString() for g in groups]
-    ddl = ", ".join(
-        [f"`{g}` {t.split(':', 1)[1]}" for g, t in zip(groups, schema_fields)]
-        + ["m bigint", "min double", "mean double", "max double"]
-        + [f"q{i} double" for i in range(len(qs))]
-    )
-    return spark.createDataFrame(out, ddl)
-
-
-def _bracket_frame(spark, stacked, groups, requests, idx):
-    fields = ", ".join(f"`{g}` {stacked.schema[g].dataType.simpleString()}" for g in groups)
-    ddl = (fields + ", " if fields else "") + "_req int, _lo double, _hi double"
-    rows = [tuple(requests[i][0]) + (i, float(requests[i][2]), float(requests[i][3])) for i in idx]
-    return spark.createDataFrame(rows, ddl)
-
-
-def _joined(spark, stacked, groups, value, requests, idx):
-    br = F.broadcast(_bracket_frame(spark, stacked, groups, requests, idx).alias("b"))
-    s = stacked.alias("s")
-    cond = None
-    for g in groups:
-        c = F.col(f"s.`{g}`").eqNullSafe(F.col(f"b.`{g}`"))
-        cond = c if cond is None else cond & c
-    j = s.join(br, cond, "inner")
-    return j.select(F.col("b._req").alias("_req"), F.col(f"s.`{value}`").alias("_v"),
-                    F.col("b._lo").alias("_lo"), F.col("b._hi").alias("_hi"))
-
-
-def _count_brackets(spark, stacked, groups, value, requests, idx):
-    j = _joined(spark, stacked, groups, value, requests, idx)
-    rows = j.groupBy("_req").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("below"),
-        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("inside"),
-    ).collect()
-    got = {r["_req"]: (r["below"], r["inside"]) for r in rows}
-    return {i: got.get(i, (0, 0)) for i in idx}
-
-
-def _collect_brackets(spark, stacked, groups, value, requests, idx):
-    j = _joined(spark, stacked, groups, value, requests, idx)
-    rows = (
-        j.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy("_req")
-        .agg(F.sort_array(F.collect_list("_v")).alias("vals"))
-        .collect()
-    )
-    return {r["_req"]: r["vals"] for r in rows}
-
-
-def _narrow(stacked, groups, value, requests, idx):
-    """Replace wide brackets by a sketch over the rows inside them."""
-    if not idx:
-        return
-    spark = stacked.sparkSession
-    j = _joined(spark, stacked, groups, value, requests, idx)
-    inside = j.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    eps = 3.0 / ACCURACY
-    rows = inside.groupBy("_req").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", F.array(*[F.lit(p / 1000.0) for p in range(1001)]), ACCURACY).alias("pa"),
-    ).collect()
-    for r in rows:
-        i = r["_req"]
-        _, rank, _, _, below = requests[i]
-        p = (rank - below) / max(r["n"], 1)
-        lo_i = max(0, min(1000, int(math.floor((p - eps) * 1000))))
-        hi_i = max(0, min(1000, int(math.ceil((p + eps) * 1000))))
-        requests[i][2], requests[i][3] = r["pa"][lo_i], r["pa"][hi_i]
-        requests[i][4] = None
+    for g, row in per_group.items():
+        values = [None] * len(qs)
+        if row["m"]:
+            for i, q in enumerate(qs):
+                at = position[g, q]
+                low, high = state[g, math.floor(at)][0], state[g, math.ceil(at)][0]
+                values[i] = float(low + (at - math.floor(at)) * (high - low)) if low != high else float(low)
+        out.append((*g, row["m"], row["min"], row["mean"], row["max"], *values))
+    return spark.createDataFrame(out, f"{types}, m bigint, min double, mean double, max double, " + ", ".join(f"q{i} double" for i in range(len(qs))))
