@@ -57,3 +57,14 @@ def test_registry(spark, tmp_path):
     assert spark.read.parquet(target).count() == 3
     orphans = R.orphan_versions(versions, _runs(spark)).collect()
     assert sorted(r.run_id for r in orphans) == ["r10", "r9"]
+
+
+def test_ranks_of_many_tied_runs_are_gapless(spark):
+    from verdant.operators.runs import run_search
+
+    runs = spark.range(600_000).selectExpr("md5(cast(id AS string)) AS run_id", "'x' AS experiment",
+                                           "map('accuracy', cast(id % 100 AS double)) AS metrics", "'p' AS model_path")
+    ranked = run_search(runs, "x")
+    got = ranked.selectExpr("count(distinct rank)", "min(rank)", "max(rank)").first()
+    assert tuple(got) == (600_000, 1, 600_000)
+    assert [r.value for r in ranked.filter("rank in (1, 6000, 6001)").orderBy("rank").collect()] == [99.0, 99.0, 98.0]

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.session import settle
+
+ROWS_PER_PARTITION = 1 << 33  # monotonically_increasing_id counts from partition * 2^33
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in ``order`` (which must be total).
 
-    The frame is range-partitioned by the sort; each partition's rows are
-    numbered locally and shifted by the row count of the partitions before it.
-    Only one count per partition reaches the driver.
+    The rows are sorted once and kept in the checkpoint folder with their places,
+    so that every later step sees the same partitions. One count for each partition reaches the driver.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    counts = sorted(
-        (r[0], r[1]) for r in sorted_df.groupBy("_part").count().collect()
-    )
-    offsets, run = [], 0
-    for part, cnt in counts:
-        offsets.append((part, run))
-        run += cnt
-    if not offsets:
-        return local.drop("_part", "_local").withColumn(name, F.lit(None).cast("bigint"))
-    shift = F.create_map(*[x for p, o in offsets for x in (F.lit(p), F.lit(o))])
-    return local.withColumn(name, (shift[F.col("_part")] + F.col("_local")).cast("bigint")).drop("_part", "_local")
+    placed = settle(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    part = F.floor(F.col("_place") / ROWS_PER_PARTITION)
+    counts = sorted(tuple(r) for r in placed.groupBy(part.alias("_part")).count().collect())
+    before = accumulate((n for _, n in counts), initial=0)
+    shifts = [(p, b - p * ROWS_PER_PARTITION + 1) for (p, _), b in zip(counts, before)]
+    shifts = df.sparkSession.createDataFrame(shifts, "_part bigint, _shift bigint")
+    return placed.join(shifts, part == F.col("_part")).withColumn(name, F.col("_place") + F.col("_shift")).drop("_place", "_part", "_shift")

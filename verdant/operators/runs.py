@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.functions.ranking import global_position
+from verdant.session import settle
 from verdant.sources.tables import RUNS_SCHEMA, VERSIONS_SCHEMA, table_append
 
 
@@ -190,5 +191,6 @@ def run_log(results: DataFrame, experiment: str, target: str) -> DataFrame:
         "model_path",
         "created_at",
     )
+    rows = settle(rows)
     table_append(rows, target)
     return rows

@@ -9,10 +9,6 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "spark.verdant.workspace"
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write (registry copies, scored tables).
 
@@ -22,7 +18,10 @@ def workspace_root(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    return _strip_scheme(root).rstrip("/")
+        local = spark.sparkContext.master.startswith("local")
+        if not local and root.removeprefix("file:").rstrip("/").endswith("/spark-warehouse"):
+            raise ValueError(f"executors do not share the default warehouse folder {root}: set {WORKSPACE_CONF} to a shared folder")
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -42,16 +41,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def settle(df):
+    """Compute a frame once and keep it in the checkpoint folder, where a lost executor takes nothing with it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def spread(df):
-    """Spread a frame that arrives in fewer partitions than the cluster has cores.
+    """Spread a batch frame that is read from fewer files than the cluster has cores.
 
-    Used before CPU-heavy batch stages (Arrow kernels, iterative fits). Large
-    inputs already come in many partitions and pass through untouched;
-    streaming frames are left as they are.
+    Used before CPU-heavy batch stages (Arrow kernels, iterative fits). Tables of
+    many files and streams pass through untouched, and no job is started to find out.
     """
     if df.isStreaming:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return df.repartition(parallelism) if len(df.inputFiles()) < parallelism else df
