@@ -55,14 +55,14 @@ class Prepared:
     thresholds: dict
 
 
-def prepare_fit(df: DataFrame) -> Prepared:
+def prepare_fit(df: DataFrame, max_bins: int | None = None) -> Prepared:
     """Compute the levels, the seeded split and the feature thresholds once for a table.
 
-    Thresholds are the feature bins of the whole table (as ``feature_bins`` reports
-    them), so every boosting pass over the table shares one set of candidate splits.
+    Thresholds come from the fit rows alone: each distinct value, or quantile edges for
+    features with more than ``max_bins`` of them. Set it for continuous features.
     """
     levels, cut, rows = split_frames(df)
-    thresholds = feature_thresholds(df, MEASUREMENTS)
+    thresholds = feature_thresholds(rows.filter(~F.col("_test")), MEASUREMENTS, max_bins)
     return Prepared(levels, rows, thresholds)
 
 
