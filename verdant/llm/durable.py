@@ -1,4 +1,4 @@
-"""Results kept in the cluster's shared checkpoint folder, and row numbers that rest on them."""
+"""Row numbers within groups of any size."""
 
 from __future__ import annotations
 
@@ -7,17 +7,11 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.session import ensure_checkpoint_dir
+from verdant.session import settle
 
 ROWS_PER_PARTITION = 1 << 33  # monotonically_increasing_id counts from partition * 2^33
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared checkpoint folder, where a lost executor takes nothing with it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def number_within(df: DataFrame, group: str, name: str) -> DataFrame:
     """Add the long column ``name``: each row's place among the rows of its group, gapless from 0.
 

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from verdant.llm.durable import number_within, settle
+from verdant.llm.durable import number_within
 from verdant.llm.text import map_texts
 from verdant.llm.tokens import TokenizerFile, encoder
+from verdant.session import settle
 
 
 def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int, id: str, text: str) -> DataFrame:

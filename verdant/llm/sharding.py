@@ -7,7 +7,8 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm.durable import number_within, settle
+from verdant.llm.durable import number_within
+from verdant.session import settle
 
 SLOTS = 4096
 MAP_SCHEMA = "version int, virtual_slot int, shard int, bytes long"
