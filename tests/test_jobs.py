@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdant.plans import registry, scoring, training
-from verdant.sources.tables import read_table, target_exists
+from verdant.sources.tables import read_table, table_append, table_overwrite, target_exists, training_table_load
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,9 @@ def test_baseline_append_follows_monitoring_mode(spark, small, tmp_path):
     assert rows.count() == n - int(0.75 * n)
     assert set(rows.columns) >= {"specimen_id", "prediction", "label", "model_version"}
     again = scoring.baseline_table(spark, small, monitoring="enabled", target=target)
-    assert again.count() == 2 * rows.count()  # appends are key-less
+    assert again.count() == rows.count()  # this run's rows only
+    assert spark.read.parquet(target).count() == 2 * rows.count()  # appends are key-less
+    assert scoring.baseline_table(spark, small, monitoring=" enabled ", target=target).count() == 0
     off = str(tmp_path / "off")
     assert scoring.baseline_table(spark, small, monitoring="disabled", target=off).count() == 0
     assert not target_exists(spark, off)
@@ -79,3 +81,32 @@ def test_run_log_records_each_stored_boosted_model(spark, small, tmp_path):
         assert row.metrics == ({} if acc is None or acc != acc else {"accuracy": acc})
         assert row.created_at == r.created_at
     assert spark.read.parquet(target).count() == len(info)
+
+
+def test_two_registrations_in_one_workspace_get_two_versions(spark, small, tmp_path):
+    first, second = (scoring.best_model_registration(spark, small, workspace=str(tmp_path / "ws")).first().model_version for _ in range(2))
+    assert second == first + 1
+
+
+def test_table_overwrite_replaces_all_rows(spark, small, tmp_path):
+    target = str(tmp_path / "table")
+    for n in (5, 3, 3):
+        table_overwrite(spark.range(n), target)
+        assert spark.read.parquet(target).count() == n
+
+
+def test_append_of_other_column_names_fails(spark, tmp_path):
+    target = str(tmp_path / "table")
+    table_append(spark.createDataFrame([(1, 2)], "id int, a int"), target)
+    with pytest.raises(ValueError):
+        table_append(spark.createDataFrame([(1, 2)], "id int, b int"), target)
+
+
+def test_training_files_are_each_checked(spark, small, tmp_path):
+    files, target = str(tmp_path / "files"), str(tmp_path / "target")
+    rows = read_table(spark, small, "specimens")
+    rows.filter("specimen_id % 2 = 0").write.parquet(files)
+    rows.filter("specimen_id % 2 = 1").drop("species").write.mode("append").parquet(files)
+    with pytest.raises(ValueError, match="species"):
+        training_table_load(spark, files, target)
+    assert not target_exists(spark, target)

@@ -57,15 +57,12 @@ def rows(spark):
     return spark.createDataFrame(data, "id bigint, f0 double, f1 double")
 
 
-def test_expression_and_arrow_paths_match_a_row_walk(spark, rows, monkeypatch):
+def test_scores_match_a_row_walk(spark, rows):
     model = _random_model()
     want = {r.id: _walk(model, [r.f0, r.f1]) for r in rows.collect()}
-    for limit in (10_000, 0):
-        monkeypatch.setattr(scoring, "EXPRESSION_TREE_LIMIT", limit)
-        got = scoring.score(model, rows, ["id"]).collect()
-        for r in got:
-            assert np.allclose([r.no, r.yes], want[r.id], atol=1e-12)
-            assert r.prediction == ("yes" if want[r.id][1] > want[r.id][0] else "no")
+    for r in scoring.score(model, rows, ["id"]).collect():
+        assert np.allclose([r.no, r.yes], want[r.id], atol=1e-12)
+        assert r.prediction == ("yes" if want[r.id][1] > want[r.id][0] else "no")
 
 
 def test_save_load_round_trip(spark, rows, tmp_path):
@@ -101,7 +98,7 @@ def test_argmax_first_wins_ties(spark):
     assert got == ["a", "c", None]
 
 
-def test_null_cells_follow_sql_rules(spark, monkeypatch):
+def test_null_cells_follow_sql_rules(spark):
     # Made-up node rows with null cells, as a damaged node table may hold.
     tree_a = {1: Node(1, None, 2.0, True, None), 2: Node(2, None, None, None, 1.0), 3: Node(3, None, None, None, 5.0)}
     tree_b = {1: Node(1, "f0", None, None, None), 2: Node(2, None, None, None, 7.0), 3: Node(3, None, None, None, None)}
@@ -113,7 +110,5 @@ def test_null_cells_follow_sql_rules(spark, monkeypatch):
     # to a leaf without value (adds 0).
     e = np.exp([1.0, 0.0])
     want = e / e.sum()
-    for limit in (10_000, 0):
-        monkeypatch.setattr(scoring, "EXPRESSION_TREE_LIMIT", limit)
-        for r in scoring.score(model, df, ["id"]).collect():
-            assert np.allclose([r.no, r.yes], want, atol=1e-12)
+    for r in scoring.score(model, df, ["id"]).collect():
+        assert np.allclose([r.no, r.yes], want, atol=1e-12)

@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 
 from verdant.functions.columns import nan_to_null
 
-# A class dictionary is collected to build expressions; past this size it is an error.
-MAX_LEVELS = 100_000
-
 
 def class_levels(df: DataFrame, label: str) -> list:
     """Sorted distinct non-null labels, in the label's own type (binary order for text)."""
@@ -22,11 +19,8 @@ def class_levels(df: DataFrame, label: str) -> list:
         .filter(F.col("level").isNotNull())
         .distinct()
         .orderBy("level")
-        .limit(MAX_LEVELS + 1)
         .collect()
     )
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"label {label} has more than {MAX_LEVELS} classes")
     return [r[0] for r in rows]
 
 

@@ -1,8 +1,8 @@
 """Scoring with stored models: per-class probabilities, log-odds and the predicted class.
 
-Everything is a projection of built-in expressions, so scoring a table is a
-single narrow stage: no shuffle, no Python, and the features are the only
-columns read besides the ones the caller keeps.
+Scoring a table is a single narrow stage without a shuffle: logits are built-in
+expressions, ensembles walk Arrow batches. The features are the only columns
+read besides the ones the caller keeps.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ INTERCEPT = "(Intercept)"
 # The batch kernels travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(ensemble_arrow)
 
-# Ensembles with more trees than this are scored in Arrow batches, not as expressions.
-EXPRESSION_TREE_LIMIT = 16
-
 
 def _features(model: StoredModel) -> dict[str, str]:
     return {f: feature_sql(f) for f in model.features}
@@ -72,12 +69,11 @@ def score(model: StoredModel, df: DataFrame, keep: list[str], with_prediction: b
           extra: list[Column] | None = None) -> DataFrame:
     """Kept columns, one probability column per level (named by it) and the predicted level.
 
-    Logits and small ensembles are pure expressions; the probabilities are
-    computed in an inner projection and the arg-max reads them, so the trees
-    are evaluated once per row. Larger ensembles go through ``score_arrow``.
+    Logits are pure expressions: an inner projection computes the probabilities
+    and the arg-max reads them. Ensembles go through ``score_arrow``.
     """
     names = [str(v) for v in model.levels]
-    if model.trees and model.n_trees > EXPRESSION_TREE_LIMIT:
+    if model.trees:
         base = df.select(*[F.col(f"`{k}`") for k in keep], *(extra or []))
         feats = df.select(*[F.col(f"`{k}`") for k in keep], *(extra or []),
                           *[F.col(f"`{f}`").cast("double").alias(f"_x{i}") for i, f in enumerate(model.features)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from verdant.operators import runs as R
 from verdant.session import fresh_folder
 from verdant.sources.model_store import BOOSTED
-from verdant.sources.tables import RUNS_SCHEMA, VERSIONS_SCHEMA, read_table, table_scan
+from verdant.sources.tables import VERSIONS_SCHEMA, read_table, table_scan, target_exists
 from verdant.sources.tables import view_replace as replace_view
 
 EXPERIMENT = "/shared/specimen-classifier"
@@ -91,9 +91,10 @@ def orphan_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_copy(spark: SparkSession, folder: str, workspace: str) -> str:
-    """A writable copy of the folder's versions table under a job workspace."""
+    """The workspace's registry, begun as a copy of the folder's versions table and never overwritten."""
     target = f"{workspace}/versions"
-    versions_of(spark, folder).select(*[f.name for f in VERSIONS_SCHEMA.fields]).write.mode("overwrite").parquet(target)
+    if not target_exists(spark, target):
+        versions_of(spark, folder).select(*[f.name for f in VERSIONS_SCHEMA.fields]).write.parquet(target)
     return target
 
 
@@ -116,7 +117,7 @@ def register_model(spark: SparkSession, folder: str, experiment: str = EXPERIMEN
 
 def run_log(spark: SparkSession, folder: str, experiment: str = "/shared/evaluation",
             runs_target: str | None = None) -> DataFrame:
-    """Log each stored boosted model as a sweep result into a runs table and read it back.
+    """Log each stored boosted model as a sweep result into a runs table and return the logged rows.
 
     The sweep results are the boosted models of ``model_info`` with their
     stored hyperparameters, and the accuracy and location logged for their run.
@@ -132,8 +133,7 @@ def run_log(spark: SparkSession, folder: str, experiment: str = "/shared/evaluat
         F.try_element_at("params", F.lit("gamma")).alias("gamma"),
     )
     target = runs_target or f"{fresh_folder(spark, 'runlog')}/runs"
-    R.run_log(results, experiment, target)
-    return table_scan(spark, target, RUNS_SCHEMA)
+    return R.run_log(results, experiment, target)
 
 
 def view_replace(spark: SparkSession, folder: str, view: str = "run_log_view") -> DataFrame:

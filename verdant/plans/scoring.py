@@ -17,7 +17,7 @@ from verdant.operators import ensembles, logit, prepare, split
 from verdant.operators.runs import metric, register_model
 from verdant.operators.scoring import log_odds, score
 from verdant.plans.registry import EXPERIMENT, MODEL_NAME, registered_run, registry_copy
-from verdant.session import fresh_folder
+from verdant.session import fresh_folder, settle
 from verdant.sources.model_store import BOOSTED, LOGIT, ModelTables, StoredModel, load_model, model_save
 from verdant.sources.tables import MEASUREMENTS, read_table, table_append, table_scan, target_exists
 
@@ -44,7 +44,7 @@ def _test_rows(df: DataFrame) -> DataFrame:
 
 def enabled(monitoring: str | None) -> bool:
     """Whether a monitoring mode switches baseline appends on (case-insensitive 'enabled')."""
-    return (monitoring or "").strip().lower() == "enabled"
+    return (monitoring or "").lower() == "enabled"
 
 
 # -- per-specimen scores ------------------------------------------------------------
@@ -147,10 +147,10 @@ def score_for_baseline(model: StoredModel, rows: DataFrame, version: int) -> Dat
 
 def baseline_append(model: StoredModel, test: DataFrame, version: int, target: str,
                     monitoring: str = "enabled") -> DataFrame | None:
-    """Score the test rows, stamp the version and append them when monitoring is enabled."""
+    """Score the test rows, stamp the version and append them when monitoring is enabled; returns these rows."""
     if not enabled(monitoring):
         return None
-    rows = score_for_baseline(model, test, version)
+    rows = settle(score_for_baseline(model, test, version))
     table_append(rows, target)
     return rows
 
@@ -170,7 +170,7 @@ def baseline_table(spark: SparkSession, folder: str, run_id: str | None = None,
     model = _model(spark, folder, BOOSTED, run_id)
     target = target or f"{fresh_folder(spark, 'baseline')}/baseline"
     rows = baseline_append(model, _test_rows(_specimens(spark, folder)), version, target, monitoring)
-    return _empty_baseline(spark, model) if rows is None else table_scan(spark, target)
+    return _empty_baseline(spark, model) if rows is None else rows
 
 
 def logit_baseline_append(spark: SparkSession, folder: str, run_id: str | None = None, version: int | None = None,
@@ -182,7 +182,7 @@ def logit_baseline_append(spark: SparkSession, folder: str, run_id: str | None =
     model = _model(spark, folder, LOGIT, run_id)
     target = target or f"{fresh_folder(spark, 'baseline')}/baseline"
     rows = baseline_append(model, _test_rows(_specimens(spark, folder)), version, target, monitoring)
-    return _empty_baseline(spark, model) if rows is None else table_scan(spark, target)
+    return _empty_baseline(spark, model) if rows is None else rows
 
 
 def best_model_registration(spark: SparkSession, folder: str, experiment: str = EXPERIMENT, name: str = MODEL_NAME,
@@ -213,8 +213,7 @@ def best_model_registration(spark: SparkSession, folder: str, experiment: str =
                          model_path=best["model_path"], versions_target=versions_target).first()
     model = load_model(ModelTables.from_folder(spark, folder), best["run_id"], validate=False)
     target = f"{workspace}/baseline"
-    baseline_append(model, _test_rows(_specimens(spark, folder)), reg["version"], target, monitoring)
-    return table_scan(spark, target)
+    return baseline_append(model, _test_rows(_specimens(spark, folder)), reg["version"], target, monitoring)
 
 
 # -- intake ------------------------------------------------------------------------

@@ -6,7 +6,7 @@ A model lives in four tables keyed by ``run_id``: ``nodes`` (boosted trees),
 workload's shared tables (``tree_nodes``, ``coefficients``, ``model_levels``,
 ``model_info``) hold many models in this layout; ``model_save`` writes one
 model's rows under a folder, and ``load_model`` reads either form back into a
-small driver-side object, checked for size and structure.
+small driver-side object, checked for structure.
 """
 
 from __future__ import annotations
@@ -22,10 +22,6 @@ from verdant.functions.trees import Node, validate_tree
 from verdant.operators.prepare import Signature
 from verdant.sources.tables import is_path, read_table
 
-# A model is collected to the driver to build expressions; these bound its size.
-MAX_MODEL_NODES = 2_000_000
-MAX_MODEL_TERMS = 100_000
-
 NODE_COLUMNS = ["round", "class_code", "node_id", "feature", "threshold", "missing_left", "leaf_value", "gain", "cover"]
 
 NODES_SCHEMA = T.StructType(
@@ -140,9 +136,7 @@ def load_model(tables: ModelTables, run_id: str, validate: bool = True) -> Store
     )
     if model.kind == BOOSTED:
         nodes_df = tables.nodes.filter(F.col("run_id") == F.lit(run_id)).select(*NODE_COLUMNS)
-        rows = nodes_df.limit(MAX_MODEL_NODES + 1).collect()
-        if len(rows) > MAX_MODEL_NODES:
-            raise ValueError(f"run {run_id}: ensemble exceeds {MAX_MODEL_NODES} nodes")
+        rows = nodes_df.collect()
         trees: dict = {}
         for r in rows:
             trees.setdefault((r["round"], r["class_code"]), {})[r["node_id"]] = Node(
@@ -153,9 +147,7 @@ def load_model(tables: ModelTables, run_id: str, validate: bool = True) -> Store
                 validate_tree(nodes, f"run {run_id} tree {key}")
         model.trees = trees
     else:
-        coef = tables.coefficients.filter(F.col("run_id") == F.lit(run_id)).limit(MAX_MODEL_TERMS + 1).collect()
-        if len(coef) > MAX_MODEL_TERMS:
-            raise ValueError(f"run {run_id}: more than {MAX_MODEL_TERMS} coefficients")
+        coef = tables.coefficients.filter(F.col("run_id") == F.lit(run_id)).collect()
         model.coefficients = {(r["class_code"], r["term"]): r["estimate"] for r in coef}
     if not model.trees and not model.coefficients:
         raise ValueError(f"run {run_id} has no stored model")

@@ -6,6 +6,8 @@ folder path (anything containing ``/``). Every writer here works on both.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,12 +112,12 @@ def target_exists(spark: SparkSession, target: str) -> bool:
 def _check_same_shape(existing: T.StructType, incoming: T.StructType, target: str) -> None:
     left = [(f.name.lower(), f.dataType.simpleString()) for f in existing.fields]
     right = [(f.name.lower(), f.dataType.simpleString()) for f in incoming.fields]
-    if len(left) != len(right) or [t for _, t in left] != [t for _, t in right]:
+    if left != right:
         raise ValueError(f"cannot append to {target}: table has {left}, rows have {right}")
 
 
 def table_append(df: DataFrame, target: str) -> None:
-    """Append rows, creating the table on first use; a mismatched shape fails first."""
+    """Append rows, creating the table on first use; columns of other names, types or order fail first."""
     spark = df.sparkSession
     if target_exists(spark, target):
         _check_same_shape(table_scan(spark, target).schema, df.schema, target)
@@ -172,6 +174,13 @@ def check_declared_schema(actual: T.StructType, declared: T.StructType, what: st
             raise ValueError(f"{what}: column {f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}")
 
 
+def check_files(spark: SparkSession, files: str, declared: T.StructType) -> None:
+    """Check the schema of every file of a table, from the files' own footers."""
+    with ThreadPool(16) as pool:
+        for path, schema in pool.imap_unordered(lambda f: (f, spark.read.parquet(f).schema), spark.read.parquet(files).inputFiles()):
+            check_declared_schema(schema, declared, path)
+
+
 def training_table_load(spark: SparkSession, files: str, target: str, key: str = "specimen_id",
                         schema: T.StructType = SPECIMENS_SCHEMA) -> DataFrame:
     """Read raw specimen files with their declared schema, check the key, replace the table.
@@ -179,7 +188,7 @@ def training_table_load(spark: SparkSession, files: str, target: str, key: str =
     Nothing is written when a file does not match the schema or the key is
     null or repeated. Returns the written table read back.
     """
-    check_declared_schema(spark.read.parquet(files).schema, schema, files)
+    check_files(spark, files, schema)
     raw = spark.read.schema(schema).parquet(files)
     assert_unique_key(raw, key)
     table_overwrite(raw, target)
