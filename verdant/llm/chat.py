@@ -32,7 +32,7 @@ def unescaped_role(role: Column) -> Column:
 def _jumps(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The score and length of each message's path from its root, and tables that lead 1, 2, 4, ... messages up.
 
-    Each round joins the table with itself and so doubles the distance.
+    Each round joins the table with itself and so doubles the distance. Messages whose path has reached its root rest.
     """
     known = messages.select("tree", F.col("message").alias("parent"), F.col("message").alias("up"))
     up = settle(messages.join(known, ["tree", "parent"], "left").select(
@@ -43,9 +43,9 @@ def _jumps(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             raise ValueError("messages reply to each other in a circle")
         jumps.append(open_.select("tree", "message", "up"))
         above = up.select("tree", F.col("message").alias("up"), F.col("up").alias("further"), F.col("total").alias("more"), F.col("depth").alias("steps"))
-        up = settle(up.join(above, ["tree", "up"], "left").select(
-            "tree", "message", F.col("further").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth")))
+        moved = open_.join(above, ["tree", "up"]).select(
+            "tree", "message", F.col("further").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("steps")).alias("depth"))
+        up = settle(up.filter("up is null").union(moved))
     return up.drop("up"), jumps
 
 
