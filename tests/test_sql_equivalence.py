@@ -4,9 +4,11 @@
 import pytest
 
 from tests.duck_compare import canonical, duck, duck_rows, spark_rows
-from verdant.plans import monitoring, preparation, registry, scoring, tables
+from verdant.plans import drift, monitoring, preparation, registry, scoring, tables
 
 PAIRS = {
+    "version_head_to_head": (drift.version_head_to_head, drift.VERSION_HEAD_TO_HEAD_SQL),
+    "feature_drift_report": (drift.feature_drift_report, drift.FEATURE_DRIFT_REPORT_SQL),
     "accuracy": (monitoring.accuracy, monitoring.ACCURACY_SQL),
     "log_loss": (monitoring.log_loss, monitoring.LOG_LOSS_SQL),
     "accuracy_by_version": (monitoring.accuracy_by_version, monitoring.ACCURACY_BY_VERSION_SQL),

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from verdant.functions.columns import clean_label
 from verdant.functions.trees import Node
 from verdant.operators import prepare, split
 from verdant.operators.bins import feature_thresholds
@@ -20,7 +22,7 @@ from verdant.operators.scoring import score
 from verdant.plans.registry import EXPERIMENT, MODEL_NAME, registry_copy
 from verdant.session import fresh_folder
 from verdant.sources.model_store import BOOSTED, LOGIT, StoredModel, append_model, model_save
-from verdant.sources.tables import MEASUREMENTS, read_table, table_append, target_exists
+from verdant.sources.tables import MEASUREMENTS, read_table, table_append, table_scan, target_exists
 
 KEY = "specimen_id"
 LABEL = "species"
@@ -279,3 +281,46 @@ def logit_training_run(spark: SparkSession, folder: str, experiment: str = EXPER
     register_model(spark, spark.read.parquet(versions_target), run_id, name, model_path=path,
                    versions_target=versions_target)
     return _coef_frame(spark, fit, {"aic": fit.aic, "resss": fit.resss})
+
+
+def train_logit(spark: SparkSession, table: str, label: str, key: str, features: list[str] | None = None, experiment: str = EXPERIMENT,
+                name: str = MODEL_NAME, workspace: str | None = None) -> DataFrame:
+    """Fit a multinomial logit on any table, store it and log the run.
+
+    ``table`` is a catalog name or a path; ``features`` are all columns but label and key
+    unless given, and must be numeric. Rows with the same key count once. Text labels are
+    compared in lower case without surrounding white space. Returns one row per class and term:
+    level, estimate, and the fit's log_lik and converged, false where no finite optimum was reached.
+    """
+    rows = table_scan(spark, table)
+    features = features or [c for c in rows.columns if c not in (label, key)]
+    if missing := {label, key, *features} - set(rows.columns):
+        raise ValueError(f"{table} has no column {sorted(missing)}")
+    if wrong := [f for f in features if not isinstance(rows.schema[f].dataType, T.NumericType)]:
+        raise ValueError(f"features must be numeric: {wrong}")
+    own = clean_label(label) if isinstance(rows.schema[label].dataType, T.StringType) else F.col(label)
+    rows = rows.dropDuplicates([key]).select(key, own.alias(label), *features)
+    levels = prepare.class_levels(rows, label)
+    cut = split.find_cut(rows, key, FRACTION, SEED)  # fails on a null key
+    fit = fit_logit(rows.filter(cut.is_train()), label, features, levels, base=1)
+    workspace, run_id = workspace or fresh_folder(spark, "logit-training"), uuid.uuid4().hex
+    stored = StoredModel(run_id=run_id, kind=LOGIT, model_name=name, created_at=_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+                         signature=prepare.Signature.of_frame(rows, features, levels), levels=list(levels), level_codes=list(range(1, len(levels) + 1)),
+                         params={"table": table, "label": label, "converged": fit.converged}, coefficients=dict(fit.coefficients))
+    model_save(spark, stored, f"{workspace}/models/{run_id}")
+    append_model(spark, stored, f"{workspace}/model_tables")
+    table_append(run_rows(spark, [{"run_id": run_id, "experiment": experiment, "params": stored.params, "metrics": {"ResSS": fit.resss, "AIC": fit.aic},
+                                   "model_path": f"{workspace}/models/{run_id}"}]), f"{workspace}/runs")
+    out = [(code, str(levels[code - 1]), term, value, fit.log_lik, fit.converged) for (code, term), value in sorted(fit.coefficients.items())]
+    return spark.createDataFrame(out, "class_code int, level string, term string, estimate double, log_lik double, converged boolean")
+
+
+def own_table_training_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A logit trained on the field-labelled intake measurements, and whether its fit converged."""
+    return train_logit(spark, f"{folder.rstrip('/')}/intake.parquet", "species", "intake_id", MEASUREMENTS)
+
+
+def boost_fit_deep(spark: SparkSession, folder: str, max_rounds: int = 10000, patience: int = 10) -> DataFrame:
+    """Trees up to depth 10, fitted until the test loss stops improving and kept up to the best round."""
+    params = BoostParams(eta=0.3, max_depth=10, gamma=3.0, subsample=0.75, rounds=max_rounds, seed=SEED)
+    return nodes_frame(spark, _kept(boosted_model(_specimens(spark, folder), params, patience=patience)))
