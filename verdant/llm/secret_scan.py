@@ -25,7 +25,7 @@ NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 0.6, "secret": 1.0, "token": 0.9, "credential": 0.9,
              "credentials": 0.9, "apikey": 1.0, "auth": 0.6, "bearer": 0.8, "signature": 0.5}
 QUALIFIERS = {"api", "access", "private", "secret", "encryption", "signing", "master", "account", "service"}
-PLACEHOLDER = re.compile(r"(?i)(?:change|replace|your|example|sample|dummy|placeholder|none|null|true|false|undefined|redacted|todo)|[x*.\-_]+$|\$|<|%")
+PLACEHOLDER = re.compile(r"(?i)(?:change|replace|your|example|sample|dummy|placeholder|none|null|true|false|undefined|redacted|todo)|[x*.\-_]+$|[$<%\[{]")
 
 
 class Secret(NamedTuple):

@@ -36,20 +36,22 @@ def new_map(bytes_of: dict[int, int], shards: int, slots: int = SLOTS) -> list[t
 
 
 def rebalanced(rows: list[tuple[int, int, int, int]], bytes_of: dict[int, int], shards: int) -> list[tuple[int, int, int, int]]:
-    """Next version of a map for new sizes or more shards. Slots move only from shards above the mean to shards below it."""
+    """Next version of a map for new sizes or more shards. Shards above the mean give up slots as long as they stay above it; these go to the emptiest shards."""
     version, slots = max(r[0] for r in rows) + 1, {r[1]: r[2] for r in rows}
     if shards < max(slots.values()) + 1:
         raise ValueError(f"the map already deals slots to more than {shards} shards")
     load = [0] * shards
     for slot, shard in slots.items():
         load[shard] += bytes_of.get(slot, 0)
-    mean = sum(load) / shards
+    mean, moving = sum(load) / shards, []
     for slot in sorted(slots, key=lambda s: (-bytes_of.get(s, 0), s)):
-        size, old, new = bytes_of.get(slot, 0), slots[slot], load.index(min(load))
-        if size and load[old] - size >= mean - size / 2 and load[new] + size <= mean + size / 2:
-            slots[slot] = new
-            load[old] -= size
-            load[new] += size
+        size = bytes_of.get(slot, 0)
+        if size and load[slots[slot]] - size >= mean:
+            load[slots[slot]] -= size
+            moving.append(slot)
+    for slot in moving:
+        slots[slot] = load.index(min(load))
+        load[slots[slot]] += bytes_of[slot]
     return [(version, slot, slots[slot], bytes_of.get(slot, 0)) for slot in sorted(slots)]
 
 
