@@ -110,3 +110,18 @@ def test_training_files_are_each_checked(spark, small, tmp_path):
     with pytest.raises(ValueError, match="species"):
         training_table_load(spark, files, target)
     assert not target_exists(spark, target)
+
+
+def test_trained_models_are_registered_and_scored(spark, small, tmp_path):
+    ws = str(tmp_path / "ws")
+    rows = []
+    for depth in (1, 2):
+        trained = training.boosted_training_run(spark, small, experiment="/own", workspace=ws, trials=[(0.5, depth, 0.0)], max_rounds=1).first()
+        rows.append((trained, scoring.best_model_registration(spark, small, experiment="/own", workspace=ws)))
+    (_, first), (trained, second) = rows
+    version = second.first().model_version
+    assert version == first.first().model_version + 1
+    assert trained.accuracy > rows[0][0].accuracy
+    scored = scoring.score_version(spark, small, ws, version)
+    assert scored.select(second.drop("label", "model_version").columns).join(second.select("specimen_id"), "specimen_id", "left_semi").exceptAll(
+        second.drop("label", "model_version")).isEmpty()

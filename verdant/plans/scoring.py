@@ -189,31 +189,41 @@ def best_model_registration(spark: SparkSession, folder: str, experiment: str =
                             monitoring: str = "enabled", workspace: str | None = None) -> DataFrame:
     """Register the experiment's most accurate stored boosted run and append its test scores.
 
-    The version is fixed before anything is written; the registry is a copy
-    of the folder's versions table under the workspace.
+    Runs and models that training has added to the workspace compete with the folder's.
+    The workspace's registry begins as a copy of the folder's versions and keeps every
+    version. Returns the appended rows.
     """
+    workspace = workspace or fresh_folder(spark, "registration")
+    tables = ModelTables.from_folder(spark, folder).with_trained(spark, workspace)
     runs = read_table(spark, folder, "runs")
-    boosted = read_table(spark, folder, "model_info").filter(F.col("kind") == F.lit(BOOSTED)).select("run_id")
+    if target_exists(spark, f"{workspace}/runs"):
+        runs = runs.unionByName(spark.read.parquet(f"{workspace}/runs"))
     acc = metric("accuracy")
     best = (
         runs.filter((F.col("experiment") == F.lit(experiment)) & acc.isNotNull())
-        .join(boosted, "run_id", "left_semi")
+        .join(tables.info.filter(F.col("kind") == F.lit(BOOSTED)).select("run_id"), "run_id", "left_semi")
         .agg(F.min(F.struct((-acc).alias("s"), F.col("run_id"), F.col("model_path"))).alias("b"))
         .first()["b"]
     )
-    if best is None or not enabled(monitoring):
-        model = load_model(ModelTables.from_folder(spark, folder), best["run_id"], validate=False) if best else None
-        if model is None:
-            return spark.createDataFrame([], "specimen_id bigint, alpina double, glauca double, lutea double, "
-                                             "maritima double, prediction string, label string, model_version int")
+    if best is None:
+        return spark.createDataFrame([], "specimen_id bigint, alpina double, glauca double, lutea double, "
+                                         "maritima double, prediction string, label string, model_version int")
+    model = load_model(tables, best["run_id"], validate=False)
+    if not enabled(monitoring):
         return _empty_baseline(spark, model)
-    workspace = workspace or fresh_folder(spark, "registration")
     versions_target = registry_copy(spark, folder, workspace)
     reg = register_model(spark, spark.read.parquet(versions_target), best["run_id"], name,
                          model_path=best["model_path"], versions_target=versions_target).first()
-    model = load_model(ModelTables.from_folder(spark, folder), best["run_id"], validate=False)
-    target = f"{workspace}/baseline"
-    return baseline_append(model, _test_rows(_specimens(spark, folder)), reg["version"], target, monitoring)
+    return baseline_append(model, _test_rows(_specimens(spark, folder)), reg["version"], f"{workspace}/baseline", monitoring)
+
+
+def score_version(spark: SparkSession, folder: str, workspace: str, version: int, name: str = MODEL_NAME) -> DataFrame:
+    """Class probabilities and the predicted class of every specimen under a version of the workspace's registry."""
+    row = spark.read.parquet(registry_copy(spark, folder, workspace)).filter((F.col("name") == name) & (F.col("version") == version)).first()
+    if row is None:
+        raise ValueError(f"model {name} has no version {version}")
+    model = load_model(ModelTables.from_folder(spark, folder).with_trained(spark, workspace), row["run_id"], validate=False)
+    return score(model, _specimens(spark, folder), [KEY])
 
 
 # -- intake ------------------------------------------------------------------------

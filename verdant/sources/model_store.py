@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from verdant.functions.trees import Node, validate_tree
 from verdant.operators.prepare import Signature
-from verdant.sources.tables import is_path, read_table
+from verdant.sources.tables import is_path, read_table, target_exists
 
 NODE_COLUMNS = ["round", "class_code", "node_id", "feature", "threshold", "missing_left", "leaf_value", "gain", "cover"]
 
@@ -75,6 +75,14 @@ class ModelTables:
             read_table(spark, folder, "model_info"),
         )
 
+    def with_trained(self, spark: SparkSession, workspace: str) -> "ModelTables":
+        """These tables and the models that training runs have added to a workspace."""
+        own = f"{workspace.rstrip('/')}/model_tables"
+        if not target_exists(spark, f"{own}/model_info.parquet"):
+            return self
+        new = ModelTables.from_folder(spark, own)
+        return ModelTables(*(getattr(self, t).unionByName(getattr(new, t)) for t in ("nodes", "coefficients", "levels", "info")))
+
     @staticmethod
     def from_saved(spark: SparkSession, path: str) -> "ModelTables":
         """Tables written by ``model_save`` under one folder."""
