@@ -84,7 +84,7 @@ def test_filters_on_odd_rows(spark):
     good = {(r.doc_id, r.text) for r in repetition.keep_good(docs).collect()}
     assert good == {(i, t) for i, t in rows if i not in (4, 5, 6)}
     once = simhash.drop_near_duplicates(docs)
-    assert once.columns == docs.columns
+    assert once.columns == docs.columns and {r._id for r in once.collect()} == {"clash"}
     assert sorted((r.doc_id or -1 for r in once.collect())) == [-1, -1, 1, 4, 6, 7, 8]
     clean = {r.doc_id: r for r in decontaminate.remove_benchmark(docs, benchmark).filter("doc_id > 2").collect()}
     assert clean[7].text == prose(2) + " " + "\n" + prose(3) and clean[7].n_chars == len(clean[7].text) and clean[8].text == rows[-1][1]

@@ -182,8 +182,10 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id:
     Rows that repeat an id are told apart by a hash of the text; of equal ones, one stays.
     Ids that are null come last.
     """
-    keys = {"_none": F.col(id).isNull(), "_id": F.coalesce(F.col(id), F.lit(0)), "_text": F.xxhash64(text)}
+    keys = {"_none": F.col(id).isNull(), "_id": F.coalesce(F.col(id), F.lit(0).cast(docs.schema[id].dataType)), "_text": F.xxhash64(text)}
     keyed = docs.select(*[value.alias(name) for name, value in keys.items()], F.col(text).alias("_body"))
     prints = settle(fingerprints(keyed, shingle, "_none", "_body", ("_id", "_text")))
     kept = _grouped(prints.select("fingerprint", F.struct(*keys).alias("own")), "own", radius).select("least.*").distinct()
-    return docs.withColumns(keys).join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select(*docs.columns)
+    # The rows travel as one struct, so that no column of theirs can clash with the keys.
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row"), *[value.alias(name) for name, value in keys.items()])
+    return rows.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select("_row.*")
