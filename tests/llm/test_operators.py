@@ -104,6 +104,11 @@ def test_benchmarks_in_blocks_find_the_same(spark, data_dir, monkeypatch):
     assert sorted(map(repr, decontaminate.benchmark_overlap(docs, benchmark).collect())) == whole
 
 
+def test_copies_of_a_benchmark_item_are_collected_once(spark):
+    items = spark.createDataFrame([(1, prose(60))] * 500 + [(2, prose(61))], "item_id long, text string")
+    assert sorted(name for names, _ in decontaminate.benchmark_blocks(items, "item_id", "text") for name in names) == ["1", "2"]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     packed = corpus_pipeline.run(spark, folder)

@@ -132,11 +132,12 @@ class Benchmark:
 
 
 def benchmark_blocks(benchmark: DataFrame, id: str, text: str) -> Iterator[tuple[list[str], list[str | None]]]:
-    """The benchmark's ids and texts in blocks of about BLOCK_BYTES, one at a time."""
-    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    """The benchmark's different items, ids and texts, in blocks of about BLOCK_BYTES, one at a time."""
+    items = settle(benchmark.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text")).distinct())
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     for block in range(blocks):
-        rows = benchmark.filter(F.pmod(F.xxhash64(id, text), F.lit(blocks)) == block).select(F.col(id).cast("string"), text).collect()
+        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         yield [r[0] or "" for r in rows], [r[1] for r in rows]
 
 
