@@ -155,7 +155,8 @@ def baseline_append(model: StoredModel, test: DataFrame, version: int, target: s
     return rows
 
 
-def _empty_baseline(spark, model: StoredModel) -> DataFrame:
+def empty_baseline(spark, model: StoredModel) -> DataFrame:
+    """No rows, with the columns that ``score_for_baseline`` gives for this model."""
     names = [str(v) for v in model.levels]
     ddl = f"{KEY} bigint, " + ", ".join(f"`{n}` double" for n in names) + ", prediction string, label string, model_version int"
     return spark.createDataFrame([], ddl)
@@ -170,7 +171,7 @@ def baseline_table(spark: SparkSession, folder: str, run_id: str | None = None,
     model = _model(spark, folder, BOOSTED, run_id)
     target = target or f"{fresh_folder(spark, 'baseline')}/baseline"
     rows = baseline_append(model, _test_rows(_specimens(spark, folder)), version, target, monitoring)
-    return _empty_baseline(spark, model) if rows is None else rows
+    return empty_baseline(spark, model) if rows is None else rows
 
 
 def logit_baseline_append(spark: SparkSession, folder: str, run_id: str | None = None, version: int | None = None,
@@ -182,7 +183,7 @@ def logit_baseline_append(spark: SparkSession, folder: str, run_id: str | None =
     model = _model(spark, folder, LOGIT, run_id)
     target = target or f"{fresh_folder(spark, 'baseline')}/baseline"
     rows = baseline_append(model, _test_rows(_specimens(spark, folder)), version, target, monitoring)
-    return _empty_baseline(spark, model) if rows is None else rows
+    return empty_baseline(spark, model) if rows is None else rows
 
 
 def best_model_registration(spark: SparkSession, folder: str, experiment: str = EXPERIMENT, name: str = MODEL_NAME,
@@ -210,7 +211,7 @@ def best_model_registration(spark: SparkSession, folder: str, experiment: str =
                                          "maritima double, prediction string, label string, model_version int")
     model = load_model(tables, best["run_id"], validate=False)
     if not enabled(monitoring):
-        return _empty_baseline(spark, model)
+        return empty_baseline(spark, model)
     versions_target = registry_copy(spark, folder, workspace)
     reg = register_model(spark, spark.read.parquet(versions_target), best["run_id"], name,
                          model_path=best["model_path"], versions_target=versions_target).first()

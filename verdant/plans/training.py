@@ -16,7 +16,7 @@ from verdant.functions.trees import Node
 from verdant.operators import prepare, split
 from verdant.operators.bins import feature_thresholds
 from verdant.operators.boost import BoostModel, BoostParams, boost_fit, boost_rows
-from verdant.operators.logit import fit_logit
+from verdant.operators.logit import LogitFit, fit_logit
 from verdant.operators.runs import register_model, run_rows
 from verdant.operators.scoring import score
 from verdant.plans.registry import EXPERIMENT, MODEL_NAME, registry_copy
@@ -55,6 +55,7 @@ class Prepared:
     levels: list
     rows: DataFrame
     thresholds: dict
+    cut: split.SplitCut
 
 
 def prepare_fit(df: DataFrame, max_bins: int | None = None) -> Prepared:
@@ -65,7 +66,7 @@ def prepare_fit(df: DataFrame, max_bins: int | None = None) -> Prepared:
     """
     levels, cut, rows = split_frames(df)
     thresholds = feature_thresholds(rows.filter(~F.col("_test")), MEASUREMENTS, max_bins)
-    return Prepared(levels, rows, thresholds)
+    return Prepared(levels, rows, thresholds, cut)
 
 
 def boosted_model(df: DataFrame | Prepared, params: BoostParams, patience: int | None = None, on_round=None,
@@ -102,13 +103,13 @@ def boost_early_stop_job(spark: SparkSession, folder: str, max_rounds: int = 100
     return early_stop_history(spark, model)
 
 
-def _kept(model: BoostModel) -> BoostModel:
+def kept_rounds(model: BoostModel) -> BoostModel:
+    """The model up to its best round."""
     return model.truncated((model.best_round or 0) + 1)
 
 
-def _test_accuracy(spark: SparkSession, prep: Prepared, model: BoostModel) -> float | None:
-    """100 x share of labelled test rows whose most probable class is the label."""
-    stored = as_stored(model, "trial")
+def held_out_accuracy(prep: Prepared, stored: StoredModel) -> float | None:
+    """100 x share of labelled test rows whose most probable class is the label; a row without a prediction is wrong."""
     scored = score(stored, prep.rows.filter(F.col("_test")), [KEY, LABEL])
     r = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col(LABEL)).alias("c")).first()
     return None if not r["n"] else 100.0 * r["c"] / r["n"]
@@ -141,11 +142,11 @@ def boost_sweep(spark: SparkSession, df: DataFrame, trials=SWEEP_TRIALS, max_rou
     for eta, depth, gamma in trials:
         params = BoostParams(eta=eta, max_depth=depth, gamma=gamma, subsample=subsample, rounds=max_rounds, seed=SEED)
         model = boosted_model(prep, params, patience=patience)
-        kept = _kept(model)
+        kept = kept_rounds(model)
         best = model.best_round if model.best_round is not None else 0
         loss = next((te for r, tr, te in model.history if r == best), None)
         out.append({"eta": eta, "max_depth": depth, "gamma": gamma, "best_round": best, "test_log_loss": loss,
-                    "accuracy": _test_accuracy(spark, prep, kept), "model": kept})
+                    "accuracy": held_out_accuracy(prep, as_stored(kept, "trial")), "model": kept})
     order = sorted(range(len(out)), key=lambda i: (-(out[i]["accuracy"] or -1.0), i))
     for rank, i in enumerate(order, 1):
         out[i]["rank"] = rank
@@ -176,13 +177,13 @@ def boosted_training_run(spark: SparkSession, folder: str, experiment: str = EXP
         start = _load_state(spark, state, params)
         model = boosted_model(prep, params, patience=10, on_round=lambda m, r, s=state: _save_state(spark, m, r, s),
                               start=start)
-        kept = _kept(model)
+        kept = kept_rounds(model)
         run_id = uuid.uuid4().hex
         stored = as_stored(kept, run_id)
         path = f"{workspace}/models/{run_id}"
         model_save(spark, stored, path)
         append_model(spark, stored, f"{workspace}/model_tables")
-        acc = _test_accuracy(spark, prep, kept)
+        acc = held_out_accuracy(prep, stored)
         results.append((eta, depth, gamma, run_id, model.best_round or 0, acc, path))
     best = min(results, key=lambda r: (-(r[5] if r[5] is not None else -1.0), r[3]))
     runs = run_rows(spark, [
@@ -243,6 +244,13 @@ def _coef_frame(spark: SparkSession, fit, extra: dict | None = None) -> DataFram
     return spark.createDataFrame(rows, "class_code int, term string, estimate double")
 
 
+def logit_as_stored(fit: LogitFit, levels: list, run_id: str, name: str, params: dict) -> StoredModel:
+    """A logit fitted on the measurements as a stored model with its signature."""
+    sig = prepare.Signature(tuple((f, "double") for f in MEASUREMENTS), tuple((str(v), "double") for v in levels))
+    return StoredModel(run_id=run_id, kind=LOGIT, model_name=name, created_at=_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), signature=sig,
+                       levels=list(levels), level_codes=list(range(1, len(levels) + 1)), params=params, coefficients=dict(fit.coefficients))
+
+
 def logit_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the unweighted multinomial logit fitted on the training split."""
     levels, train = logit_fit_rows(_specimens(spark, folder))
@@ -264,12 +272,7 @@ def logit_training_run(spark: SparkSession, folder: str, experiment: str = EXPER
     fit = fit_logit(train, LABEL, MEASUREMENTS, levels, base=1)
     workspace = workspace or fresh_folder(spark, "logit-training")
     run_id = uuid.uuid4().hex
-    sig = prepare.Signature(tuple((f, "double") for f in MEASUREMENTS), tuple((str(v), "double") for v in levels))
-    stored = StoredModel(run_id=run_id, kind=LOGIT, model_name=name,
-                         created_at=_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), signature=sig,
-                         levels=list(levels), level_codes=list(range(1, len(levels) + 1)),
-                         params={"sample_weighting": "none", "baseline_class": str(levels[-1])},
-                         coefficients=dict(fit.coefficients))
+    stored = logit_as_stored(fit, levels, run_id, name, {"sample_weighting": "none", "baseline_class": str(levels[-1])})
     path = f"{workspace}/models/{run_id}"
     model_save(spark, stored, path)
     append_model(spark, stored, f"{workspace}/model_tables")
@@ -323,4 +326,4 @@ def own_table_training_run(spark: SparkSession, folder: str) -> DataFrame:
 def boost_fit_deep(spark: SparkSession, folder: str, max_rounds: int = 10000, patience: int = 10) -> DataFrame:
     """Trees up to depth 10, fitted until the test loss stops improving and kept up to the best round."""
     params = BoostParams(eta=0.3, max_depth=10, gamma=3.0, subsample=0.75, rounds=max_rounds, seed=SEED)
-    return nodes_frame(spark, _kept(boosted_model(_specimens(spark, folder), params, patience=patience)))
+    return nodes_frame(spark, kept_rounds(boosted_model(_specimens(spark, folder), params, patience=patience)))
