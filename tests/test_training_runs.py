@@ -37,3 +37,9 @@ def test_sweep_ranks_by_accuracy_then_trial_order(spark, data_dir):
     assert res[0]["accuracy"] == res[2]["accuracy"] and res[0]["rank"] < res[2]["rank"]
     for r in res:
         assert 0 <= r["best_round"] <= 2 and r["test_log_loss"] is not None
+
+
+def test_deep_trees_do_not_depend_on_later_rounds(spark, data_dir):
+    two, three = ({tuple(r) for r in training.boost_fit_deep(spark, f"{data_dir}/sf0.001", max_rounds=n).collect()} for n in (2, 3))
+    assert {r[0] for r in two} == {0, 1} and two == {r for r in three if r[0] < 2}
+    assert max(r[2] for r in three) <= 2047
