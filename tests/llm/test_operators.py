@@ -7,7 +7,7 @@ import numpy as np
 import corpus_pipeline
 from verdant.llm import components, decontaminate, licenses, packing, repetition, secret_scan, sharding, simhash
 from verdant.llm.queries import TOKENIZER
-from verdant.llm.tokens import TokenizerFile
+from verdant.llm.tokens import TokenizerFile, encoder
 from verdant.sources.tables import read_table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, _id string"
@@ -115,3 +115,13 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     docs = read_table(spark, folder, "documents")
     assert packed.select("doc_id").distinct().count() >= 0.7 * docs.count()
     assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 2048").isEmpty()
+    assert packed.filter("size(ids) != length").isEmpty()
+
+
+def test_packed_pieces_hold_the_tokens_of_their_texts(spark):
+    file = TokenizerFile.read(TOKENIZER)
+    texts = {1: prose(1, 90), 2: "", 3: None, 4: prose(2, 5)}
+    packed = packing.pack(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), file, capacity=64).collect()
+    for id, text in texts.items():
+        pieces = sorted((r.piece, r.ids) for r in packed if r.doc_id == id)
+        assert [i for _, ids in pieces for i in ids] == [*encoder(file).plain.encode(text or "", add_special_tokens=False).ids, 0]

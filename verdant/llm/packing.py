@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import zlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from verdant.llm.durable import number_within
 from verdant.llm.text import map_texts
 from verdant.llm.tokens import TokenizerFile, encoder
-from verdant.session import settle
+from verdant.session import ensure_checkpoint_dir, settle
 
 
 def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int, id: str, text: str) -> DataFrame:
@@ -20,19 +21,20 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_i
 
     def kernel(part: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = encoder(tokenizer).encode(part.column(1))
-        rows: list[list[int]] = [[], [], [], [], []]
-        for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-            own = np.append(ids[a:b], end_id).astype("<u4")
-            first = (len(own) - 1) % capacity + 1
-            for piece, stop in enumerate(range(first, len(own) + 1, capacity)):
+        rows: list[list[int]] = [[], [], [], []]
+        for row, n in enumerate((np.diff(bounds) + 1).tolist()):
+            first = (n - 1) % capacity + 1
+            for piece, stop in enumerate(range(first, n + 1, capacity)):
                 start = max(0, stop - capacity) if piece else 0
-                for column, value in zip(rows, (row, piece, start, stop - start, zlib.crc32(own[start:stop])), strict=True):
+                for column, value in zip(rows, (row, piece, start, stop - start), strict=True):
                     column.append(value)
+        ended = pa.array(np.insert(ids, bounds[1:], end_id).astype(np.int32))
+        cuts = pa.array(np.cumsum([0, *rows[3]]), pa.int32())
         return pa.RecordBatch.from_arrays(
-            [part.column(0).take(pa.array(rows[0], pa.int64())), pa.array(rows[1], pa.int32()), *(pa.array(c, pa.int64()) for c in rows[2:])],
-            names=[id, "piece", "start", "length", "ids_crc32"])
+            [part.column(0).take(pa.array(rows[0], pa.int64())), pa.array(rows[1], pa.int32()), *(pa.array(c, pa.int64()) for c in rows[2:]), pa.ListArray.from_arrays(cuts, ended)],
+            names=[id, "piece", "start", "length", "ids"])
 
-    return map_texts(docs, [id, text], kernel, f"`{id}` {docs.schema[id].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
+    return map_texts(docs, [id, text], kernel, f"`{id}` {docs.schema[id].dataType.simpleString()}, piece int, start long, length long, ids array<int>")
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> Iterator[tuple[int, list[int]]]:
@@ -90,30 +92,33 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = 2048, end_id
     """Pack all documents, each followed by ``end_id``, into sequences of at most ``capacity`` tokens.
 
     Only documents longer than a sequence are cut. One row for each piece: id, piece
-    (from 0), start (tokens of its document before it), length, ids_crc32 (of its ids as
-    little-endian 32-bit numbers), sequence_id, and offset in the sequence.
+    (from 0), start (tokens of its document before it), length, ids (its tokens),
+    sequence_id, and offset in the sequence. A sequence is the ids of its pieces by offset.
 
     A null or empty text is a piece of one token, the end id. Repeated rows are packed as
     often as they occur. An empty table gives no rows. Other columns are not read.
 
     Which lengths share a sequence is planned from the number of pieces of each length,
     at most ``capacity`` numbers. Pieces of one length are alike, so each finds its
-    place from its number within its length.
+    place from its number within its length. The tokens are stored once, in the checkpoint
+    folder, and take no part in the numbering.
     """
-    pieces = settle(token_pieces(docs, tokenizer, capacity, end_id, id, text))
+    spark, store = docs.sparkSession, f"{ensure_checkpoint_dir(docs.sparkSession)}/pieces-{uuid.uuid4().hex}"
+    token_pieces(docs, tokenizer, capacity, end_id, id, text).withColumn("_piece", F.monotonically_increasing_id()).write.parquet(store)
+    pieces = spark.read.parquet(store)
+    lengths = settle(pieces.select("_piece", "length"))
     counts = np.zeros(capacity + 1, np.int64)
-    for row in pieces.groupBy("length").count().collect():
+    for row in lengths.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
     plan = plan_places(counts, capacity)
     keys = (plan[:, 0] << 44) + plan[:, 1]
-    names = [*pieces.columns, "sequence_id", "offset"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, number = (batch.column(name).to_numpy() for name in ("length", "_number"))
             _, first, sequence, offset, times = plan[np.searchsorted(keys, (length << 44) + number, "right") - 1].T
             copy, nth = np.divmod(number - first, times)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence + copy), pa.array(offset + nth * length)], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("_piece"), pa.array(sequence + copy), pa.array(offset + nth * length)], names=["_piece", "sequence_id", "offset"])
 
-    schema = f"`{id}` {pieces.schema[id].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return number_within(pieces, "length", "_number").mapInArrow(place, schema)
+    places = number_within(lengths, "length", "_number").mapInArrow(place, "_piece long, sequence_id long, offset long")
+    return pieces.join(places, "_piece").drop("_piece")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from verdant.llm import decontaminate, licenses, packing, repetition, secret_scan, sharding, simhash, token_counts, warc
 from verdant.llm.tokens import TokenizerFile
@@ -21,6 +24,13 @@ def _span_text(spans: F.Column) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
 
+@F.arrow_udf(LongType())
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC32 of each row's ids as little-endian 32-bit numbers."""
+    values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: how many of each pattern, and where all of them are."""
     found = secret_scan.secret_spans(read_table(spark, folder, "documents"))
@@ -49,8 +59,9 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens."""
-    return packing.pack(read_table(spark, folder, "documents"), TokenizerFile.read(TOKENIZER))
+    """Pack all documents into sequences of 2048 tokens, and show each piece's place and the CRC32 of its tokens."""
+    return (packing.pack(read_table(spark, folder, "documents"), TokenizerFile.read(TOKENIZER))
+            .select("doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
