@@ -53,6 +53,13 @@ def test_named_secrets_follow_constants():
     assert secret_scan.find_secrets(secret_scan.without_secrets(text, found, "[REDACTED]"), 0.5) == []
 
 
+def test_secrets_are_redacted_up_to_their_end():
+    # Made-up credentials.
+    for text, clean in [('password = "Tr0ub4dor&3xyz";', 'password = "[REDACTED]";'), ("token: 'abcdef gh!jk'", "token: '[REDACTED]'"),
+                        ("secret=Zk39slwo$PQ77x end", "secret=[REDACTED] end"), ("?token=abcdef123456&page=2", "?token=[REDACTED]&page=2")]:
+        assert secret_scan.without_secrets(text, secret_scan.find_secrets(text, 0.5), "[REDACTED]") == clean
+
+
 def test_notices_are_found_by_their_words(spark):
     notice = licenses.NOTICES["bsd"].replace(",", "\n *")
     rows = [(1, prose(1, 150) + " " + notice + " " + prose(2, 150)), (2, prose(3, 300)), (3, None), (4, " ".join(notice.split()[:12]))]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,8 +17,8 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name, operator, then a quoted literal or a bare value up to white space or punctuation
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[^\S\n]*+(?::=|=>|[:=](?!=))[^\S\n]*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]<>]++))""")
+# name, operator, then a quoted literal or a bare value up to white space, punctuation or the next parameter of a web address
+PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[^\S\n]*+(?::=|=>|[:=](?!=))[^\S\n]*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|((?:(?!&[\w.-]++=)[^\s"'`,;(){}\[\]<>])++))""")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
 # How strongly a part of a name speaks of a secret; "key" does so beside one of the qualifiers.
@@ -55,8 +55,11 @@ def literal_score(value: str) -> float:
     return (0.0, 0.3, 0.8, 1.0, 1.0)[classes] * (1.0 if varied else 0.5)
 
 
-def assigned_secrets(text: str, threshold: float) -> Iterator[Secret]:
-    """Literals whose name, or the name of a later constant that takes their value, speaks of a secret."""
+def assigned_secrets(text: str, threshold: float, known: Set[int] = frozenset()) -> Iterator[Secret]:
+    """Literals whose name, or the name of a later constant that takes their value, speaks of a secret.
+
+    Where a value starts at one of the places in ``known``, its name alone decides.
+    """
     constants: dict[str, tuple[int, int, int, int]] = {}
     for match in PAIR.finditer(text):
         name = match[1]
@@ -67,22 +70,22 @@ def assigned_secrets(text: str, threshold: float) -> Iterator[Secret]:
         constants[name] = literal
         start, end, value, value_end = literal
         score = name_score(name)
-        score = score and score * literal_score(text[value:value_end])
+        score = score and score * (1.0 if value in known else literal_score(text[value:value_end]))
         if score >= threshold:
             yield Secret(start, "named", end, value, value_end, score)
 
 
 def find_secrets(text: str | None, threshold: float) -> list[Secret]:
-    """All secrets of a text, by start and kind. A literal that touches a pattern's match is reported once, as that match."""
+    """All secrets of a text, by start and kind. A literal inside a pattern's match is reported once, as that match; a longer one as well."""
     if not text:
         return []
     found = [Secret(m.start(), "access", m.end(), m.start(), m.end(), 1.0) for m in ACCESS.finditer(text)]
     found += [Secret(m.start(), "hex", m.end(), m.start(), m.end(), 1.0) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         found += [Secret(m.start(), "assign", m.end(), m.start(1), m.end(1), 1.0) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
-        taken = sorted((s.start, s.end) for s in found)
-        for own in sorted(set(assigned_secrets(text, threshold))):
-            if not any(a < own.end and own.start < b for a, b in taken):
+        taken = sorted((s.value, s.value_end) for s in found)
+        for own in sorted(set(assigned_secrets(text, threshold, {s.value for s in found}))):
+            if not any(a <= own.value and own.value_end <= b for a, b in taken):
                 found.append(own)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
