@@ -60,6 +60,16 @@ def test_secrets_are_redacted_up_to_their_end():
         assert secret_scan.without_secrets(text, secret_scan.find_secrets(text, 0.5), "[REDACTED]") == clean
 
 
+def test_secrets_in_typed_declarations():
+    # Made-up credentials.
+    value = "Zk39-slwoPQ77x"
+    for declared in ("API_TOKEN: str = ", "pwd: Optional[str] = ", "const password: string = ", "let pwd: string | null = ", "let token: &str = ", "const PWD: &'static str = ",
+                     "apiKey string = ", "var apiKey string = ", "val pwd: String? = ", "char pwd[] = ", "String pwd = ", "pwd := ", "pwd: "):
+        text = f'{declared}"{value}"'
+        assert value in [text[s.value : s.value_end] for s in secret_scan.find_secrets(text, 0.5)], declared
+    assert [s.kind for s in secret_scan.find_secrets("pwd: Zk39slwoPQ77x = ok", 0.5)] == ["named"]
+
+
 def test_notices_are_found_by_their_words(spark):
     notice = licenses.NOTICES["bsd"].replace(",", "\n *")
     rows = [(1, prose(1, 150) + " " + notice + " " + prose(2, 150)), (2, prose(3, 300)), (3, None), (4, " ".join(notice.split()[:12]))]

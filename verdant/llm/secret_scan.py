@@ -17,8 +17,11 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name, operator, then a quoted literal or a bare value up to white space, punctuation or the next parameter of a web address
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[^\S\n]*+(?::=|=>|[:=](?!=))[^\S\n]*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|((?:(?!&[\w.-]++=)[^\s"'`,;(){}\[\]<>])++))""")
+# A declared type between a name and "=": after a colon, or as Go and C write it. Type names have no digits, unlike most secrets.
+TYPE = r"""(?:[?!]?[^\S\n]*+:[^\S\n]*+[&*]?(?:'[a-z_]++[^\S\n]++)?(?:mut[^\S\n]++)?TERM(?:[^\S\n]*+\|[^\S\n]*+TERM)*+|[^\S\n]++(?:\*?string|\[\](?:byte|rune))|\[\d*+\])[^\S\n]*+(?==(?![=>]))"""
+TYPE = TYPE.replace("TERM", r"""[A-Za-z_]++(?:(?:\.|::)[A-Za-z_]++)*+(?:[\[<][^\n=:"]{0,80}[\]>]|\[\])?[?!]?""")
+# name, type, operator, then a quoted literal or a bare value up to white space, punctuation or the next parameter of a web address
+PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)(?:""" + TYPE + r"""|["'\]]{0,2}[^\S\n]*+)(?::=|=>|[:=](?!=))[^\S\n]*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|((?:(?!&[\w.-]++=)[^\s"'`,;(){}\[\]<>])++))""")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
 # How strongly a part of a name speaks of a secret; "key" does so beside one of the qualifiers.
