@@ -70,6 +70,18 @@ def test_secrets_in_typed_declarations():
     assert [s.kind for s in secret_scan.find_secrets("pwd: Zk39slwoPQ77x = ok", 0.5)] == ["named"]
 
 
+def test_ordinary_secrets_are_found_under_every_telling_name():
+    own = random.Random(3)  # the credentials are made up
+    for name in [*secret_scan.SENSITIVE, *(f"{q}_key" for q in secret_scan.QUALIFIERS)]:
+        for _ in range(20):
+            value = "".join(own.sample("abcdefghijkm", 7)) + str(own.randrange(1000, 10_000))
+            for text in (f"DB_{name.upper()}={value}", f'{name} = "{value}"', f"my_{name}: '{value}'"):
+                assert value in [text[s.value : s.value_end] for s in secret_scan.find_secrets(text, 0.5)], text
+    assert secret_scan.find_secrets('pwd = "correcthorsebattery"', 0.5)
+    for text in ("pwd = directory", "auth = requests.auth", "signature = own_signature", 'pass = "changeme123"', 'title = "hunter2024x"'):
+        assert not secret_scan.find_secrets(text, 0.5), text
+
+
 def test_notices_are_found_by_their_words(spark):
     notice = licenses.NOTICES["bsd"].replace(",", "\n *")
     rows = [(1, prose(1, 150) + " " + notice + " " + prose(2, 150)), (2, prose(3, 300)), (3, None), (4, " ".join(notice.split()[:12]))]

@@ -26,7 +26,7 @@ NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
 # How strongly a part of a name speaks of a secret; "key" does so beside one of the qualifiers.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 0.6, "secret": 1.0, "token": 0.9, "credential": 0.9,
-             "credentials": 0.9, "apikey": 1.0, "auth": 0.6, "bearer": 0.8, "signature": 0.5}
+             "credentials": 0.9, "apikey": 1.0, "auth": 0.6, "bearer": 0.8, "signature": 0.6}
 QUALIFIERS = {"api", "access", "private", "secret", "encryption", "signing", "master", "account", "service"}
 PLACEHOLDER = re.compile(r"(?i)(?:change|replace|your|example|sample|dummy|placeholder|none|null|true|false|undefined|redacted|todo)|[x*.\-_]+$|[$<%\[{]")
 
@@ -49,13 +49,18 @@ def name_score(name: str) -> float:
     return max([key, *(SENSITIVE.get(p, 0.0) for p in parts)])
 
 
-def literal_score(value: str) -> float:
-    """0 to 1: how much a literal looks like a credential and not like a word or a placeholder."""
+def literal_score(value: str, quoted: bool = True) -> float:
+    """0 to 1: how much a literal looks like a credential and not like a word or a placeholder.
+
+    With two classes of characters it passes for every name in SENSITIVE, with one only for
+    the surest names. A bare value without digits may be a word or another variable, and counts less.
+    """
     if len(value) < 8 or any(c.isspace() for c in value) or PLACEHOLDER.match(value):
         return 0.0
     classes = sum(any(test(c) for c in value) for test in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
     varied = len(set(value)) >= min(8, len(value) * 0.5)
-    return (0.0, 0.3, 0.8, 1.0, 1.0)[classes] * (1.0 if varied else 0.5)
+    sure = quoted or any(c.isdigit() for c in value)
+    return ((0.0, 0.6, 0.9, 1.0, 1.0) if sure else (0.0, 0.3, 0.8, 1.0, 1.0))[classes] * (1.0 if varied else 0.5)
 
 
 def assigned_secrets(text: str, threshold: float, known: Set[int] = frozenset()) -> Iterator[Secret]:
@@ -63,17 +68,17 @@ def assigned_secrets(text: str, threshold: float, known: Set[int] = frozenset())
 
     Where a value starts at one of the places in ``known``, its name alone decides.
     """
-    constants: dict[str, tuple[int, int, int, int]] = {}
+    constants: dict[str, tuple[int, int, int, int, bool]] = {}
     for match in PAIR.finditer(text):
         name = match[1]
         group = next(g for g in (2, 3, 4) if match[g] is not None)
-        literal = (match.start(), match.end(), match.start(group), match.end(group))
+        literal = (match.start(), match.end(), match.start(group), match.end(group), group != 4)
         if group == 4:
             literal = constants.get(match[4], literal)
         constants[name] = literal
-        start, end, value, value_end = literal
+        start, end, value, value_end, quoted = literal
         score = name_score(name)
-        score = score and score * (1.0 if value in known else literal_score(text[value:value_end]))
+        score = score and score * (1.0 if value in known else literal_score(text[value:value_end], quoted))
         if score >= threshold:
             yield Secret(start, "named", end, value, value_end, score)
 
