@@ -90,6 +90,19 @@ def test_notices_are_found_by_their_words(spark):
     assert all(not found[i].notice_labels and found[i].score == 0 for i in (2, 3, 4))
 
 
+def test_later_paragraphs_and_whole_licenses_are_found(spark):
+    paragraphs = {"mit": "THE SOFTWARE IS PROVIDED", "bsd": "THIS SOFTWARE IS PROVIDED BY", "zlib": "Permission is granted", "unlicense": "In jurisdictions", "apache": "   7. Disclaimer"}
+    rows = []
+    for label, start in paragraphs.items():
+        own = licenses.NOTICES[label]
+        later = own[own.index(start) :].split("\n\n")[0]
+        rows += [(label, f"{prose(1, 130)} {later} {prose(2, 150)}"), (label, own)]
+    found = licenses.license_labels(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 10 and all(r.notice_labels == [r.doc_id] for r in found), [(r.doc_id, r.notice_labels) for r in found]
+    long = " ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(450))
+    assert licenses.license_labels(spark.createDataFrame([(1, f"{prose(3, 350)} {long}")], "doc_id long, text string"), notices={"own": long}).first().notice_labels == ["own"]
+
+
 def test_new_shards_only_take_slots_from_fuller_ones(spark, tmp_path):
     own = random.Random(5)
     sizes = {slot: own.randrange(1, 1000) for slot in range(400)}

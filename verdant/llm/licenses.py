@@ -1,8 +1,10 @@
-"""Licence notices in texts: set phrases, and blocks of text that contain most words of a notice."""
+"""Licences in texts: set phrases, and blocks of text that contain most words of a notice or of a paragraph of a licence."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ from verdant.llm.text import LETTER_WORD, Words, byte_slices, find_words, flat_b
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Opening or telling sentences of common licence notices.
+# Opening or telling sentences of common licence notices, each followed by the whole licences in license_texts.
 NOTICES = {
     "apache": "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -25,16 +27,44 @@ NOTICES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
 }
-HALF_BLOCK = 100
+for _file in sorted(files("verdant.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+    _label = _file.name.removesuffix(".txt").split("-")[0]
+    NOTICES[_label] = f"{NOTICES.get(_label, '')}\n\n{_file.read_text('utf-8')}".strip()
+HALF_BLOCK = 100  # words; longer templates take this times a power of two
+LEAST_WORDS = 15  # different words that a paragraph needs to tell a licence
 
 
 def words_of(column: pa.Array) -> Words:
     return find_words(*flat_bytes(column), LETTER_WORD, lower=True)
 
 
-def block_starts(bounds: np.ndarray) -> np.ndarray:
-    """Where half blocks of HALF_BLOCK words begin; a text's last one may be shorter."""
-    return np.concatenate([np.arange(a, b, HALF_BLOCK) for a, b in zip(bounds[:-1], bounds[1:], strict=True)] or [np.zeros(0, np.int64)]).astype(np.int64)
+def block_starts(bounds: np.ndarray, half: int) -> np.ndarray:
+    """Where half blocks of ``half`` words begin; a text's last one may be shorter."""
+    return np.concatenate([np.arange(a, b, half) for a, b in zip(bounds[:-1], bounds[1:], strict=True)] or [np.zeros(0, np.int64)]).astype(np.int64)
+
+
+class Template(NamedTuple):
+    """A paragraph's words in order, the different ones, and the half block that holds all of it."""
+
+    label: str
+    text: list[bytes]
+    words: set[bytes]
+    half: int
+
+
+def templates_of(notices: dict[str, str]) -> list[Template]:
+    """The paragraphs of all notices. Headings and other short ones tell no licence, unless they open a notice."""
+    found = []
+    for label, own in notices.items():
+        for place, paragraph in enumerate(re.split(r"\n\s*\n", own)):
+            words = words_of(pa.array([paragraph]))
+            half = HALF_BLOCK
+            while half < len(words.codes):
+                half *= 2
+            if len(words.distinct) >= LEAST_WORDS or not place and len(words.distinct):
+                own_text = words.distinct.take(pa.array(words.codes)).to_pylist()
+                found.append(Template(label, own_text, set(own_text), half))
+    return found
 
 
 def notice_word_counts(docs: DataFrame, vocabulary: list[bytes], text: str) -> dict[bytes, int]:
@@ -55,60 +85,82 @@ def notice_word_counts(docs: DataFrame, vocabulary: list[bytes], text: str) -> d
 
 
 class Notices(NamedTuple):
-    """Notices as sets of word ranks, rare words first, with the ranks that a matching block must meet."""
+    """Templates of one half block as columns over word ranks, rare words first, with the number of words that a matching block must hold."""
 
+    half: int
     labels: list[str]
-    sets: list[np.ndarray]
-    needed: list[int]
+    member: np.ndarray  # rank x template: whether the template has the word
+    sizes: np.ndarray
+    needed: np.ndarray
+    pairs: list[np.ndarray]  # neighbouring words of each template, as numbers made of two ranks
+    pairs_needed: list[float]
     vocabulary: pa.Array
-    prefix: np.ndarray  # whether a rank is in the prefix of some notice
+    prefix: np.ndarray  # whether a rank is in the prefix of some template
 
 
-def ranked_notices(templates: dict[str, set[bytes]], counts: dict[bytes, int], threshold: float) -> Notices:
-    order = sorted(counts, key=lambda w: (counts[w], w))
-    rank = {w: i for i, w in enumerate(order)}
-    sets = [np.array(sorted(rank[w] for w in words), np.int64) for words in templates.values()]
-    needed = [int(np.ceil(threshold * len(s) - 1e-9)) for s in sets]
-    prefix = np.zeros(len(order), bool)
-    for own, least in zip(sets, needed, strict=True):
-        prefix[own[: len(own) - least + 1]] = True
-    return Notices(list(templates), sets, needed, pa.array(order, pa.large_binary()), prefix)
+def neighbours(ranks: np.ndarray) -> np.ndarray:
+    """All different pairs of neighbouring words, without those that have no rank."""
+    first, second = ranks[:-1].astype(np.int64), ranks[1:]
+    return np.unique(((first << 32) + second)[(first >= 0) & (second >= 0)])
+
+
+def ranked_notices(templates: list[Template], counts: dict[bytes, int], threshold: float) -> list[Notices]:
+    found = []
+    for half in sorted({t.half for t in templates}):
+        own = [t for t in templates if t.half == half]
+        order = sorted(set().union(*(t.words for t in own)), key=lambda w: (counts[w], w))
+        member = np.array([[w in t.words for t in own] for w in order])
+        sizes = member.sum(0)
+        needed = np.ceil(threshold * sizes - 1e-9).astype(np.int64)
+        prefix = (member & (member.cumsum(0) <= sizes - needed + 1)).any(1)
+        rank = {w: i for i, w in enumerate(order)}
+        pairs = [neighbours(np.array([rank[w] for w in t.text])) for t in own]
+        found.append(Notices(half, [t.label for t in own], member, sizes, needed, pairs, [(2 * threshold - 1) * len(p) for p in pairs], pa.array(order, pa.large_binary()), prefix))
+    return found
 
 
 def contained(words: Words, notices: Notices) -> Iterator[tuple[int, str, float]]:
-    """(text, label, share of the notice's words) for each block of two neighbouring half blocks that reaches the threshold.
+    """(text, label, share of the template's words) for each block of two neighbouring half blocks that reaches the threshold.
 
-    A block must hold a word from the notice's prefix of rare words (prefix filter), enough
-    notice words at all (length filter), and enough of them after the first shared one
-    (positional filter), before the overlap is counted.
+    A block must hold a word from a template's prefix of rare words (prefix filter) and
+    enough template words at all (length filter), before the overlaps are counted. A missing
+    word breaks two pairs of neighbours, so the block must hold that many of the pairs as
+    well. This tells a licence from another one with much the same words.
     """
     at = pc.index_in(words.distinct, notices.vocabulary).fill_null(-1).to_numpy()
     if not len(words.codes):
         return
-    ranks, starts = at[words.codes], block_starts(words.bounds)
+    ranks, starts = at[words.codes], block_starts(words.bounds, notices.half)
     owner = np.searchsorted(words.bounds, starts, "right") - 1
     telling = np.flatnonzero(ranks >= 0)
     telling = telling[notices.prefix[ranks[telling]]]
     half = np.unique(np.searchsorted(starts, telling, "right") - 1)
-    stops = np.append(starts[1:], len(ranks))
+    stops, least = np.append(starts[1:], len(ranks)), notices.needed.min()
     for first in np.unique(np.concatenate([half, half - 1])):
         if first < 0:
             continue
         joined = first + 1 < len(starts) and owner[first + 1] == owner[first]
         own = np.unique(ranks[starts[first] : stops[first + joined]])
         own = own[own >= 0]
-        for label, notice, least in zip(notices.labels, notices.sets, notices.needed, strict=True):
-            if len(own) < least:
-                continue
-            shared = np.isin(notice[: len(notice) - least + 1], own)
-            if not shared.any():
-                continue
-            place = int(shared.argmax())
-            if min(len(notice) - place, len(own) - np.searchsorted(own, notice[place])) < least:
-                continue
-            overlap = int(np.isin(notice, own, assume_unique=True).sum())
-            if overlap >= least:
-                yield int(owner[first]), label, overlap / len(notice)
+        if len(own) < least:
+            continue
+        overlap = notices.member[own].sum(0)
+        reached = np.flatnonzero(overlap >= notices.needed).tolist()
+        pairs = neighbours(ranks[starts[first] : stops[first + joined]]) if reached else None
+        for template in reached:
+            if np.isin(notices.pairs[template], pairs, assume_unique=True).sum() >= notices.pairs_needed[template] - 1e-9:
+                yield int(owner[first]), notices.labels[template], float(overlap[template] / notices.sizes[template])
+
+
+def without_shared(templates: list[Template], notices: dict[str, str], threshold: float) -> list[Template]:
+    """Leave out later paragraphs that another notice contains as well, since they tell neither."""
+    words, labels, openings, kept = words_of(pa.array(list(notices.values()), pa.string())), list(notices), set(), []
+    for own in templates:
+        alone = ranked_notices([own], dict.fromkeys(own.words, 0), threshold)[0]
+        if own.label not in openings or {labels[place] for place, _, _ in contained(words, alone)} <= {own.label}:
+            kept.append(own)
+        openings.add(own.label)
+    return kept
 
 
 def phrase_places(words: Words, phrase: str) -> np.ndarray:
@@ -128,19 +180,18 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
                    id: str = "doc_id", text: str = "text") -> DataFrame:
     """Licences that each text names or carries.
 
-    ``phrases`` (words to label) are found word for word. ``notices`` (label to text of at most 100
-    words) are found in every block of 200 neighbouring words, a new one starting each 100 words, that
-    contains at least ``threshold`` of the notice's different words. Their words are ordered
+    ``phrases`` (words to label) are found word for word. ``notices`` (label to text of any length)
+    are found by their paragraphs: in every block of 200 neighbouring words, a new one starting each
+    100 words, that contains at least ``threshold`` of a paragraph's different words, mostly in its order. Blocks are doubled
+    for paragraphs of more than 100 words until half a block holds them. The words are ordered
     by how rare they are in all texts, so that few blocks need a closer look.
 
     One row per input row: id, n_words, phrase_starts (word places from 0), phrase_labels
     and notice_labels (sorted), and score, 1 for a phrase, else the largest share of a notice, else 0.
     A null text has no words. Other columns are not read.
     """
-    templates = {label: set(words_of(pa.array([own])).distinct.to_pylist()) for label, own in notices.items()}
-    if any(len(words_of(pa.array([own])).codes) > HALF_BLOCK for own in notices.values()):
-        raise ValueError(f"a notice can have at most {HALF_BLOCK} words")
-    ranked = ranked_notices(templates, notice_word_counts(docs, sorted(set().union(*templates.values())), text), threshold)
+    templates = without_shared(templates_of(notices), notices, threshold)
+    ranked = ranked_notices(templates, notice_word_counts(docs, sorted(set().union(*(t.words for t in templates))), text), threshold)
 
     def kernel(part: pa.RecordBatch) -> pa.RecordBatch:
         words, n = words_of(part.column(1)), part.num_rows
@@ -151,7 +202,7 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
                 starts[row].append(place - int(words.bounds[row]))
                 named[row].add(label)
                 score[row] = 1.0
-        for row, label, share in contained(words, ranked):
+        for row, label, share in (match for own in ranked for match in contained(words, own)):
             noted[row].add(label)
             score[row] = max(score[row], share)
         return pa.RecordBatch.from_arrays(
