@@ -103,6 +103,15 @@ def test_later_paragraphs_and_whole_licenses_are_found(spark):
     assert licenses.license_labels(spark.createDataFrame([(1, f"{prose(3, 350)} {long}")], "doc_id long, text string"), notices={"own": long}).first().notice_labels == ["own"]
 
 
+def test_long_texts_may_repeat_a_notice(spark):
+    notice = prose(70, 101)
+    rows = [(words, f"{notice} {' '.join(f'w{i}' for i in range(words))} {notice}") for words in (2000, 9000, 20_000)]
+    rows.append((30_000, f"{prose(71, 400)} {' '.join(f'w{i}' for i in range(30_000))} {prose(71, 400)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in repetition.keep_good(docs).collect()] == [20_000]
+    assert [r.doc_id for r in repetition.quality_rules(docs).filter("kept").collect()] == [20_000]
+
+
 def test_new_shards_only_take_slots_from_fuller_ones(spark, tmp_path):
     own = random.Random(5)
     sizes = {slot: own.randrange(1, 1000) for slot in range(400)}

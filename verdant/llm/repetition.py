@@ -81,7 +81,7 @@ def _duplicate_lines(text: bytes) -> int:
 
 
 def quality_figures(column: pa.Array, min_words: int, max_repeat_percent: float, min_passage: int,
-                    max_covered: float, max_passage: int) -> list[np.ndarray]:
+                    max_covered: float, max_passage: int, max_passage_share: float) -> list[np.ndarray]:
     """The columns of ``FIGURES`` for a batch of texts."""
     data, offsets = flat_bytes(column)
     words = find_words(data, offsets, PLAIN_WORD)
@@ -96,18 +96,19 @@ def quality_figures(column: pa.Array, min_words: int, max_repeat_percent: float,
     several = sums(data == 10, offsets) > 0
     lines = np.array([_duplicate_lines(data[offsets[i] : offsets[i + 1]].tobytes()) if several[i] else 0 for i in range(len(n_words))], np.int64)
     failed = (n_words < min_words) | (100 * n_repeat > max_repeat_percent * n_words)
-    kept = ~failed & (covered <= max_covered * n_words) & (top <= max_passage)
+    kept = ~failed & (covered <= max_covered * n_words) & (top <= np.maximum(max_passage, max_passage_share * n_words))
     return [n_words, sums(characters, offsets), sums(SYMBOLS[data], offsets), lines, n_repeat, covered, top, failed, kept]
 
 
 def quality_rules(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 10, max_repeat_percent: float = 20,
-                  min_passage: int = 5, max_covered: float = 0.2, max_passage: int = 100) -> DataFrame:
+                  min_passage: int = 5, max_covered: float = 0.2, max_passage: int = 100, max_passage_share: float = 0.01) -> DataFrame:
     """Measure every text and say whether it is good enough to keep.
 
     A text fails when it has fewer than ``min_words`` words or when more than
     ``max_repeat_percent`` of its words lie in five-word windows that occur twice. Of the
     rest, it is kept when repeated passages of ``min_passage`` words or more (at least 4) cover at most
-    ``max_covered`` of its words and none is longer than ``max_passage`` words.
+    ``max_covered`` of its words and none is longer than ``max_passage`` words or, in long
+    texts, ``max_passage_share`` of all words.
 
     One row per input row: the id and the figures. A null text is an empty one, which
     fails. Repeated rows are judged alike. Other columns are not read.
@@ -115,21 +116,21 @@ def quality_rules(docs: DataFrame, id: str = "doc_id", text: str = "text", min_w
     names = [id, *(f.split()[0] for f in FIGURES.split(", "))]
 
     def kernel(part: pa.RecordBatch) -> pa.RecordBatch:
-        figures = quality_figures(part.column(1), min_words, max_repeat_percent, min_passage, max_covered, max_passage)
+        figures = quality_figures(part.column(1), min_words, max_repeat_percent, min_passage, max_covered, max_passage, max_passage_share)
         return pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, figures)], names=names)
 
     return map_texts(docs, [id, text], kernel, f"`{id}` {docs.schema[id].dataType.simpleString()}, {FIGURES}")
 
 
 def keep_good(docs: DataFrame, text: str = "text", min_words: int = 10, max_repeat_percent: float = 20,
-              min_passage: int = 5, max_covered: float = 0.2, max_passage: int = 100) -> DataFrame:
+              min_passage: int = 5, max_covered: float = 0.2, max_passage: int = 100, max_passage_share: float = 0.01) -> DataFrame:
     """Keep the rows whose text passes ``quality_rules``, with all their columns. No row is moved between tasks."""
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, at):
-                kept = quality_figures(part.column(at), min_words, max_repeat_percent, min_passage, max_covered, max_passage)[-1]
+                kept = quality_figures(part.column(at), min_words, max_repeat_percent, min_passage, max_covered, max_passage, max_passage_share)[-1]
                 yield part.filter(pa.array(kept))
 
     return docs.mapInArrow(run, docs.schema)
