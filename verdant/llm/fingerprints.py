@@ -6,21 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = " \t\n\x0b\f\r"
-DRAWS, SHARES = 8, 8  # every word is drawn in each of DRAWS rounds, in one of SHARES slots
+SLOTS = 64
 EMPTY = "0000"
-
-
-def weighted_terms(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """One row per text and different word: ``_row``, the kept columns, ``term`` (a hash of the word) and ``weight``, its number.
-
-    Words are sorted within their row, so that counting them moves no data.
-    """
-    words = F.split(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE)), f"[{SPACE}]+")
-    sorted_ = docs.select(F.monotonically_increasing_id().alias("_row"), *keep, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("terms"))
-    ends = F.filter(F.sequence(F.lit(0), F.size("terms") - 1), lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i + 1)))
-    runs = sorted_.select("_row", *keep, "terms", ends.alias("ends"))
-    each = F.arrays_zip(F.transform("ends", lambda i: F.get("terms", i)).alias("term"), F.col("ends").alias("end"), F.concat(F.array(F.lit(-1)), "ends").alias("before"))
-    return runs.select("_row", *keep, F.inline(each)).filter("end is not null").select("_row", *keep, "term", (F.col("end") - F.col("before")).alias("weight"))
+FRACTION = 40  # bits below a slot's number that order the samples in it
 
 
 def _uniform(bits: Column, low: int, width: int) -> Column:
@@ -28,46 +16,63 @@ def _uniform(bits: Column, low: int, width: int) -> Column:
     return (F.shiftrightunsigned(bits, low).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) * 2.0**-width
 
 
-def weighted_sample(term: Column, weight: Column, seed: int) -> Column:
+def weighted_sample(term: Column, weight: Column) -> Column:
     """Consistent weighted sampling: over any set of weighted terms, the least value is a fair draw by weight.
 
     r and c are Gamma(2, 1) and b is uniform, all from hashes of the term. The weight is rounded
     down to a step exp(r (t - b)), the same for weights that are nearly alike, and the value is
     ln c - r (t - b + 1). Equal values therefore mean the same term at the same step.
     """
-    first = F.xxhash64(term, F.lit(seed))
+    first = F.xxhash64(term)
     second = F.xxhash64(first)
     r, b = -F.ln(_uniform(first, 0, 21) * _uniform(first, 21, 21)), _uniform(first, 42, 22)
     c = -F.ln(_uniform(second, 0, 32) * _uniform(second, 32, 32))
-    step = F.when(weight == 1, F.lit(0)).otherwise(F.floor(F.ln(weight) / r + b))
-    return F.ln(c) - r * (step - b + 1)
+    return F.ln(c) - r * (F.when(weight == 1, F.lit(0)).otherwise(F.floor(F.ln(weight) / r + b)) - b + 1)
+
+
+def _slot_and_sample(term: Column, weight: Column) -> Column:
+    """One number that sorts by slot, then by sample. Samples lie between -250 and 4 for any number of words that fits in memory."""
+    sample = (weighted_sample(term, weight) + 2048) * 2.0 ** (FRACTION - 12)
+    return F.shiftleft(term.bitwiseAND(F.lit(SLOTS - 1)), FRACTION) + sample.cast("long")
+
+
+def _slot(drawn: Column) -> Column:
+    return F.shiftright(drawn, FRACTION)
+
+
+def _digits() -> Column:
+    """Four hex digits for each slot, from the sorted array ``drawn``, which holds one number for each filled slot."""
+    digits = lambda v: F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(v), F.lit(65535)) + 1), 4, "0"))
+    gap = lambda v, i: (_slot(v) - F.coalesce(_slot(F.get("drawn", i - 1)), F.lit(-1)) - 1).cast("int")
+    filled = F.transform("drawn", lambda v, i: F.concat(F.repeat(F.lit(EMPTY), gap(v, i)), digits(v)))
+    return F.rpad(F.array_join(filled, ""), 4 * SLOTS, EMPTY)
 
 
 def fingerprints(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The kept columns and ``fingerprint`` of every row: 64 slots of four hex digits each.
 
-    A word weighs as much as it occurs. In each of 8 rounds, hashes deal the words to 8 slots,
-    and a slot holds the consistent weighted sample of its words, or 0000 without any.
-    ``likeness`` compares two fingerprints.
+    A word weighs as much as it occurs. A hash deals the words to the slots, and a slot holds the
+    consistent weighted sample of its words, or 0000 without any.
+    ``likeness`` compares two fingerprints. All work stays within the row, so no data moves.
 
     One row per input row. Equal texts have equal fingerprints. A null text is an empty one,
     and a text without words counts as a single empty word. Other columns are not read.
     """
     names = [f"_keep{i}" for i in range(len(keep))]
-    terms = weighted_terms(docs.select(F.col(text).alias("_text"), *[F.col(f"`{k}`").alias(n) for k, n in zip(keep, names, strict=True)]), "_text", names)
-    drawn = terms.select("_row", *names, *[weighted_sample(F.col("term"), F.col("weight"), i).alias(f"draw{i}") for i in range(DRAWS)],
-                         F.xxhash64("term", F.lit(DRAWS)).alias("deal"))
-    share = lambda i: F.shiftrightunsigned("deal", 8 * i).bitwiseAND(F.lit(SHARES - 1))
-    slots = [F.min(F.when(share(i) == j, F.col(f"draw{i}"))).alias(f"slot{i}_{j}") for i in range(DRAWS) for j in range(SHARES)]
-    least = drawn.groupBy("_row", *names).agg(*slots)
-    digits = lambda slot: F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(slot), F.lit(65535)) + 1), 4, "0"))
-    marked = [F.when(F.col(f"slot{i}_{j}").isNull(), EMPTY).otherwise(digits(f"slot{i}_{j}")) for i in range(DRAWS) for j in range(SHARES)]
-    return least.select(*[F.col(n).alias(k) for k, n in zip(keep, names, strict=True)], F.concat(*marked).alias("fingerprint"))
+    words = F.split(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE)), f"[{SPACE}]+")
+    rows = docs.select(*[F.col(f"`{k}`").alias(n) for k, n in zip(keep, names, strict=True)], F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("words"))
+    # The last place of each run of equal words gives the word and, less the place before the run, its number.
+    ends = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: ~F.get("words", i).eqNullSafe(F.get("words", i + 1)))
+    rows = rows.select(*names, "words", ends.alias("ends"))
+    draws = F.transform("ends", lambda end, i: _slot_and_sample(F.get("words", end), end - F.coalesce(F.get("ends", i - 1), F.lit(-1))))
+    rows = rows.select(*names, F.sort_array(draws).alias("drawn"))
+    rows = rows.select(*names, F.filter("drawn", lambda v, i: (i == 0) | (_slot(v) != _slot(F.get("drawn", i - 1)))).alias("drawn"))
+    return rows.select(*[F.col(n).alias(k) for k, n in zip(keep, names, strict=True)], _digits().alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal slots among those that either fingerprint fills: about the texts' generalised Jaccard similarity."""
-    places = F.sequence(F.lit(1), F.lit(4 * DRAWS * SHARES - 3), F.lit(4))
+    places = F.sequence(F.lit(1), F.lit(4 * SLOTS - 3), F.lit(4))
     part = lambda of, at: F.substring(of, at, F.lit(4))
     filled = F.filter(places, lambda p: (part(one, p) != EMPTY) | (part(other, p) != EMPTY))
     return F.size(F.filter(filled, lambda p: part(one, p) == part(other, p))) / F.size(filled)
