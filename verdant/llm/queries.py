@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from verdant.llm import decontaminate, licenses, packing, repetition, secret_scan, sharding, simhash, token_counts, warc
+from verdant.llm import alignment, decontaminate, licenses, packing, phrases, repetition, secret_scan, sharding, simhash, token_counts, warc
 from verdant.llm.tokens import TokenizerFile
 from verdant.session import ensure_checkpoint_dir
 from verdant.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 SHARDS = 24
 
 
@@ -89,3 +90,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by at most 4 differing bits."""
     return simhash.simhash_groups(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of two tokenizers meet in every document, and how usual each meeting is in the corpus."""
+    return alignment.align_tokens(read_table(spark, folder, "documents"), TokenizerFile.read(TOKENIZER), TokenizerFile.read(OTHER_TOKENIZER))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that hold together best."""
+    return phrases.collocations(read_table(spark, folder, "documents"), top=2000)

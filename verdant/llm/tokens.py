@@ -32,7 +32,7 @@ class TokenizerFile(NamedTuple):
             return cls(name, file.read())
 
 
-def _byte_of() -> dict[str, int]:
+def byte_of_symbols() -> dict[str, int]:
     """Byte-level vocabularies write printable Latin-1 characters as themselves and the other bytes from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
@@ -54,7 +54,7 @@ def _fast_encoding(spec: dict) -> tiktoken.Encoding | None:
     vocab = model["vocab"]
     if any(vocab.get(a + b) != 256 + i for i, (a, b) in enumerate(merges)):
         return None
-    byte_of = _byte_of()
+    byte_of = byte_of_symbols()
     ranks = {bytes(byte_of[c] for c in token): id for token, id in vocab.items() if token not in special}
     return tiktoken.Encoding("fast", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
