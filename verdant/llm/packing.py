@@ -7,34 +7,50 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.llm.durable import number_within
-from verdant.llm.text import map_texts
+from verdant.llm.text import byte_slices
 from verdant.llm.tokens import TokenizerFile, encoder
-from verdant.session import ensure_checkpoint_dir, settle
+from verdant.session import ensure_checkpoint_dir
+
+
+SLICE_BYTES = 1 << 20  # text encoded at once
+PIECE_FIELDS = "piece int, start long, length long, ids array<int>, _task int, _nth long"
 
 
 def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int, id: str, text: str) -> DataFrame:
-    """Each document's tokens and the end id, cut from the end into pieces of ``capacity``; the first piece takes the rest."""
+    """Each document's tokens and the end id, cut from the end into pieces of ``capacity``; the first piece takes the rest.
+
+    ``_nth`` is a piece's number among those of its length in its task, ``_task``.
+    """
 
-    def kernel(part: pa.RecordBatch) -> pa.RecordBatch:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            for part in byte_slices(batch, 1, SLICE_BYTES):
+                yield pieces(part, task, seen)
+
+    def pieces(part: pa.RecordBatch, task: int, seen: np.ndarray) -> pa.RecordBatch:
         ids, bounds = encoder(tokenizer).encode(part.column(1))
-        rows: list[list[int]] = [[], [], [], []]
-        for row, n in enumerate((np.diff(bounds) + 1).tolist()):
-            first = (n - 1) % capacity + 1
-            for piece, stop in enumerate(range(first, n + 1, capacity)):
-                start = max(0, stop - capacity) if piece else 0
-                for column, value in zip(rows, (row, piece, start, stop - start), strict=True):
-                    column.append(value)
+        total = np.diff(bounds) + 1
+        count = (total - 1) // capacity + 1
+        row = np.repeat(np.arange(len(total)), count)
+        piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        first = (total[row] - 1) % capacity + 1
+        length, start = np.where(piece == 0, first, capacity), np.where(piece == 0, 0, first + (piece - 1) * capacity)
+        order = np.argsort(length, kind="stable")
+        run_start = np.searchsorted(length[order], length[order])
+        nth = np.empty_like(length)
+        nth[order] = seen[length[order]] + np.arange(len(order)) - run_start
+        seen += np.bincount(length, minlength=capacity + 1)
         ended = pa.array(np.insert(ids, bounds[1:], end_id).astype(np.int32))
-        cuts = pa.array(np.cumsum([0, *rows[3]]), pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [part.column(0).take(pa.array(rows[0], pa.int64())), pa.array(rows[1], pa.int32()), *(pa.array(c, pa.int64()) for c in rows[2:]), pa.ListArray.from_arrays(cuts, ended)],
-            names=[id, "piece", "start", "length", "ids"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), ended)
+        return pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), lists,
+                                           pa.array(np.full(len(row), task), pa.int32()), pa.array(nth)], names=[id, *(f.split()[0] for f in PIECE_FIELDS.split(", "))])
 
-    return map_texts(docs, [id, text], kernel, f"`{id}` {docs.schema[id].dataType.simpleString()}, piece int, start long, length long, ids array<int>")
+    return docs.select(id, text).mapInArrow(run, f"`{id}` {docs.schema[id].dataType.simpleString()}, {PIECE_FIELDS}")
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> Iterator[tuple[int, list[int]]]:
@@ -100,25 +116,30 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = 2048, end_id
 
     Which lengths share a sequence is planned from the number of pieces of each length,
     at most ``capacity`` numbers. Pieces of one length are alike, so each finds its
-    place from its number within its length. The tokens are stored once, in the checkpoint
-    folder, and take no part in the numbering.
+    place from its number within its length. Tasks number their own pieces, and learn from the
+    counts of all tasks where their numbers begin. The tokens are stored once, in the
+    checkpoint folder, and not shuffled unless the tasks are too many to send them these beginnings.
     """
     spark, store = docs.sparkSession, f"{ensure_checkpoint_dir(docs.sparkSession)}/pieces-{uuid.uuid4().hex}"
-    token_pieces(docs, tokenizer, capacity, end_id, id, text).withColumn("_piece", F.monotonically_increasing_id()).write.parquet(store)
-    pieces = spark.read.parquet(store)
-    lengths = settle(pieces.select("_piece", "length"))
+    token_pieces(docs, tokenizer, capacity, end_id, id, text).write.parquet(f"{store}/tokens")
+    pieces = spark.read.parquet(f"{store}/tokens")
+    earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counted = pieces.groupBy("_task", "length").count().withColumn("first", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    # As a table with a known size, this is broadcast only while it is small.
+    counted.groupBy("_task").agg(F.map_from_entries(F.collect_list(F.struct("length", "first"))).alias("_first"), F.map_from_entries(F.collect_list(F.struct("length", "count"))).alias("_count")).write.parquet(f"{store}/tasks")
+    tasks = spark.read.parquet(f"{store}/tasks")
     counts = np.zeros(capacity + 1, np.int64)
-    for row in lengths.groupBy("length").count().collect():
-        counts[row["length"]] = row["count"]
+    for row in tasks.select(F.explode("_count").alias("length", "n")).groupBy("length").agg(F.sum("n").alias("n")).collect():
+        counts[row["length"]] = row["n"]
     plan = plan_places(counts, capacity)
     keys = (plan[:, 0] << 44) + plan[:, 1]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = (batch.column(name).to_numpy() for name in ("length", "_number"))
-            _, first, sequence, offset, times = plan[np.searchsorted(keys, (length << 44) + number, "right") - 1].T
-            copy, nth = np.divmod(number - first, times)
-            yield pa.RecordBatch.from_arrays([batch.column("_piece"), pa.array(sequence + copy), pa.array(offset + nth * length)], names=["_piece", "sequence_id", "offset"])
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        length, number = length.to_numpy(), number.to_numpy()
+        _, first, sequence, offset, times = plan[np.searchsorted(keys, (length << 44) + number, "right") - 1].T
+        copy, nth = np.divmod(number - first, times)
+        return pa.StructArray.from_arrays([pa.array(sequence + copy), pa.array(offset + nth * length)], names=["sequence_id", "offset"])
 
-    places = number_within(lengths, "length", "_number").mapInArrow(place, "_piece long, sequence_id long, offset long")
-    return pieces.join(places, "_piece").drop("_piece")
+    numbered = pieces.join(tasks.select("_task", "_first"), "_task").withColumn("_number", F.try_element_at("_first", F.col("length")) + F.col("_nth"))
+    return numbered.select(id, "piece", "start", "length", "ids", place("length", "_number").alias("_place")).select(id, "piece", "start", "length", "ids", "_place.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -66,20 +66,26 @@ class Encoder:
     """
 
     def __init__(self, file: TokenizerFile):
-        self.fast = self.plain = self.pieces = None
+        self.fast = self.pieces = None
+        self.content = file.content
         if file.name.endswith(".model"):
             self.pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             return
         spec = json.loads(file.content)
         self.fast = _fast_encoding(spec)
-        self.plain = Tokenizer.from_str(file.content.decode())
-        self.plain.no_truncation()
-        self.plain.no_padding()
         if self.fast:
             self.width = np.zeros(self.fast.n_vocab, np.int64)  # bytes of each token
             for id in [*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])]:
                 self.width[id] = len(self.fast.decode_single_token_bytes(id))
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        """The tokenizer's own library. Most texts never need it, and it takes some tens of megabytes."""
+        own = Tokenizer.from_str(self.content.decode())
+        own.no_truncation()
+        own.no_padding()
+        return own
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after the other, and the bounds between texts. A null is an empty text."""
         if self.fast:
