@@ -26,6 +26,7 @@ class Vocabulary:
 
     def __init__(self, file: TokenizerFile):
         self.pieces = self.plain = None
+        self.lists: dict[str, list[pa.Array]] = {}
         if file.name.endswith(".model"):
             self.pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             ids = range(self.pieces.get_piece_size())
@@ -44,6 +45,12 @@ class Vocabulary:
         # Where no token has a space after another character, tokens never span a safe cut.
         self.cuttable = not any(b" " in b.lstrip(b" ") for b in own)
 
+    def listed(self, end: str) -> list[pa.Array]:
+        """All ids in decimal, first with a comma and then with ``end``."""
+        if end not in self.lists:
+            self.lists[end] = [pa.array([f"{i}{mark}".encode() for i in range(len(self.width))], pa.large_binary()) for mark in (",", end)]
+        return self.lists[end]
+
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds between chunks. A sentence-piece model adds the leading space itself."""
         if self.pieces:
@@ -78,10 +85,20 @@ def group_ends(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         point = further
 
 
-def _joined(ids: np.ndarray, group: np.ndarray, count: int) -> list[str]:
-    """The comma-joined ids of each group, whose numbers run from 0 without gaps."""
-    words, bounds = list(map(str, ids.tolist())), np.searchsorted(group, np.arange(count + 1)).tolist()
-    return [",".join(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+def _shown(one: Vocabulary, other: Vocabulary, ids: list[np.ndarray], group: np.ndarray, chunk_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of each chunk as ``a1,a2|b1;`` one after the other, in bytes, with their bounds.
+
+    Every id is followed by its mark, which depends on whether it ends its side of the group.
+    """
+    side = np.repeat([0, 1], [len(i) for i in ids])
+    order = np.argsort(2 * group + side, kind="stable")
+    place = (2 * group + side)[order]
+    ends = np.append(place[1:] != place[:-1], True)[: len(place)]
+    number = np.concatenate([ids[0], ids[1] + 2 * len(one.width)])[order]
+    written = pa.concat_arrays([*one.listed("|"), *other.listed(";")])
+    parts = written.take(pa.array(number + ends * np.where(side[order] == 0, len(one.width), len(other.width))))
+    data, bounds = flat_bytes(parts)
+    return data, bounds[np.searchsorted(group[order], chunk_ends)]
 
 
 def aligned_texts(column: pa.Array, one: Vocabulary, other: Vocabulary) -> dict[str, pa.Array]:
@@ -116,11 +133,11 @@ def aligned_texts(column: pa.Array, one: Vocabulary, other: Vocabulary) -> dict[
     last = np.unique(group)
     number = np.searchsorted(last, group)
     n_one = len(ends[0])
-    left, right = _joined(kept[0], number[:n_one], len(last)), _joined(kept[1], number[n_one:], len(last))
     end = ends[1][last - n_one]
     pairs = (kept[0][np.searchsorted(ends[0], end)] << SHIFT) + kept[1][last - n_one]
     group_bounds = np.searchsorted(end, np.cumsum(np.append(0, sizes * whole)), "right")  # groups of each chunk
-    shown = [";".join(f"{a}|{b}" for a, b in zip(left[i:j], right[i:j], strict=True)) for i, j in zip(group_bounds[:-1].tolist(), group_bounds[1:].tolist(), strict=True)]
+    written, written_bounds = _shown(one, other, kept, number, group_bounds)
+    written, written_bounds = written.tobytes(), written_bounds.tolist()
 
     own = np.searchsorted(cuts, offsets)  # the chunks of each text
     good = (np.diff(own) > 0) & (sums(~whole[code], own) == 0)
@@ -128,9 +145,12 @@ def aligned_texts(column: pa.Array, one: Vocabulary, other: Vocabulary) -> dict[
     used = np.flatnonzero(np.repeat(good, np.diff(own)))
     before = np.append(0, np.cumsum(groups[used]))
     links = pairs[np.repeat(group_bounds[code[used]] - before[:-1], groups[used]) + np.arange(before[-1])]
-    digests = [hashlib.sha256(";".join([shown[c] for c in code[a:b]]).encode()).hexdigest() if ok else "" for a, b, ok in zip(own[:-1], own[1:], good, strict=True)]
+    tokens = [sums(n[code], own) * good for n in counts]
+    code = code.tolist()
+    digests = [hashlib.sha256(b"".join([written[written_bounds[c] : written_bounds[c + 1]] for c in code[a:b]])[:-1]).hexdigest() if ok else ""
+               for a, b, ok in zip(own[:-1].tolist(), own[1:].tolist(), good.tolist(), strict=True)]
     n_links = sums(groups, own) * good
-    return {"n_a": pa.array(sums(counts[0][code], own) * good), "n_b": pa.array(sums(counts[1][code], own) * good), "n_groups": pa.array(n_links),
+    return {"n_a": pa.array(tokens[0]), "n_b": pa.array(tokens[1]), "n_groups": pa.array(n_links),
             "groups_sha256": pa.array(digests), "links": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_links)), pa.int32()), pa.array(links))}
 
 
