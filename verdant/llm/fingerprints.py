@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SPACE = " \t\n\x0b\f\r"
 SLOTS = 64
+SHARE = 4  # a word's weight is drawn in shares of at most this
 EMPTY = "0000"
 FRACTION = 40  # bits below a slot's number that order the samples in it
 
@@ -51,8 +52,9 @@ def _digits() -> Column:
 def fingerprints(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The kept columns and ``fingerprint`` of every row: 64 slots of four hex digits each.
 
-    A word weighs as much as it occurs. A hash deals the words to the slots, and a slot holds the
-    consistent weighted sample of its words, or 0000 without any.
+    A word weighs as much as it occurs. Its weight is cut into shares of at most 4, so that no slot
+    carries much more than another. A hash deals the shares to the slots, and a slot holds the
+    consistent weighted sample of its shares, or 0000 without any.
     ``likeness`` compares two fingerprints. All work stays within the row, so no data moves.
 
     One row per input row. Equal texts have equal fingerprints. A null text is an empty one,
@@ -64,7 +66,10 @@ def fingerprints(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("
     # The last place of each run of equal words gives the word and, less the place before the run, its number.
     ends = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: ~F.get("words", i).eqNullSafe(F.get("words", i + 1)))
     rows = rows.select(*names, "words", ends.alias("ends"))
-    draws = F.transform("ends", lambda end, i: _slot_and_sample(F.get("words", end), end - F.coalesce(F.get("ends", i - 1), F.lit(-1))))
+    weight = lambda end, i: end - F.coalesce(F.get("ends", i - 1), F.lit(-1))
+    shares = lambda end, i: F.transform(F.sequence(F.lit(0), F.floor((weight(end, i) - 1) / SHARE).cast("int")), lambda share: _slot_and_sample(
+        F.xxhash64(F.get("words", end), share), F.least(F.lit(SHARE), weight(end, i) - SHARE * share)))
+    draws = F.flatten(F.transform("ends", shares))
     rows = rows.select(*names, F.sort_array(draws).alias("drawn"))
     rows = rows.select(*names, F.filter("drawn", lambda v, i: (i == 0) | (_slot(v) != _slot(F.get("drawn", i - 1)))).alias("drawn"))
     return rows.select(*[F.col(n).alias(k) for k, n in zip(keep, names, strict=True)], _digits().alias("fingerprint"))

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ PHRASE_WORD[[9, 32]] = False
 BASES = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd numbers have an inverse modulo 2^64
 CHECK_BITS = 16
 FILTER_BITS = 27
+SHARES = 16
 GRAMS = "fingerprint long, count long, checksum long, source long"
-FOUND = "lang string, phrase string, fingerprint long, count long, whole boolean"
+FOUND = "lang string, phrase string, size int, fingerprint long, count long, whole boolean"
 
 
 class Grams(NamedTuple):
@@ -124,29 +126,30 @@ def marks_of(frequent: DataFrame, width: int = FILTER_BITS) -> np.ndarray:
     return marks
 
 
-def spelt_runs(texts: DataFrame, frequent: DataFrame, n: int, bits: int) -> DataFrame:
+def spelt_runs(texts: DataFrame, frequent: DataFrame, longest: int, bits: int) -> DataFrame:
     """The phrase behind each frequent fingerprint, read from the text it points to.
 
     ``whole`` is false where the check bits of all occurrences do not add up to those of this
     phrase, that is, where different phrases share the fingerprint.
     """
-    wanted = frequent.groupBy("source").agg(F.collect_list(F.struct("fingerprint", "count", "checksum")).alias("wanted"))
+    wanted = frequent.groupBy("source").agg(F.collect_list(F.struct("size", "fingerprint", "count", "checksum")).alias("wanted"))
     held = texts.join(wanted, "source").select("source", "lang", "text", "wanted")
+    kinds = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("fingerprint", pa.int64()), ("count", pa.int64()), ("whole", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, grams in _batches(batches, n, bits):
-            out = []
-            bounds = np.searchsorted(grams.text, np.arange(part.num_rows + 1))
-            for row, wishes in enumerate(part.column(3).to_pylist()):
-                a, b = bounds[row], bounds[row + 1]
-                order = np.argsort(grams.prints[a:b], kind="stable")
-                prints = grams.prints[a:b][order]
-                keys = np.array([w["fingerprint"] for w in wishes], np.int64).view(np.uint64)
-                for wish, at in zip(wishes, order[np.searchsorted(prints, keys)] + a, strict=True):
-                    out.append((part.column(1)[row].as_py(), grams.spell(at, n), wish["fingerprint"], wish["count"], wish["checksum"] == wish["count"] * int(grams.checks[at])))
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=[f.split()[0] for f in FOUND.split(", ")])
+        for batch in batches:
+            for part in byte_slices(batch, 2):
+                wishes = part.column(3).flatten()
+                row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column(3)).to_numpy())
+                size, prints, count, checksum = (pc.struct_field(wishes, name).to_numpy() for name in ("size", "fingerprint", "count", "checksum"))
+                for n in range(1, longest + 1):
+                    own = np.flatnonzero(size == n)
+                    grams = word_runs(part.column(1), part.column(2), n, bits)
+                    runs = {key: at for at, key in enumerate(zip(grams.text.tolist(), grams.prints.view(np.int64).tolist(), strict=True))}
+                    at = np.array([runs[key] for key in zip(row[own].tolist(), prints[own].tolist(), strict=True)], np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(1).take(pa.array(row[own])), pa.array([grams.spell(i, n) for i in at], pa.string()), pa.array(size[own]), pa.array(prints[own]),
+                         pa.array(count[own]), pa.array(checksum[own] == count[own] * grams.checks[at].astype(np.int64))], schema=kinds)
 
     return held.mapInArrow(run, FOUND)
 
@@ -168,17 +171,19 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int, bits: int = 64)
 
     Only fingerprints are counted. A phrase is spelt once it is known to be frequent.
     """
-    common, found = None, []
+    common, counted = None, []
     for n in range(1, longest + 1):
-        frequent = settle(count_runs(texts, n, bits, common).filter(F.col("count") >= least))
-        spelt = settle(spelt_runs(texts, frequent, n, bits))
-        found.append(spelt.filter("whole").select("lang", "phrase", F.lit(n).alias("size"), "count"))
-        # Different phrases under one fingerprint are rare: with 64 bits, a handful among 10^11 phrases.
-        shared = spelt.filter("not whole").select("fingerprint").toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
-        if len(shared):
-            found.append(recounted_runs(texts, shared, n, bits).filter(F.col("count") >= least).select("lang", "phrase", F.lit(n).alias("size"), "count"))
-        common = marks_of(frequent)
-    return settle(reduce(DataFrame.unionByName, found))
+        frequent = settle(count_runs(texts, n, bits, common).filter(F.col("count") >= least).withColumn("size", F.lit(n)))
+        common = marks_of(frequent) if n < longest else None
+        counted.append(frequent)
+    spelt = settle(spelt_runs(texts, reduce(DataFrame.union, counted), longest, bits))
+    found = [spelt.filter("whole").select("lang", "phrase", "size", "count")]
+    # Different phrases under one fingerprint are rare: with 64 bits, a handful among 10^11 phrases.
+    shared = spelt.filter("not whole").select("size", "fingerprint").toPandas()
+    for n, own in shared.groupby("size"):
+        again = recounted_runs(texts, own["fingerprint"].to_numpy(np.int64).view(np.uint64), int(n), bits)
+        found.append(again.filter(F.col("count") >= least).select("lang", "phrase", F.lit(int(n)).alias("size"), "count"))
+    return settle(reduce(DataFrame.union, found))
 
 
 def word_totals(texts: DataFrame) -> DataFrame:
@@ -228,6 +233,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     longer = longer.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("inner") + 1)))
     held = longer.select("lang", "a", _part(F.col("first"), F.col("inner")).alias("phrase")).groupBy("lang", "phrase").agg(F.max("a").alias("within"))
     free = scored.join(held, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("within") < covered_percent * F.col("a"), F.lit(True)))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    # Each share of a language is cut to its best first, so that few rows of it meet in one task.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    leading = free.withColumn("rank", F.row_number().over(share)).filter(F.col("rank") <= top)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
     return ranked.join(F.broadcast(word_totals(texts)), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
