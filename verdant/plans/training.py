@@ -15,7 +15,7 @@ from verdant.functions.columns import clean_label
 from verdant.functions.trees import Node
 from verdant.operators import prepare, split
 from verdant.operators.bins import feature_thresholds
-from verdant.operators.boost import BoostModel, BoostParams, boost_fit, boost_rows
+from verdant.operators.boost import BoostModel, BoostParams, boost_fit, boost_fits, boost_rows
 from verdant.operators.logit import LogitFit, fit_logit
 from verdant.operators.runs import register_model, run_rows
 from verdant.operators.scoring import score
@@ -135,13 +135,13 @@ def boost_sweep(spark: SparkSession, df: DataFrame, trials=SWEEP_TRIALS, max_rou
                 patience: int = 10, subsample: float = 0.75) -> list[dict]:
     """Fit and score each setting on the same split; returns one result per trial.
 
-    The split, levels and thresholds are computed once and shared by every setting.
+    All settings are fitted in shared passes over one split.
     """
     prep = prepare_fit(df)
+    params = [BoostParams(eta=eta, max_depth=depth, gamma=gamma, subsample=subsample, rounds=max_rounds, seed=SEED) for eta, depth, gamma in trials]
+    models = boost_fits(prep.rows, KEY, MEASUREMENTS, prep.levels, params, patience=patience, thresholds=prep.thresholds)
     out = []
-    for eta, depth, gamma in trials:
-        params = BoostParams(eta=eta, max_depth=depth, gamma=gamma, subsample=subsample, rounds=max_rounds, seed=SEED)
-        model = boosted_model(prep, params, patience=patience)
+    for (eta, depth, gamma), model in zip(trials, models, strict=True):
         kept = kept_rounds(model)
         best = model.best_round if model.best_round is not None else 0
         loss = next((te for r, tr, te in model.history if r == best), None)
@@ -286,14 +286,11 @@ def logit_training_run(spark: SparkSession, folder: str, experiment: str = EXPER
     return _coef_frame(spark, fit, {"aic": fit.aic, "resss": fit.resss})
 
 
-def train_logit(spark: SparkSession, table: str, label: str, key: str, features: list[str] | None = None, experiment: str = EXPERIMENT,
-                name: str = MODEL_NAME, workspace: str | None = None) -> DataFrame:
-    """Fit a multinomial logit on any table, store it and log the run.
+def labelled_table(spark: SparkSession, table: str, label: str, key: str, features: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Key, label and numeric features of a table, each key once, and the features' names.
 
-    ``table`` is a catalog name or a path; ``features`` are all columns but label and key
-    unless given, and must be numeric. Rows with the same key count once. Text labels are
-    compared in lower case without surrounding white space. Returns one row per class and term:
-    level, estimate, and the fit's log_lik and converged, false where no finite optimum was reached.
+    ``table`` is a catalog name or a path; ``features`` are all columns but label and key unless given.
+    Text labels are put in lower case without surrounding white space.
     """
     rows = table_scan(spark, table)
     features = features or [c for c in rows.columns if c not in (label, key)]
@@ -302,7 +299,19 @@ def train_logit(spark: SparkSession, table: str, label: str, key: str, features:
     if wrong := [f for f in features if not isinstance(rows.schema[f].dataType, T.NumericType)]:
         raise ValueError(f"features must be numeric: {wrong}")
     own = clean_label(label) if isinstance(rows.schema[label].dataType, T.StringType) else F.col(label)
-    rows = rows.dropDuplicates([key]).select(key, own.alias(label), *features)
+    return rows.dropDuplicates([key]).select(key, own.alias(label), *features), features
+
+
+def train_logit(spark: SparkSession, table: str, label: str, key: str, features: list[str] | None = None, experiment: str = EXPERIMENT,
+                name: str = MODEL_NAME, workspace: str | None = None) -> DataFrame:
+    """Fit a multinomial logit on any table, store it and log the run.
+
+    ``table`` is a catalog name or a path; ``features`` are all columns but label and key
+    unless given, and must be numeric. Rows with the same key count once. Text labels are
+    compared in lower case without surrounding white space. Returns one row per class and term:
+    level, estimate, and the fit's log_lik and converged, false where no finite optimum was reached.
+    """
+    rows, features = labelled_table(spark, table, label, key, features)
     levels = prepare.class_levels(rows, label)
     cut = split.find_cut(rows, key, FRACTION, SEED)  # fails on a null key
     fit = fit_logit(rows.filter(cut.is_train()), label, features, levels, base=1)
