@@ -14,5 +14,8 @@ the length of the longest partition.
 * ``warc``           - Zstandard web archives, written and read;
 * ``sharding``       - shards of near equal bytes over fixed virtual slots;
 * ``token_counts``   - token counts of whole texts;
+* ``alignment``      - tokens of two tokenizers aligned over each text;
+* ``fingerprints``   - fingerprints by consistent weighted sampling of words;
+* ``phrases``        - phrases that hold together, counted by fingerprints;
 * ``queries``        - the jobs over a folder of Parquet tables.
 """
