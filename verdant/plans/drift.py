@@ -13,7 +13,9 @@ from verdant.sources.tables import MEASUREMENTS, read_table
 
 
 def _month() -> Column:
-    return F.date_format("received_at", "yyyy-MM").alias("month")
+    """The UTC month of arrival, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    return F.date_format(day, "yyyy-MM").alias("month")
 
 
 def version_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
