@@ -45,3 +45,20 @@ def test_circle_and_empty_table(spark):
     with pytest.raises(ValueError, match="circle"):
         chat.format_conversations(circle)
     assert chat.format_conversations(spark.createDataFrame([], MESSAGES)).count() == 0
+
+
+def test_repeated_messages_count_once(spark):
+    rows = [(1, m, m - 1 if m else None, "user" if m % 2 else "assistant", f"turn {m}", 1.0, "") for m in range(8)]
+    once = spark.createDataFrame(rows, MESSAGES)
+    assert read(chat.format_conversations(once.union(once).union(once))) == read(chat.format_conversations(once))
+    other = spark.createDataFrame([(1, 7, 6, "user", "another text", 1.0, "")], MESSAGES)
+    (found, _), = read(chat.format_conversations(once.union(other))).values()
+    assert [text for _, text in found] == [*(f"turn {m}" for m in range(7)), "another text"]
+
+
+def test_messages_without_tree_or_id(spark):
+    rows = [(None, 1, None, "user", "no tree", 1.0, ""), (None, 2, 1, "assistant", "reply", 1.0, ""), (3, None, None, "user", "no id", 1.0, ""),
+            (3, None, None, "user", "no id", 1.0, ""), (3, None, 5, "assistant", "reply without id", 1.0, ""), (3, 5, None, "user", "asked", 1.0, "")]
+    assert read(chat.format_conversations(spark.createDataFrame(rows, MESSAGES), branches=9)) == {
+        (None, 1): ([("user", "no tree"), ("assistant", "reply")], "reply"),
+        (3, 1): ([("user", "asked"), ("assistant", "reply without id")], "reply without id"), (3, 2): ([("user", "no id")], "")}

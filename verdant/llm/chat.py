@@ -66,6 +66,18 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     return paths
 
 
+def _distinct_messages(messages: DataFrame, tree: str, message: str, parent: str, role: str, text: str, score: str) -> DataFrame:
+    """One row for each message. Keys are structs, which join on nulls as well; a message without an id is told by its contents."""
+    kind = messages.schema[message].dataType
+    body = F.struct(F.col(parent).cast(kind).alias("parent"), F.coalesce(F.col(role), F.lit("")).alias("role"),
+                    F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(score).cast("double"), F.lit(0.0)).alias("score"))
+    key = lambda id, contents: F.struct(id.cast(kind).alias("id"), contents.cast("string").alias("contents"))
+    rows = messages.select(F.struct(F.col(tree).alias("id")).alias("tree"), body.alias("body"), F.col(message).alias("id"))
+    named = rows.select("tree", "body", key(F.col("id"), F.when(F.col("id").isNull(), F.sha2(F.to_json("body"), 256))).alias("message"))
+    once = named.groupBy("tree", "message").agg(F.min("body").alias("body"))
+    return once.select("tree", "message", F.when(F.col("body.parent").isNotNull(), key(F.col("body.parent"), F.lit(None))).alias("parent"), "body.role", "body.text", "body.score")
+
+
 def format_conversations(messages: DataFrame, branches: int = 1, learned_role: str = "assistant", tree: str = "tree", message: str = "message",
                          parent: str = "parent", role: str = "role", text: str = "text", score: str = "score") -> DataFrame:
     """Each tree's best paths as formatted conversations.
@@ -78,18 +90,21 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
     ``message`` identifies a message in its tree. A null or unknown parent makes a message
     a root. Null texts and roles are empty, null scores 0. Messages that reply to each other in a
     circle are an error. An empty table gives no rows. Other columns are not read.
+
+    A message that is stored several times counts once; of different rows with one id, the
+    smallest by parent, role, text and score counts. Messages with a null tree form one tree. A
+    message with a null id has no replies, and is told from others of its tree by its contents.
     """
-    own = messages.select(F.col(tree).alias("tree"), F.col(message).alias("message"), F.col(parent).alias("parent"), F.col(score).cast("double").alias("score"))
-    texts = messages.select(F.col(tree).alias("tree"), F.col(message).alias("message"), F.coalesce(F.col(role), F.lit("")).alias("role"),
-                            escaped(F.coalesce(F.col(text), F.lit(""))).alias("body"))
+    own = settle(_distinct_messages(messages, tree, message, parent, role, text, score))
+    texts = own.select("tree", "message", "role", escaped(F.col("text")).alias("body"))
     head = F.concat(F.lit(START), escaped_role(F.col("role")), F.lit("\n"))
-    turns = best_paths(own, branches).join(texts, ["tree", "message"]).select(
+    turns = best_paths(own.select("tree", "message", "parent", "score"), branches).join(texts, ["tree", "message"]).select(
         "tree", "branch", "back", "role", F.char_length(head).alias("before"), F.char_length("body").alias("length"), F.concat(head, "body", F.lit(END)).alias("turn"))
     earlier = Window.partitionBy("tree", "branch").orderBy(F.desc("back")).rowsBetween(Window.unboundedPreceding, -1)
     placed = turns.withColumn("at", F.coalesce(F.sum(F.char_length("turn")).over(earlier), F.lit(0)))
     span = F.when(F.col("role") == learned_role, F.struct((F.col("at") + F.col("before")).alias("start"), F.col("length").cast("long").alias("length")))
     found = placed.groupBy("tree", "branch").agg(F.array_sort(F.collect_list(F.struct(-F.col("back"), "turn"))).alias("turns"), F.array_sort(F.collect_list(span)).alias("loss_spans"))
-    return found.select(F.col("tree").alias(tree), "branch", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
+    return found.select(F.col("tree.id").alias(tree), "branch", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
 
 
 def turns(formatted: Column) -> Column:
