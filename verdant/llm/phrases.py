@@ -26,6 +26,7 @@ PHRASE_WORD[[9, 32]] = False
 BASES = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd numbers have an inverse modulo 2^64
 CHECK_BITS = 16
 FILTER_BITS = 27
+BLOCK_BITS = 20
 SHARES = 16
 GRAMS = "fingerprint long, count long, checksum long, source long"
 FOUND = "lang string, phrase string, size int, fingerprint long, count long, whole boolean"
@@ -118,11 +119,27 @@ def marked(marks: np.ndarray, prints: np.ndarray) -> np.ndarray:
 
 
 def marks_of(frequent: DataFrame, width: int = FILTER_BITS) -> np.ndarray:
-    """A table of 2^width bits, with those of the given fingerprints set. Its size does not follow the data's."""
-    bit = F.col("fingerprint").bitwiseAND(F.lit((1 << width) - 1))
-    rows = frequent.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(fingerprint & 63 as int))")).alias("bits")).toPandas()
+    """A table of 2^width bits, with those of the given fingerprints set. Its size does not follow the data's.
+
+    Tasks set the bits, each of its own blocks, so that the driver only puts finished blocks in their places.
+    """
+    words = 1 << (BLOCK_BITS - 6)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            bits = np.unique(batch.column(0).to_numpy())
+            for block in np.unique(bits >> BLOCK_BITS).tolist():
+                own = bits[bits >> BLOCK_BITS == block].view(np.uint64)
+                np.bitwise_or.at(blocks.setdefault(block, np.zeros(words, np.uint64)), ((own >> np.uint64(6)) % np.uint64(words)).astype(np.int64), np.uint64(1) << (own & np.uint64(63)))
+        for block, own in blocks.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([own.tobytes()], pa.binary())], names=["block", "bits"])
+
+    bits = frequent.select(F.col("fingerprint").bitwiseAND(F.lit((1 << width) - 1)).alias("bit")).repartition(F.shiftright("bit", BLOCK_BITS))
     marks = np.zeros(1 << (width - 6), np.uint64)
-    marks[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    for row in bits.mapInArrow(run, "block long, bits binary").collect():
+        first = row["block"] * words
+        marks[first : first + words] = np.frombuffer(row["bits"], np.uint64)
     return marks
 
 
