@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,21 +13,22 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from verdant.llm.text import byte_array, flat_bytes, map_texts, sums
-from verdant.llm.tokens import TokenizerFile, byte_of_symbols, safe_cuts
+from verdant.llm.tokens import Encoder, TokenizerFile, byte_of_symbols, safe_cuts
 from verdant.session import settle
 
 SHIFT = 32  # a pair of ids is one number: the first id above the second
 SPACE_MARK = "▁"
+CHUNKS = 20_000
+SLICE_BYTES = 1 << 20  # of text that is aligned at once
 
 
 class Vocabulary:
     """Encodes chunks of text that begin with a space, and knows each token's bytes."""
 
     def __init__(self, file: TokenizerFile):
-        self.pieces = self.plain = None
+        self.pieces = self.encoder = None
         self.lists: dict[str, list[pa.Array]] = {}
         if file.name.endswith(".model"):
             self.pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content)
@@ -34,11 +37,8 @@ class Vocabulary:
             own = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace(SPACE_MARK, " ").encode() for i, n in zip(ids, names, strict=True)]
             self.space = self.pieces.piece_to_id(SPACE_MARK)
         else:
-            self.plain = Tokenizer.from_str(file.content.decode())
-            self.plain.encode_special_tokens = True  # their strings in a text are ordinary text
-            self.plain.no_truncation()
-            self.plain.no_padding()
-            byte_of, names = byte_of_symbols(), {i: n for n, i in self.plain.get_vocab(with_added_tokens=False).items()}
+            self.encoder = Encoder(file, special=False)
+            byte_of, names = byte_of_symbols(), {i: n for n, i in json.loads(file.content)["model"]["vocab"].items()}
             own = [bytes(byte_of.get(c, 63) for c in names.get(i, "")) for i in range(max(names) + 1)]
         self.bytes = pa.array(own, pa.large_binary())
         self.width = np.array([len(b) for b in own], np.int64)
@@ -51,14 +51,18 @@ class Vocabulary:
             self.lists[end] = [pa.array([f"{i}{mark}".encode() for i in range(len(self.width))], pa.large_binary()) for mark in (",", end)]
         return self.lists[end]
 
-    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds between chunks. A sentence-piece model adds the leading space itself."""
-        if self.pieces:
-            found = self.pieces.encode([c[1:] for c in chunks], num_threads=1) if chunks else []
-            found = [ids if chunk != " " else [self.space] for ids, chunk in zip(found, chunks, strict=True)]
-        else:
-            found = [e.ids for e in self.plain.encode_batch_fast(chunks, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.int64), np.cumsum([0, *map(len, found)])
+        if self.encoder:
+            ids, bounds = self.encoder.encode_chunks(chunks)
+            return ids.astype(np.int64), bounds
+        ids, counts = [np.zeros(0, np.int64)], [0]
+        for first in range(0, len(chunks), CHUNKS):  # few at a time, since lists of numbers take much memory
+            plain = chunks.slice(first, CHUNKS).to_pylist()
+            found = [own if chunk != " " else [self.space] for own, chunk in zip(self.pieces.encode([c[1:] for c in plain], num_threads=1), plain, strict=True)]
+            counts += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.int64))
+        return np.concatenate(ids), np.cumsum(counts)
 
 
 @lru_cache(maxsize=4)
@@ -116,9 +120,8 @@ def aligned_texts(column: pa.Array, one: Vocabulary, other: Vocabulary) -> dict[
     coded = byte_array(data, np.diff(cuts)).dictionary_encode()
     chunks, code = coded.dictionary, coded.indices.to_numpy()
     sizes = np.diff(flat_bytes(chunks)[1])
-    plain = [c.decode() for c in chunks.to_pylist()]
-    ids, bounds = zip(*(v.encode(plain) for v in (one, other)), strict=True)
-    whole = np.ones(len(plain), bool)
+    ids, bounds = zip(*(v.encode(chunks.cast(pa.large_string())) for v in (one, other)), strict=True)
+    whole = np.ones(len(chunks), bool)
     for v, own, at in zip((one, other), ids, bounds, strict=True):
         spelt = v.bytes.take(pa.array(own))
         lengths = sums(v.width[own], at)
@@ -176,7 +179,7 @@ def align_tokens(docs: DataFrame, one: TokenizerFile, other: TokenizerFile, id:
         return pa.RecordBatch.from_arrays([part.column(0), *(found[n] for n in names)], names=[id, *names])
 
     kind = f"`{id}` {docs.schema[id].dataType.simpleString()}"
-    aligned = settle(map_texts(docs, [id, text], align, f"{kind}, {figures}"))
+    aligned = settle(map_texts(docs, [id, text], align, f"{kind}, {figures}", SLICE_BYTES))
     totals = aligned.select(F.explode("links").alias("pair")).groupBy("pair").count().toPandas().sort_values("pair")
     pairs, count = totals["pair"].to_numpy(np.int64), totals["count"].to_numpy(np.int64)
     second = pairs & ((1 << SHIFT) - 1)

@@ -75,12 +75,12 @@ def byte_slices(batch: pa.RecordBatch, text: int, most: int = SLICE_BYTES) -> It
         first = last
 
 
-def map_texts(docs: DataFrame, columns: list[str], kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``kernel`` to the given columns, the last of which is the text, in slices cut by bytes."""
+def map_texts(docs: DataFrame, columns: list[str], kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, most: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``kernel`` to the given columns, the last of which is the text, in slices of about ``most`` bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in byte_slices(batch, len(columns) - 1):
+            for part in byte_slices(batch, len(columns) - 1, most):
                 yield kernel(part)
 
     return docs.select(*columns).mapInArrow(run, schema)

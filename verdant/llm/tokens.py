@@ -62,11 +62,13 @@ def _fast_encoding(spec: dict) -> tiktoken.Encoding | None:
 class Encoder:
     """Encodes batches of texts without begin, end or padding tokens and without truncation.
 
-    Special strings inside a text are taken as the tokenizer's library takes them by default.
+    Special strings inside a text are taken as the tokenizer's library takes them by default, or
+    as ordinary text without ``special``.
     """
 
-    def __init__(self, file: TokenizerFile):
+    def __init__(self, file: TokenizerFile, special: bool = True):
         self.fast = self.pieces = None
+        self.special = special
         self.content = file.content
         if file.name.endswith(".model"):
             self.pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content)
@@ -84,6 +86,7 @@ class Encoder:
         own = Tokenizer.from_str(self.content.decode())
         own.no_truncation()
         own.no_padding()
+        own.encode_special_tokens = not self.special
         return own
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +113,14 @@ class Encoder:
         at = np.repeat(first[codes] - bounds[:-1], count[codes]) + np.arange(bounds[-1])
         return ids[at], bounds[np.searchsorted(cuts, offsets)]
 
+    def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of chunks that lie between safe cuts, and the bounds between chunks."""
+        if not self.fast:
+            return self.encode(chunks)
+        ids, first, count = self._encode_chunks(*flat_bytes(chunks))
+        bounds = np.append(0, np.cumsum(count))
+        return ids[np.repeat(first - bounds[:-1], count) + np.arange(bounds[-1])], bounds
+
     def _encode_chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all chunks, with the first place and the number of each chunk's ids."""
         lengths = np.diff(offsets)
@@ -130,7 +141,7 @@ class Encoder:
     def _ids(self, data: np.ndarray) -> np.ndarray:
         text = data.tobytes().decode()
         try:
-            return self.fast.encode_to_numpy(text, allowed_special="all")
+            return self.fast.encode_to_numpy(text, allowed_special="all" if self.special else set(), disallowed_special=())
         except ValueError:  # its pattern search gives up on very long white space
             return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
 
