@@ -20,8 +20,20 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # A declared type between a name and "=": after a colon, or as Go and C write it. Type names have no digits, unlike most secrets.
 TYPE = r"""(?:[?!]?[^\S\n]*+:[^\S\n]*+[&*]?(?:'[a-z_]++[^\S\n]++)?(?:mut[^\S\n]++)?TERM(?:[^\S\n]*+\|[^\S\n]*+TERM)*+|[^\S\n]++(?:\*?string|\[\](?:byte|rune))|\[\d*+\])[^\S\n]*+(?==(?![=>]))"""
 TYPE = TYPE.replace("TERM", r"""[A-Za-z_]++(?:(?:\.|::)[A-Za-z_]++)*+(?:[\[<][^\n=:"]{0,80}[\]>]|\[\])?[?!]?""")
-# name, type, operator, then a quoted literal or a bare value up to white space, punctuation or the next parameter of a web address
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)(?:""" + TYPE + r"""|["'\]]{0,2}[^\S\n]*+)(?::=|=>|[:=](?!=))[^\S\n]*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|((?:(?!&[\w.-]++=)[^\s"'`,;(){}\[\]<>])++))""")
+# A string literal of common languages, with its prefix; the value is in the group that matched last.
+QUOTED = r"""(?:[bBfFrRuU]{1,2}|[@$L]{1,2})?(?:\"""((?:[^"\\\n]|\\.|"(?!""))++)\"""|'''((?:[^'\\\n]|\\.|'(?!''))++)'''|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`((?:[^`\\\n]|\\.)*+)`)"""
+# What may stand before it: a call with the name of a setting whose default it is, another variable that it replaces, or a bracket around it alone
+BEFORE = r"""(?:[A-Za-z_][\w.]*+\(\s*+(?:"[^"\n]*+"|'[^'\n]*+')\s*+,\s*+|[A-Za-z_][\w.]*+[^\S\n]*+(?:\|\||\?\?|or\b)[^\S\n]*+|\(\s*+(?=\w?(?:"[^"\n]*+"|'[^'\n]*+')\s*+\)))?"""
+# name, type, operator, then a literal or a bare value up to white space, punctuation or the next parameter of a web address. A call is no value.
+PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)(?:""" + TYPE + r"""|["'\]]{0,2}[^\S\n]*+)(?::=|=>|[:=](?!=))[^\S\n]*+(?:""" + BEFORE + QUOTED
+                  + r"""|(?![A-Za-z_][\w.]*+\()(?P<bare>(?:(?!&[\w.-]++=)[^\s"'`,;(){}\[\]<>])++))""")
+# Names that get their literal without an operator: macros, setters and XML elements
+OTHER_PAIRS = (
+    re.compile(r"#[^\S\n]*+define[^\S\n]++([A-Za-z_]\w*+)[^\S\n]++\(?" + QUOTED),
+    re.compile(r"(?<![A-Za-z0-9])((?:set|with)[A-Z_]\w*+)\(\s*+" + QUOTED + r"\s*+\)"),
+    re.compile(r"<([A-Za-z_][\w.:-]*+)>\s*+(?P<bare>[^\s<>]++)\s*+</"),
+)
+ADDRESS = re.compile(r"""://[^\s:/@"'<>]*+:([^\s/@"'<>]++)@""")  # a password before the host
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
 # How strongly a part of a name speaks of a secret; "key" does so beside one of the qualifiers.
@@ -63,20 +75,32 @@ def literal_score(value: str, quoted: bool = True) -> float:
     return ((0.0, 0.6, 0.9, 1.0, 1.0) if sure else (0.0, 0.3, 0.8, 1.0, 1.0))[classes] * (1.0 if varied else 0.5)
 
 
+def named_literals(text: str) -> Iterator[tuple[str, int, int, int, int, bool]]:
+    """Each name with the literal that it gets: where the pair and the value begin and end, and whether the value is quoted.
+
+    A name that takes the value of an earlier one comes with that one's literal.
+    """
+    constants: dict[str, tuple[int, int, int, int, bool]] = {}
+    for match in PAIR.finditer(text):
+        literal = (*match.span(), *match.span(match.lastindex), match.lastgroup != "bare")
+        if match["bare"]:
+            literal = constants.get(match["bare"], literal)
+        constants[match[1]] = literal
+        yield match[1], *literal
+    for pattern in OTHER_PAIRS:
+        for match in pattern.finditer(text):
+            yield match[1], *match.span(), *match.span(match.lastindex), match.lastgroup != "bare"
+    for match in ADDRESS.finditer(text):
+        if match[1].lower() not in SENSITIVE:  # "user:password@host" explains the form
+            yield "password", *match.span(), *match.span(1), True
+
+
 def assigned_secrets(text: str, threshold: float, known: Set[int] = frozenset()) -> Iterator[Secret]:
     """Literals whose name, or the name of a later constant that takes their value, speaks of a secret.
 
     Where a value starts at one of the places in ``known``, its name alone decides.
     """
-    constants: dict[str, tuple[int, int, int, int, bool]] = {}
-    for match in PAIR.finditer(text):
-        name = match[1]
-        group = next(g for g in (2, 3, 4) if match[g] is not None)
-        literal = (match.start(), match.end(), match.start(group), match.end(group), group != 4)
-        if group == 4:
-            literal = constants.get(match[4], literal)
-        constants[name] = literal
-        start, end, value, value_end, quoted = literal
+    for name, start, end, value, value_end, quoted in named_literals(text):
         score = name_score(name)
         score = score and score * (1.0 if value in known else literal_score(text[value:value_end], quoted))
         if score >= threshold:
@@ -89,12 +113,11 @@ def find_secrets(text: str | None, threshold: float) -> list[Secret]:
         return []
     found = [Secret(m.start(), "access", m.end(), m.start(), m.end(), 1.0) for m in ACCESS.finditer(text)]
     found += [Secret(m.start(), "hex", m.end(), m.start(), m.end(), 1.0) for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
-        found += [Secret(m.start(), "assign", m.end(), m.start(1), m.end(1), 1.0) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
-        taken = sorted((s.value, s.value_end) for s in found)
-        for own in sorted(set(assigned_secrets(text, threshold, {s.value for s in found}))):
-            if not any(a <= own.value and own.value_end <= b for a, b in taken):
-                found.append(own)
+    found += [Secret(m.start(), "assign", m.end(), m.start(1), m.end(1), 1.0) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
+    taken = sorted((s.value, s.value_end) for s in found)
+    for own in sorted(set(assigned_secrets(text, threshold, {s.value for s in found}))):
+        if not any(a <= own.value and own.value_end <= b for a, b in taken):
+            found.append(own)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
@@ -103,7 +126,7 @@ def secret_spans(docs: DataFrame, threshold: float = 0.5, id: str = "doc_id", te
 
     Kinds: ``assign`` (a password, secret, token or key assigned in place), ``access`` (cloud access
     keys), ``hex`` (long hexadecimal strings), and ``named``, a literal found by lexing
-    assignments. There, names are split into parts and scored, and a constant that is
+    assignments, macros, setters, XML elements and addresses with a password. There, names are split into parts and scored, and a constant that is
     assigned to a telling name later on counts with its own literal.
 
     One row per input row. A null or empty text has no secrets. Other columns are not read.
