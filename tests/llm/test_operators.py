@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from verdant.llm import components, decontaminate, licenses, packing, repetition, secret_scan, sharding, simhash
@@ -70,6 +71,18 @@ def test_secrets_in_typed_declarations():
     assert [s.kind for s in secret_scan.find_secrets("pwd: Zk39slwoPQ77x = ok", 0.5)] == ["named"]
 
 
+def test_all_ways_to_write_a_literal():
+    value = "Zk39slwoPQ77x"  # made up for the test, like the code around it
+    for form in ('pwd = b"{}"', "pwd = f'{}'", 'pwd = """{}"""', "pwd = '''{}'''", "pwd = `{}`", 'pwd = @"{}"', 'pwd = ("{}")', '#define DB_PASSWORD "{}"', 'db.setPassword("{}")',
+                 "<password>{}</password>", "postgres://user:{}@host/db", 'pwd = os.getenv("X", "{}")', 'pwd = process.env.PWD || "{}"'):
+        text = f"{prose(1)}\n{form.format(value)}\n{prose(2)}"
+        found = secret_scan.find_secrets(text, 0.5)
+        assert [text[s.value : s.value_end] for s in found] == [value], form
+        assert secret_scan.without_secrets(text, found, "[REDACTED]") == text.replace(value, "[REDACTED]")
+    for text in ('pwd = os.getenv("DATABASE_PWD")', 'pwd = getpass("Enter the passw0rd")', "https://user:password@host", "http://host:8080/a@b"):
+        assert not secret_scan.find_secrets(text, 0.5), text
+
+
 def test_ordinary_secrets_are_found_under_every_telling_name():
     own = random.Random(3)  # the credentials are made up
     for name in [*secret_scan.SENSITIVE, *(f"{q}_key" for q in secret_scan.QUALIFIERS)]:
@@ -90,6 +103,27 @@ def test_notices_are_found_by_their_words(spark):
     assert all(not found[i].notice_labels and found[i].score == 0 for i in (2, 3, 4))
 
 
+def test_containment_is_exact():
+    """Every block of texts of template words, shuffled and thinned, is compared with every template."""
+    own, half = random.Random(4), licenses.HALF_BLOCK
+    templates = [t for t in licenses.templates_of(licenses.NOTICES) if t.half == half]
+    texts = []
+    for template in templates:
+        words = sorted(template.words)
+        kept = own.sample(words, max(1, round(len(words) * own.choice([0.7, 0.8, 0.85, 0.9]))))
+        texts.append(b" ".join([*prose(own.random(), own.randrange(150)).encode().split(), *kept]).decode())
+    words = licenses.words_of(pa.array([*texts, "", licenses.NOTICES["mit"], licenses.NOTICES["gpl"]]))
+    counts = dict(zip(words.distinct.to_pylist(), np.bincount(words.codes).tolist(), strict=True))
+    notices = licenses.ranked_notices(templates, {w: counts.get(w, 0) for t in templates for w in t.words}, 0.8)
+    found = {(match.text, match.label) for group in notices for match in licenses.contained(words, group)}
+    spelt, expected = words.distinct.take(pa.array(words.codes)).to_pylist(), set()
+    for text, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+        for first in range(a, b, half):
+            block = set(spelt[first : min(b, first + 2 * half)])
+            expected |= {(text, t.label) for t in templates if 5 * len(block & t.words) >= 4 * len(t.words)}
+    assert len(expected) > 50 and found == expected
+
+
 def test_later_paragraphs_and_whole_licenses_are_found(spark):
     paragraphs = {"mit": "THE SOFTWARE IS PROVIDED", "bsd": "THIS SOFTWARE IS PROVIDED BY", "zlib": "Permission is granted", "unlicense": "In jurisdictions", "apache": "   7. Disclaimer"}
     rows = []

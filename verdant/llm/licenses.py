@@ -93,9 +93,9 @@ class Notices(NamedTuple):
     sizes: np.ndarray
     needed: np.ndarray
     pairs: list[np.ndarray]  # neighbouring words of each template, as numbers made of two ranks
-    pairs_needed: list[float]
     vocabulary: pa.Array
-    prefix: np.ndarray  # whether a rank is in the prefix of some template
+    prefix: np.ndarray  # rank x template: whether the word is one of the template's rarest, of which every match holds one
+    place: np.ndarray  # rank x template: how many of the template's words are rarer
 
 
 def neighbours(ranks: np.ndarray) -> np.ndarray:
@@ -112,20 +112,29 @@ def ranked_notices(templates: list[Template], counts: dict[bytes, int], threshol
         member = np.array([[w in t.words for t in own] for w in order])
         sizes = member.sum(0)
         needed = np.ceil(threshold * sizes - 1e-9).astype(np.int64)
-        prefix = (member & (member.cumsum(0) <= sizes - needed + 1)).any(1)
+        place = member.cumsum(0) - member
+        prefix = member & (place <= sizes - needed)
         rank = {w: i for i, w in enumerate(order)}
         pairs = [neighbours(np.array([rank[w] for w in t.text])) for t in own]
-        found.append(Notices(half, [t.label for t in own], member, sizes, needed, pairs, [(2 * threshold - 1) * len(p) for p in pairs], pa.array(order, pa.large_binary()), prefix))
+        found.append(Notices(half, [t.label for t in own], member, sizes, needed, pairs, pa.array(order, pa.large_binary()), prefix, place))
     return found
 
 
-def contained(words: Words, notices: Notices) -> Iterator[tuple[int, str, float]]:
-    """(text, label, share of the template's words) for each block of two neighbouring half blocks that reaches the threshold.
+class Match(NamedTuple):
+    """A block of a text that contains a template: the shares of its different words and of its neighbouring pairs of words."""
 
-    A block must hold a word from a template's prefix of rare words (prefix filter) and
-    enough template words at all (length filter), before the overlaps are counted. A missing
-    word breaks two pairs of neighbours, so the block must hold that many of the pairs as
-    well. This tells a licence from another one with much the same words.
+    text: int
+    label: str
+    share: float
+    in_order: float
+
+
+def contained(words: Words, notices: Notices) -> Iterator[Match]:
+    """A match for each block of two neighbouring half blocks that holds enough of a template's different words.
+
+    A block must hold one of a template's rarest words (prefix filter) and enough template
+    words at all (length filter). From the first common word on, both must have enough words
+    left (positional filter). Only then is the overlap counted, and it alone decides.
     """
     at = pc.index_in(words.distinct, notices.vocabulary).fill_null(-1).to_numpy()
     if not len(words.codes):
@@ -133,23 +142,37 @@ def contained(words: Words, notices: Notices) -> Iterator[tuple[int, str, float]
     ranks, starts = at[words.codes], block_starts(words.bounds, notices.half)
     owner = np.searchsorted(words.bounds, starts, "right") - 1
     telling = np.flatnonzero(ranks >= 0)
-    telling = telling[notices.prefix[ranks[telling]]]
+    telling = telling[notices.prefix.any(1)[ranks[telling]]]
     half = np.unique(np.searchsorted(starts, telling, "right") - 1)
-    stops, least = np.append(starts[1:], len(ranks)), notices.needed.min()
+    stops, least, every = np.append(starts[1:], len(ranks)), notices.needed.min(), np.arange(len(notices.labels))
     for first in np.unique(np.concatenate([half, half - 1])):
         if first < 0:
             continue
         joined = first + 1 < len(starts) and owner[first + 1] == owner[first]
-        own = np.unique(ranks[starts[first] : stops[first + joined]])
+        block = ranks[starts[first] : stops[first + joined]]
+        own = np.unique(block)
         own = own[own >= 0]
         if len(own) < least:
             continue
-        overlap = notices.member[own].sum(0)
-        reached = np.flatnonzero(overlap >= notices.needed).tolist()
-        pairs = neighbours(ranks[starts[first] : stops[first + joined]]) if reached else None
-        for template in reached:
-            if np.isin(notices.pairs[template], pairs, assume_unique=True).sum() >= notices.pairs_needed[template] - 1e-9:
-                yield int(owner[first]), notices.labels[template], float(overlap[template] / notices.sizes[template])
+        rare = notices.prefix[own]
+        common = rare.argmax(0)  # place in the block of the first word shared with each template
+        left = np.minimum(len(own) - common, notices.sizes - notices.place[own[common], every])
+        likely = np.flatnonzero(rare.any(0) & (left >= notices.needed))
+        overlap = notices.member[np.ix_(own, likely)].sum(0)
+        reached = overlap >= notices.needed[likely]
+        pairs = neighbours(block) if reached.any() else None
+        for template, n in zip(likely[reached].tolist(), overlap[reached].tolist(), strict=True):
+            wanted = notices.pairs[template]
+            in_order = np.isin(wanted, pairs, assume_unique=True).mean() if len(wanted) else 1.0
+            yield Match(int(owner[first]), notices.labels[template], float(n / notices.sizes[template]), float(in_order))
+
+
+def follows(match: Match, threshold: float) -> bool:
+    """Whether the block has the template's words mostly in order. A missing word breaks two pairs of neighbours.
+
+    This tells a licence from another one with much the same words.
+    """
+    return match.in_order >= 2 * threshold - 1 - 1e-9
 
 
 def without_shared(templates: list[Template], notices: dict[str, str], threshold: float) -> list[Template]:
@@ -157,7 +180,7 @@ def without_shared(templates: list[Template], notices: dict[str, str], threshold
     words, labels, openings, kept = words_of(pa.array(list(notices.values()), pa.string())), list(notices), set(), []
     for own in templates:
         alone = ranked_notices([own], dict.fromkeys(own.words, 0), threshold)[0]
-        if own.label not in openings or {labels[place] for place, _, _ in contained(words, alone)} <= {own.label}:
+        if own.label not in openings or {labels[m.text] for m in contained(words, alone) if follows(m, threshold)} <= {own.label}:
             kept.append(own)
         openings.add(own.label)
     return kept
@@ -182,12 +205,13 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
 
     ``phrases`` (words to label) are found word for word. ``notices`` (label to text of any length)
     are found by their paragraphs: in every block of 200 neighbouring words, a new one starting each
-    100 words, that contains at least ``threshold`` of a paragraph's different words, mostly in its order. Blocks are doubled
+    100 words, that contains at least ``threshold`` of a paragraph's different words. Blocks are doubled
     for paragraphs of more than 100 words until half a block holds them. The words are ordered
     by how rare they are in all texts, so that few blocks need a closer look.
 
-    One row per input row: id, n_words, phrase_starts (word places from 0), phrase_labels
-    and notice_labels (sorted), and score, 1 for a phrase, else the largest share of a notice, else 0.
+    One row per input row: id, n_words, phrase_starts (word places from 0), phrase_labels,
+    contained_labels (of every paragraph that some block contains), notice_labels (those of them whose words
+    stand mostly in order, as licences share many words), all sorted, and score, 1 for a phrase, else the largest share of a notice in order, else 0.
     A null text has no words. Other columns are not read.
     """
     templates = without_shared(templates_of(notices), notices, threshold)
@@ -195,20 +219,23 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
 
     def kernel(part: pa.RecordBatch) -> pa.RecordBatch:
         words, n = words_of(part.column(1)), part.num_rows
-        starts, named, noted, score = [[] for _ in range(n)], [set() for _ in range(n)], [set() for _ in range(n)], [0.0] * n
+        starts, score = [[] for _ in range(n)], [0.0] * n
+        named, held, noted = ([set() for _ in range(n)] for _ in range(3))
         for phrase, label in phrases.items():
             places = phrase_places(words, phrase)
             for row, place in zip((np.searchsorted(words.bounds, places, "right") - 1).tolist(), places.tolist(), strict=True):
                 starts[row].append(place - int(words.bounds[row]))
                 named[row].add(label)
                 score[row] = 1.0
-        for row, label, share in (match for own in ranked for match in contained(words, own)):
-            noted[row].add(label)
-            score[row] = max(score[row], share)
+        for match in (match for own in ranked for match in contained(words, own)):
+            held[match.text].add(match.label)
+            if follows(match, threshold):
+                noted[match.text].add(match.label)
+                score[match.text] = max(score[match.text], match.share)
         return pa.RecordBatch.from_arrays(
             [part.column(0), pa.array(np.diff(words.bounds)), pa.array([sorted(s) for s in starts], pa.list_(pa.int64())),
-             *(pa.array([sorted(s) for s in labels], pa.list_(pa.string())) for labels in (named, noted)), pa.array(score, pa.float64())],
-            names=[id, "n_words", "phrase_starts", "phrase_labels", "notice_labels", "score"])
+             *(pa.array([sorted(s) for s in labels], pa.list_(pa.string())) for labels in (named, held, noted)), pa.array(score, pa.float64())],
+            names=[id, "n_words", "phrase_starts", "phrase_labels", "contained_labels", "notice_labels", "score"])
 
     return map_texts(docs, [id, text], kernel, f"`{id}` {docs.schema[id].dataType.simpleString()}, n_words long, phrase_starts array<long>, "
-                     "phrase_labels array<string>, notice_labels array<string>, score double")
+                     "phrase_labels array<string>, contained_labels array<string>, notice_labels array<string>, score double")

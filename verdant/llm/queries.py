@@ -66,11 +66,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Licences that each document names, and where the first and last of these phrases begin."""
+    """Licences that each document names or carries, and where the first and last of the naming phrases begin."""
     found = licenses.license_labels(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", F.size("phrase_starts").cast("long").alias("n_base"), F.array_min("phrase_starts").alias("first_word"),
                         F.array_max("phrase_starts").alias("last_word"), F.array_join("phrase_labels", ",").alias("base_labels"),
-                        F.array_join(F.array_sort(F.array_union("phrase_labels", "notice_labels")), ",").alias("labels"), "score")
+                        F.array_join(F.array_sort(F.array_union("phrase_labels", "notice_labels")), ",").alias("labels"), "score",
+                        F.array_join("contained_labels", ",").alias("contained_labels"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
