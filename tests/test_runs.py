@@ -1,7 +1,8 @@
 import datetime as dt
+from multiprocessing.pool import ThreadPool
 
 from verdant.operators import runs as R
-from verdant.sources.tables import RUNS_SCHEMA, VERSIONS_SCHEMA
+from verdant.sources.tables import RUNS_SCHEMA, VERSIONS_SCHEMA, table_append, table_scan
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -59,6 +60,20 @@ def test_registry(spark, tmp_path):
     assert sorted(r.run_id for r in orphans) == ["r10", "r9"]
 
 
+def test_registrations_at_the_same_time_get_versions_of_their_own(spark, tmp_path):
+    for target in (str(tmp_path / "versions"), "shared_versions"):
+        table_append(spark.createDataFrame([("a/b", 4, "r0", "p", None)], VERSIONS_SCHEMA), target)
+        before = table_scan(spark, target)
+        with ThreadPool(6) as pool:
+            rows = pool.map(lambda k: R.register_model(spark, before, f"r{k}", "a/b", versions_target=target).first(), range(1, 7))
+        assert sorted(r.version for r in rows) == list(range(5, 11))
+        stored = {(r.version, r.run_id) for r in table_scan(spark, target).collect()}
+        assert stored == {(4, "r0"), *((r.version, r.run_id) for r in rows)}
+    new = str(tmp_path / "new")
+    assert R.register_model(spark, before.limit(0), "r1", "m", versions_target=new).first().version == 1
+    assert table_scan(spark, new).count() == 1
+
+
 def test_ranks_of_many_tied_runs_are_gapless(spark):
     from verdant.operators.runs import run_search
 

@@ -10,6 +10,7 @@ change a result and a popular experiment is combined map-side, not in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from verdant.functions.ranking import global_position
 from verdant.session import settle
-from verdant.sources.tables import RUNS_SCHEMA, VERSIONS_SCHEMA, table_append
+from verdant.sources.tables import RUNS_SCHEMA, VERSIONS_SCHEMA, claim_file, table_append, table_append_shared, table_folder, target_exists
 
 
 def metric(name: str):
@@ -140,7 +141,9 @@ def register_model(spark, versions: DataFrame, run_id: str | None, name: str, mo
     """Give a run's model the next version of a named model and append it to the registry.
 
     The version is computed (one scalar) before anything is written, so the
-    returned row does not change when the registry grows. An empty run id
+    returned row does not change when the registry grows. It is then claimed by a file
+    in the registry's folder: of several registrations at the same time, each gets a number of its
+    own, and one that fails after its claim leaves a gap. An empty run id
     registers nothing and returns no row.
     """
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("version", T.IntegerType()),
@@ -148,12 +151,18 @@ def register_model(spark, versions: DataFrame, run_id: str | None, name: str, mo
     if not run_id:
         return spark.createDataFrame([], schema)
     version = next_version(versions, name)
+    if versions_target:
+        if not target_exists(spark, versions_target):
+            table_append(spark.createDataFrame([], VERSIONS_SCHEMA), versions_target)
+        claims = f"{table_folder(spark, versions_target)}/_claims/{quote(name, safe='')}"
+        while not claim_file(spark, f"{claims}/{version}"):
+            version += 1
     created = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     row = spark.createDataFrame(
         [(name, version, run_id, model_path or f"models/{name}/{version}", created)], VERSIONS_SCHEMA
     )
     if versions_target:
-        table_append(row, versions_target)
+        table_append_shared(row, versions_target)
     return spark.createDataFrame([(name, version, run_id)], schema)
 
 

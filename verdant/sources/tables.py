@@ -6,8 +6,10 @@ folder path (anything containing ``/``). Every writer here works on both.
 
 from __future__ import annotations
 
+import uuid
 from multiprocessing.pool import ThreadPool
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,14 +101,40 @@ def table_scan(spark: SparkSession, source: str, schema: T.StructType | None = N
     return spark.table(source)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path, and the path as that file system takes it."""
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), own
+
+
+def table_folder(spark: SparkSession, target: str) -> str:
+    """The folder that holds a table's files."""
+    if is_path(target):
+        return target.rstrip("/")
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {target}").filter("col_name = 'Location'").first()["data_type"]
+
+
+def claim_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, or return False if it is there already. Of several callers at once, one succeeds."""
+    fs, own = hadoop_path(spark, path)
+    fs.mkdirs(own.getParent())
+    if fs.getUri().getScheme() == "file":  # Hadoop's local file system looks first and creates later
+        return bool(spark.sparkContext._jvm.java.io.File(own.toUri().getPath()).createNewFile())
+    try:
+        fs.create(own, False).close()
+    except Py4JJavaError:
+        if not fs.exists(own):
+            raise
+        return False
+    return True
+
+
 def target_exists(spark: SparkSession, target: str) -> bool:
     """Whether a catalog table or a folder already exists."""
     if not is_path(target):
         return spark.catalog.tableExists(target)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    fs, path = hadoop_path(spark, target)
+    return bool(fs.exists(path))
 
 
 def _check_same_shape(existing: T.StructType, incoming: T.StructType, target: str) -> None:
@@ -127,6 +155,26 @@ def table_append(df: DataFrame, target: str) -> None:
         df.write.mode("append").saveAsTable(target)
 
 
+def table_append_shared(df: DataFrame, target: str) -> None:
+    """Append a few rows to an existing table to which other sessions may append at the same time.
+
+    Spark's own appends share a temporary folder, which the first to end removes. Here the rows
+    are written to a folder of their own, and the finished files are then moved into the table.
+    """
+    spark = df.sparkSession
+    _check_same_shape(table_scan(spark, target).schema, df.schema, target)
+    folder = table_folder(spark, target)
+    fs, staged = hadoop_path(spark, f"{folder}/_rows-{uuid.uuid4().hex}")
+    df.write.parquet(staged.toString())
+    for file in fs.listStatus(staged):
+        name = file.getPath().getName()
+        if name.startswith("part-") and not fs.rename(file.getPath(), hadoop_path(spark, f"{folder}/{name}")[1]):
+            raise OSError(f"{name} could not be moved into {target}")
+    fs.delete(staged, True)
+    if not is_path(target):
+        spark.catalog.refreshTable(target)
+
+
 def table_overwrite(df: DataFrame, target: str) -> None:
     """Create or replace a table with exactly these rows."""
     if is_path(target):
