@@ -90,3 +90,14 @@ def test_clean_label_strips_case_and_no_break_spaces(spark):
     df = spark.createDataFrame(rows, "s string")
     got = [r.c for r in df.select(clean_label(F.col("s")).alias("c")).collect()]
     assert got == ["lutea", "glauca", "alpina", "maritima", None, None, None]
+
+
+def test_many_levels_are_coded_without_listing_them(spark, monkeypatch):
+    df = spark.range(4000).selectExpr("id", "if(id % 3 = 0, 'hot', if(id % 7 = 0, null, concat('v', id % 1500))) AS y", "double(id) AS x")
+    levels = prepare.class_levels(df, "y")
+    assert len(levels) > prepare.LISTED_LEVELS
+    expected = {r.id: levels.index(r.y) + 1 if r.y else None for r in df.collect()}
+    monkeypatch.setattr(prepare, "class_levels", None)  # it would bring all levels to the driver
+    assert {r.id: r.label_code for r in prepare.label_encode(df, "y", base=1).collect()} == expected
+    assert {r.id: r.label_code for r in prepare.feature_matrix(df, ["x"], "id", "y", base=1).collect()} == expected
+    assert [r.level for r in prepare.class_levels_frame(df, "y").orderBy("code").collect()] == levels

@@ -10,23 +10,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.functions.columns import nan_to_null
+from verdant.functions.ranking import global_position
+
+
+LISTED_LEVELS = 1000  # more levels than this are kept as a table and never reach the driver
+
+
+def _levels(df: DataFrame, label: str) -> DataFrame:
+    return df.select(F.col(label).alias("level")).filter(F.col("level").isNotNull()).distinct()
 
 
 def class_levels(df: DataFrame, label: str) -> list:
     """Sorted distinct non-null labels, in the label's own type (binary order for text)."""
-    rows = (
-        df.select(F.col(label).alias("level"))
-        .filter(F.col("level").isNotNull())
-        .distinct()
-        .orderBy("level")
-        .collect()
-    )
-    return [r[0] for r in rows]
+    return [r[0] for r in _levels(df, label).orderBy("level").collect()]
+
+
+def few_levels(df: DataFrame, label: str) -> list | None:
+    """The sorted levels, or None if there are more than LISTED_LEVELS."""
+    rows = _levels(df, label).orderBy("level").limit(LISTED_LEVELS + 1).collect()
+    return [r[0] for r in rows] if len(rows) <= LISTED_LEVELS else None
 
 
 def class_levels_frame(df: DataFrame, label: str, base: int = 0) -> DataFrame:
-    """One row per level: its code (base-based position) and the level."""
-    levels = class_levels(df, label)
+    """One row per level: its code (base-based position) and the level. Any number of levels is numbered where it lies."""
+    levels = few_levels(df, label)
+    if levels is None:
+        placed = global_position(_levels(df, label), [F.col("level")])
+        return placed.select((F.col("position") - 1 + base).cast("int").alias("code"), "level")
     dtype = df.schema[label].dataType
     schema = T.StructType([T.StructField("code", T.IntegerType()), T.StructField("level", dtype)])
     return df.sparkSession.createDataFrame([(i + base, v) for i, v in enumerate(levels)], schema)
@@ -41,9 +51,15 @@ def encode_column(label: str, levels: list, base: int = 0):
 
 def label_encode(df: DataFrame, label: str, levels: list | None = None, base: int = 0,
                  out: str = "label_code") -> DataFrame:
-    """Add the label's code; levels default to those of the whole frame."""
-    levels = class_levels(df, label) if levels is None else levels
-    return df.withColumn(out, encode_column(label, levels, base))
+    """Add the label's code; levels default to those of the whole frame.
+
+    A few levels are looked up in place, without moving a row; many are joined by value.
+    """
+    levels = few_levels(df, label) if levels is None else levels
+    if levels is not None:
+        return df.withColumn(out, encode_column(label, levels, base))
+    index = class_levels_frame(df, label, base).select(F.col("level").alias("_level"), F.col("code").alias("_code"))
+    return df.join(index, F.col(label) == F.col("_level"), "left").withColumn(out, F.col("_code")).drop("_level", "_code")
 
 
 def label_decode(df: DataFrame, code: str, levels: list, base: int = 0, out: str = "level") -> DataFrame:
@@ -75,11 +91,10 @@ def feature_select(df: DataFrame, label: str, key: str | None = None,
 def feature_matrix(df: DataFrame, features: list[str], key: str, label: str,
                    levels: list | None = None, base: int = 0) -> DataFrame:
     """key, features as array<double> (NaN as null), and the encoded label."""
-    levels = class_levels(df, label) if levels is None else levels
-    return df.select(
+    return label_encode(df, label, levels, base, "_label_code").select(
         F.col(key),
         F.array(*[nan_to_null(F.col(f).cast("double")) for f in features]).alias("features"),
-        encode_column(label, levels, base).alias("label_code"),
+        F.col("_label_code").alias("label_code"),
     )
 
 
