@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdant.plans import registry, scoring, training
+from verdant.sources.model_store import BOOSTED, LOGIT
 from verdant.sources.tables import read_table, table_append, table_overwrite, target_exists, training_table_load
 
 
@@ -125,3 +126,11 @@ def test_trained_models_are_registered_and_scored(spark, small, tmp_path):
     scored = scoring.score_version(spark, small, ws, version)
     assert scored.select(second.drop("label", "model_version").columns).join(second.select("specimen_id"), "specimen_id", "left_semi").exceptAll(
         second.drop("label", "model_version")).isEmpty()
+
+
+def test_only_boosted_versions_score_the_intake(spark, small):
+    run, version = registry.registered_run(spark, small, BOOSTED)
+    assert scoring.scorable_version(spark, small, version=version) == (run, version)
+    for other in (registry.registered_run(spark, small, LOGIT)[1], 10_000):
+        with pytest.raises(ValueError, match=f"no registered boosted_trees version {other}"):
+            scoring.scorable_version(spark, small, version=other)

@@ -25,18 +25,18 @@ def versions_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "versions")
 
 
-def registered_run(spark: SparkSession, folder: str, kind: str = BOOSTED, name: str = MODEL_NAME) -> tuple[str, int]:
-    """(run_id, version) of the newest registered version of a model whose stored model has this kind."""
+def registered_run(spark: SparkSession, folder: str, kind: str = BOOSTED, name: str = MODEL_NAME, version: int | None = None) -> tuple[str, int]:
+    """(run_id, version) of the given or newest registered version of a model. Its stored model must have this kind."""
     info = read_table(spark, folder, "model_info").filter(F.col("kind") == F.lit(kind)).select("run_id")
     best = (
         versions_of(spark, folder)
-        .filter(F.col("name") == F.lit(name))
+        .filter((F.col("name") == F.lit(name)) & (F.lit(version is None) | (F.col("version") == F.lit(version or 0))))
         .join(info, "run_id", "left_semi")
         .agg(F.max(F.struct("version", "run_id")).alias("b"))
         .first()["b"]
     )
     if best is None:
-        raise ValueError(f"model {name} has no registered {kind} version")
+        raise ValueError(f"model {name} has no registered {kind} version" + ("" if version is None else f" {version}"))
     return best["run_id"], int(best["version"])
 
 

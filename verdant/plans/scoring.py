@@ -231,13 +231,7 @@ def score_version(spark: SparkSession, folder: str, workspace: str, version: int
 
 def scorable_version(spark: SparkSession, folder: str, name: str = MODEL_NAME, version: int | None = None):
     """(run_id, version) of the given or newest boosted version of a model."""
-    if version is None:
-        return registered_run(spark, folder, BOOSTED, name)
-    row = (read_table(spark, folder, "versions")
-           .filter((F.col("name") == F.lit(name)) & (F.col("version") == F.lit(int(version)))).first())
-    if row is None:
-        raise ValueError(f"model {name} has no version {version}")
-    return row["run_id"], int(version)
+    return registered_run(spark, folder, BOOSTED, name, version)
 
 
 def score_intake(model: StoredModel, intake: DataFrame, version: int) -> DataFrame:
