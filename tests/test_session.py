@@ -36,6 +36,7 @@ def test_unshared_warehouse_gives_way_to_the_checkpoint_folder(on_cluster, tmp_p
 WRITING = [  # jobs that write under the workspace
     scoring.baseline_table,
     scoring.best_model_registration,
+    scoring.intake_batch_scoring,
 ]
 
 
