@@ -37,6 +37,7 @@ WRITING = [  # jobs that write under the workspace
     scoring.baseline_table,
     scoring.best_model_registration,
     scoring.intake_batch_scoring,
+    streaming.intake_stream_scoring,
 ]
 
 
