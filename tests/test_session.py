@@ -38,6 +38,7 @@ WRITING = [  # jobs that write under the workspace
     scoring.best_model_registration,
     scoring.intake_batch_scoring,
     streaming.intake_stream_scoring,
+    training.logit_training_run,
 ]
 
 
