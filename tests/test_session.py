@@ -39,6 +39,7 @@ WRITING = [  # jobs that write under the workspace
     scoring.intake_batch_scoring,
     streaming.intake_stream_scoring,
     training.logit_training_run,
+    scoring.logit_baseline_append,
 ]
 
 
