@@ -40,6 +40,7 @@ WRITING = [  # jobs that write under the workspace
     streaming.intake_stream_scoring,
     training.logit_training_run,
     scoring.logit_baseline_append,
+    scoring.model_save_job,
 ]
 
 
