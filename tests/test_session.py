@@ -41,6 +41,7 @@ WRITING = [  # jobs that write under the workspace
     training.logit_training_run,
     scoring.logit_baseline_append,
     scoring.model_save_job,
+    training.own_table_training_run,
 ]
 
 
