@@ -42,6 +42,7 @@ WRITING = [  # jobs that write under the workspace
     scoring.logit_baseline_append,
     scoring.model_save_job,
     training.own_table_training_run,
+    registry.run_log,
 ]
 
 
