@@ -43,6 +43,7 @@ WRITING = [  # jobs that write under the workspace
     scoring.model_save_job,
     training.own_table_training_run,
     registry.run_log,
+    registry.register_model,
 ]
 
 
