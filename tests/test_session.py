@@ -44,6 +44,7 @@ WRITING = [  # jobs that write under the workspace
     training.own_table_training_run,
     registry.run_log,
     registry.register_model,
+    streaming.stream_baseline_accuracy,
 ]
 
 
