@@ -1,5 +1,6 @@
 import numpy as np
 
+from verdant.functions.quantiles import in_ranges
 from verdant.operators import profile
 
 
@@ -96,3 +97,12 @@ def test_quartiles_of_two_heavily_tied_values(spark):
     df = spark.range(600_000).selectExpr("cast(id % 2 as double) AS x")
     r = profile.column_summary(df).collect()[0]
     assert (r.q1, r.median, r.q3) == (0.0, 0.5, 1.0)
+
+
+def test_values_of_a_column_do_not_meet_in_one_task(spark):
+    values = spark.createDataFrame([("a", float(i)) for i in range(100)], "column string, v double")
+    bounds = spark.createDataFrame([("a", 0, 10.0, 19.0)], "column string, _range int, _lo double, _hi double")
+    within = in_ranges(values, ["column"], "v", bounds)
+    assert within.count() == 10
+    plan = within._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -26,6 +26,17 @@ def _cell(v: Column, lo: Column, hi: Column) -> Column:
     return F.when(v == lo, 0).when(v == hi, CELLS - 1).otherwise(inner)
 
 
+def in_ranges(stacked: DataFrame, groups: Sequence[str], value: str, bounds: DataFrame) -> DataFrame:
+    """The rows whose value lies in a range of their group.
+
+    The few ranges are sent to the rows. To meet by group, all values of a column would have to go to one task.
+    """
+    same = F.lit(True)
+    for g in groups:
+        same &= stacked[g].eqNullSafe(bounds[g])
+    return stacked.join(F.broadcast(bounds), same & stacked[value].between(bounds["_lo"], bounds["_hi"]))
+
+
 def exact_quantiles(stacked: DataFrame, groups: Sequence[str], value: str = "v",
                     qs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Per group: m, min, mean, max and the exact quantiles ``q0, q1, ...``.
@@ -50,17 +61,14 @@ def exact_quantiles(stacked: DataFrame, groups: Sequence[str], value: str = "v",
     while wide := {k: s for k, s in state.items() if s[0] != s[1]}:
         ranges = {r: i for i, r in enumerate({(g, lo, hi) for (g, _), (lo, hi, _) in wide.items()})}
         bounds = spark.createDataFrame([(*g, i, lo, hi) for (g, lo, hi), i in ranges.items()], f"{types}, _range int, _lo double, _hi double")
-        same = F.lit(True)
-        for g in groups:
-            same &= stacked[g].eqNullSafe(bounds[g])
-        within = stacked.join(bounds, same & stacked[value].between(bounds["_lo"], bounds["_hi"]))
+        within = in_ranges(stacked, groups, value, bounds)
         cells = within.groupBy("_range", _cell(v, F.col("_lo"), F.col("_hi")).alias("_cell")).agg(
             F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
         cells = cells.withColumn("upto", F.sum("n").over(Window.partitionBy("_range").orderBy("_cell")))
         asked = {(ranges[(g, lo, hi)], rank) for (g, _), (lo, hi, rank) in wide.items()}
         asked = spark.createDataFrame(sorted(asked), "_range int, _rank long")
         found = {(r["_range"], r["_rank"]): (r["lo"], r["hi"], r["_rank"] - r["upto"] + r["n"])
-                 for r in cells.join(asked, "_range").filter("_rank <= upto and _rank > upto - n").collect()}
+                 for r in cells.join(F.broadcast(asked), "_range").filter("_rank <= upto and _rank > upto - n").collect()}
         state |= {(g, r): found[ranges[(g, lo, hi)], rank] for (g, r), (lo, hi, rank) in wide.items()}
     out = []
     for g, row in per_group.items():
