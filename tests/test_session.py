@@ -3,7 +3,7 @@
 import pytest
 
 from verdant import session
-from verdant.plans import registry, scoring, training
+from verdant.plans import registry, release, scoring, training
 from verdant.streaming import jobs as streaming
 
 
@@ -52,3 +52,8 @@ WRITING = [  # jobs that write under the workspace
 def test_job_writes_to_a_warehouse_of_the_default_name(on_cluster, data_dir, tmp_path, job):
     assert job(on_cluster, f"{data_dir}/sf0.001").count() > 0
     assert list((tmp_path / "spark-warehouse" / "verdant-runs").iterdir())
+
+
+def test_release_writes_to_a_warehouse_of_the_default_name(on_cluster, data_dir, tmp_path):
+    assert release.model_release_run(on_cluster, f"{data_dir}/sf0.001", max_rounds=2).count() > 0
+    assert list((tmp_path / "spark-warehouse" / "verdant-runs").iterdir())
